@@ -87,7 +87,8 @@ def step_duration_stats(steps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(ok, 1)).alias("successes"),
         F.count(F.when(F.col("status") == "error", 1)).alias("errors"),
-        F.avg("duration_seconds").alias("mean_seconds"),
+        # Mean of whole milliseconds: an exact integer sum, one division.
+        (F.avg(F.round(F.col("duration_seconds") * 1000).cast("bigint")) / F.lit(1000.0)).alias("mean_seconds"),
         F.max("duration_seconds").alias("max_seconds"),
         F.sum(F.when(ok, F.col("rows_merged"))).cast("bigint").alias("total_rows_merged"))
 
