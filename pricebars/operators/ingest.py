@@ -46,25 +46,33 @@ def _parsed(payloads: DataFrame) -> DataFrame:
                                        {"columnNameOfCorruptRecord": "_corrupt"}).alias("_j"))
 
 
+# A JSON number as Spark re-serialises list elements (compact, no spaces).
+_NUM = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
 def _points(parsed: DataFrame, field: str) -> DataFrame:
-    """One row per list element: position, ms and value as numbers (NULL when not a
-    number), and whether the element is a two-element list."""
+    """One row per list element: position, whether it is a two-element list,
+    whether its ms and its value are JSON numbers, and both as doubles."""
     x = parsed.select("seq", F.posexplode(F.col(f"_j.{field}")).alias("_pos0", "_raw"))
     pair = F.from_json("_raw", "array<string>")
     x = x.withColumn("_pair", pair)
+    raw = F.col("_raw")
     return x.select(
         "seq", (F.col("_pos0") + 1).alias("pos"),
-        (F.col("_pair").isNotNull() & (F.size("_pair") == 2)).alias("_is_pair"),
+        F.coalesce(F.size("_pair") == 2, F.lit(False)).alias("_is_pair"),
+        raw.rlike(f"^\\[{_NUM},").alias("_ms_ok"),
+        raw.rlike(f",{_NUM}\\]$").alias("_value_ok"),
         F.col("_pair")[0].try_cast("double").alias("ms"),
         F.col("_pair")[1].try_cast("double").alias("value"))
 
 
 def _volume_match(parsed: DataFrame) -> DataFrame:
     """The last volume element per (document, exact ms)."""
-    v = _points(parsed, "total_volumes").where(F.col("_is_pair") & F.col("ms").isNotNull())
-    return (v.groupBy("seq", "ms")
-            .agg(F.max_by(F.struct(F.col("value").alias("volume")), F.col("pos")).alias("_v"))
-            .select("seq", "ms", F.col("_v.volume").alias("volume"), F.lit(True).alias("_matched")))
+    v = _points(parsed, "total_volumes").where(F.col("_is_pair") & F.col("_ms_ok"))
+    last = F.max_by(F.struct(F.col("value").alias("volume"), F.col("_value_ok")), F.col("pos"))
+    return (v.groupBy("seq", "ms").agg(last.alias("_v"))
+            .select("seq", "ms", F.col("_v.volume").alias("volume"),
+                    F.col("_v._value_ok").alias("_volume_ok"), F.lit(True).alias("_matched")))
 
 
 def _crypto_points(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,8 +89,8 @@ def rejected_crypto_coins(payloads: DataFrame) -> DataFrame:
     parsed, matched = _crypto_points(payloads)
     docs = payloads.select("seq", "coin_id", "fetched_at").dropDuplicates(["seq"])
     invalid = parsed.where(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()).select("seq").distinct()
-    bad_price = matched.where(~F.col("_is_pair") | F.col("ms").isNull() | F.col("value").isNull()
-                              | (F.col("_matched") & F.col("volume").isNull())).select("seq")
+    bad_price = matched.where(~F.col("_is_pair") | ~F.col("_ms_ok") | ~F.col("_value_ok")
+                              | (F.col("_matched") & ~F.col("_volume_ok"))).select("seq")
     bad_volume = _points(parsed, "total_volumes").where(~F.col("_is_pair")).select("seq")
     bad = bad_price.unionByName(bad_volume).distinct().join(invalid, "seq", "left_anti")
     reasons = (invalid.withColumn("reason", F.lit("invalid_json"))
