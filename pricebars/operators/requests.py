@@ -80,8 +80,10 @@ def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
     window_us = window_s * 1_000_000
     x = rows.select("request_id", "client", F.unix_micros("ts").alias("ts_us"))
     x = split_sessions(x, window_us, chunk_s * 1_000_000)
-    return x.groupBy("client", "_session").applyInArrow(scans.make_quota_scan(limit, window_us),
-                                                         _DECISION_SCHEMA)
+    # Whole sessions per partition, in scan order; one Python pass per partition.
+    x = (x.repartition("client", "_session")
+         .sortWithinPartitions("client", "_session", "ts_us", "request_id"))
+    return x.mapInArrow(scans.make_quota_scan(limit, window_us), _DECISION_SCHEMA)
 
 
 def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_SECONDS,

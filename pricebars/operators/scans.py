@@ -126,29 +126,35 @@ def make_continue_scan(periods: tuple[int, ...]):
 
 
 def make_quota_scan(limit: int, window_us: int):
-    """Sliding-window admission for one client session, in (ts, request_id) order.
+    """Sliding-window admission over partitions sorted by (client, session, ts,
+    request_id); the state restarts at every new session.
 
     A request is rejected when ``limit`` admitted requests already lie in
-    ``[t - window, t]``; rejected requests take no quota.
+    ``[t - window, t]``; rejected requests take no quota. Sessions are separated by
+    pauses longer than the window, so no state needs to cross a session.
     """
 
-    def scan(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("ts_us", "ascending"), ("request_id", "ascending")])
-        ts = table.column("ts_us").to_pylist()
-        admitted = [False] * len(ts)
+    def scan(batches):
+        current = None
         window: deque = deque()
-        for i, t in enumerate(ts):
-            low = t - window_us
-            while window and window[0] < low:
-                window.popleft()
-            if len(window) < limit:
-                admitted[i] = True
-                window.append(t)
-        return pa.table({
-            "request_id": table.column("request_id"),
-            "client": table.column("client"),
-            "admitted": pa.array(admitted, pa.bool_()),
-        })
+        for batch in batches:
+            clients = batch.column("client").to_pylist()
+            sessions = batch.column("_session").to_pylist()
+            ts = batch.column("ts_us").to_pylist()
+            admitted = [False] * len(ts)
+            for i, t in enumerate(ts):
+                key = (clients[i], sessions[i])
+                if key != current:
+                    current = key
+                    window.clear()
+                low = t - window_us
+                while window and window[0] < low:
+                    window.popleft()
+                if len(window) < limit:
+                    admitted[i] = True
+                    window.append(t)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("request_id"), batch.column("client"), pa.array(admitted, pa.bool_())],
+                names=["request_id", "client", "admitted"])
 
     return scan
-

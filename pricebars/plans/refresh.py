@@ -11,7 +11,6 @@ already succeeded under that id are skipped.
 from __future__ import annotations
 
 import datetime as dt
-import traceback
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,10 +34,7 @@ def _merge_step(columns, update_of):
         target = tables.read_table(spark, root, "technical_indicators")
         update = update_of(spark, root, target)
         merged = merge_indicators(target, update, columns, ctx["now"], with_touched=True)
-        obs = Observation(f"merge-{uuid.uuid4().hex[:8]}")
-        merged = merged.observe(obs, F.count(F.when(F.col("_touched"), 1)).alias("rows"))
-        tables.replace_table(merged.drop("_touched"), root, "technical_indicators")
-        return int(obs.get["rows"])
+        return tables.replace_table(merged, root, "technical_indicators")
     return step
 
 
@@ -120,7 +116,7 @@ def refresh(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, run_id: str |
             status, message = "success", None
         except Exception as exc:
             merged, status = None, "error"
-            message = f"{type(exc).__name__}: {exc}"[:1000] or traceback.format_exc(limit=1)
+            message = f"{type(exc).__name__}: {exc}"[:1000]
         finished = _clock()
         outcomes[name] = status
         row = {"run_id": run_id, "procedure_name": name, "started_at": started, "finished_at": finished,

@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +27,6 @@ YEAR = "year"
 _YEAR_PARTITIONED = {"raw_prices", "technical_indicators"}
 
 
-class RequiredColumnError(ValueError):
-    """A write would store NULL in a required column."""
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -68,13 +64,20 @@ def read_table(spark: SparkSession, root: str, name: str, since=None) -> DataFra
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+TOUCHED = "_touched"
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast the declared columns of a stored table, in order."""
+    """Select and cast the declared columns of a stored table, in order (plus the
+    ``_touched`` flag of a merge, which is counted and dropped on write)."""
     schema = STORED_TABLES[name]
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{name}: missing columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if TOUCHED in df.columns:
+        cols.append(F.col(TOUCHED))
+    return df.select(*cols)
 
 
 def check_required(df: DataFrame, name: str) -> DataFrame:
@@ -100,12 +103,20 @@ def _layout(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
     return laid, [YEAR]
 
 
-def _write(df: DataFrame, path: str, name: str, mode: str) -> None:
+def _write(df: DataFrame, path: str, name: str, mode: str) -> int | None:
+    """Write with the table's layout; returns the number of ``_touched`` rows when
+    the frame carries that flag. The count is observed after the layout shuffle so
+    the range-sampling pass does not count rows a second time."""
     laid, part_cols = _layout(df, name)
+    obs = None
+    if TOUCHED in laid.columns:
+        obs = Observation(f"touched-{uuid.uuid4().hex[:8]}")
+        laid = laid.observe(obs, F.count(F.when(F.col(TOUCHED), 1)).alias("n")).drop(TOUCHED)
     writer = laid.write.mode(mode)
     if part_cols:
         writer = writer.partitionBy(*part_cols)
     writer.parquet(path)
+    return int(obs.get["n"]) if obs is not None else None
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> None:
@@ -117,31 +128,28 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> No
     _write(out, table_path(root, name), name, mode)
 
 
-def replace_table(df: DataFrame, root: str, name: str, observed=None) -> str:
+def replace_table(df: DataFrame, root: str, name: str) -> int | None:
     """Write ``df`` as the new content of a table, then swap it in.
 
-    ``df`` may read the table it replaces. Returns the path the previous content
-    was moved to (empty when the table did not exist).
+    ``df`` may read the table it replaces. The previous content is moved aside
+    to ``{name}.parquet.replaced-<id>``. Returns the count of ``_touched`` rows
+    when ``df`` carries that flag.
     """
     spark = df.sparkSession
     out = check_required(conform(df, name), name)
-    if observed is not None:
-        out = observed(out)
     final = table_path(root, name)
     tag = uuid.uuid4().hex[:12]
     staging = f"{final}.staging-{tag}"
-    _write(out, staging, name, "errorifexists")
+    touched = _write(out, staging, name, "errorifexists")
     fs, final_p = _fs(spark, final)
     _, staging_p = _fs(spark, staging)
-    moved = ""
     if fs.exists(final_p):
-        moved = f"{final}.replaced-{tag}"
-        _, moved_p = _fs(spark, moved)
+        _, moved_p = _fs(spark, f"{final}.replaced-{tag}")
         if not fs.rename(final_p, moved_p):
             raise RuntimeError(f"could not move {final} aside")
     if not fs.rename(staging_p, final_p):
         raise RuntimeError(f"could not move {staging} into place")
-    return moved
+    return touched
 
 
 def create_tables(spark: SparkSession, root: str) -> None:
