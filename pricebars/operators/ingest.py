@@ -41,7 +41,8 @@ def normalize_stock_bars(history: DataFrame, now) -> DataFrame:
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    return payloads.select("coin_id", "seq", "fetched_at",
+    """Each landed document once (copies share ``seq``), parsed."""
+    return payloads.dropDuplicates(["seq"]).select("coin_id", "seq", "fetched_at",
                            F.from_json("payload", _PAYLOAD_SCHEMA,
                                        {"columnNameOfCorruptRecord": "_corrupt"}).alias("_j"))
 
@@ -62,8 +63,8 @@ def _points(parsed: DataFrame, field: str) -> DataFrame:
         F.coalesce(F.size("_pair") == 2, F.lit(False)).alias("_is_pair"),
         raw.rlike(f"^\\[{_NUM},").alias("_ms_ok"),
         raw.rlike(f",{_NUM}\\]$").alias("_value_ok"),
-        F.col("_pair")[0].try_cast("double").alias("ms"),
-        F.col("_pair")[1].try_cast("double").alias("value"))
+        F.get(F.col("_pair"), 0).try_cast("double").alias("ms"),
+        F.get(F.col("_pair"), 1).try_cast("double").alias("value"))
 
 
 def _volume_match(parsed: DataFrame) -> DataFrame:
