@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebars.functions.numeric import exact, rnd, rnd_decimal
+from pricebars.functions.numeric import EXACT_DECIMAL, exact, rnd, rnd_decimal
 from pricebars.operators import scans
 from pricebars.schemas import INDICATOR_COLUMNS
 
@@ -54,12 +54,21 @@ def daily_close(prices: DataFrame, drop_null: bool = False) -> DataFrame:
 
 def with_sma(closes: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     """Append ``sma_<n>``: the exact mean of the non-NULL closes among the row and
-    the n-1 rows before it, rounded half away from zero to 4 places. The sum is
-    taken over exact decimals so the rounding sees the true mean."""
-    x = closes.withColumn("_xc", exact("close"))
+    the n-1 rows before it, rounded half away from zero to 4 places.
+
+    Sums are exact decimals taken as differences of one running sum per symbol
+    (``sum[i] - sum[i-n]``), so every row costs the same whatever ``n`` is, and the
+    rounding sees the true mean.
+    """
+    w = _by_symbol()
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    x = (closes.withColumn("_sum", F.coalesce(F.sum(exact("close")).over(running), F.lit(0).cast(EXACT_DECIMAL)))
+               .withColumn("_cnt", F.count("close").over(running)))
     for n in periods:
-        x = x.withColumn(f"sma_{n}", rnd_decimal(F.avg("_xc").over(_last(_by_symbol(), n)), 4))
-    return x.drop("_xc")
+        frame_sum = F.col("_sum") - F.coalesce(F.lag("_sum", n).over(w), F.lit(0).cast(EXACT_DECIMAL))
+        frame_cnt = F.col("_cnt") - F.coalesce(F.lag("_cnt", n).over(w), F.lit(0))
+        x = x.withColumn(f"sma_{n}", F.when(frame_cnt > 0, rnd_decimal(frame_sum / frame_cnt, 4)))
+    return x.drop("_sum", "_cnt")
 
 
 def _with_nonnull_windows(closes: DataFrame, rsi_period: int, bb_period: int, bb_width: float) -> DataFrame:
