@@ -74,16 +74,22 @@ def split_sessions(rows: DataFrame, window_us: int, chunk_us: int, key: str = "c
     return x.drop("_chunk", "_prev", "_first_starts", "_carry", "_start")
 
 
+def scan_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS) -> DataFrame:
+    """Decide the requests of whole sessions (columns request_id, client, ts_us,
+    _session): each partition holds whole sessions in scan order and is walked by
+    one Python pass."""
+    x = (sessioned.select("request_id", "client", "ts_us", "_session")
+         .repartition("client", "_session")
+         .sortWithinPartitions("client", "_session", "ts_us", "request_id"))
+    return x.mapInArrow(scans.make_quota_scan(limit, window_s * 1_000_000), _DECISION_SCHEMA)
+
+
 def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
                  chunk_s: int = CHUNK_SECONDS) -> DataFrame:
     """Admission decisions for counted requests (client, ts, request_id)."""
-    window_us = window_s * 1_000_000
     x = rows.select("request_id", "client", F.unix_micros("ts").alias("ts_us"))
-    x = split_sessions(x, window_us, chunk_s * 1_000_000)
-    # Whole sessions per partition, in scan order; one Python pass per partition.
-    x = (x.repartition("client", "_session")
-         .sortWithinPartitions("client", "_session", "ts_us", "request_id"))
-    return x.mapInArrow(scans.make_quota_scan(limit, window_us), _DECISION_SCHEMA)
+    x = split_sessions(x, window_s * 1_000_000, chunk_s * 1_000_000)
+    return scan_sessions(x, limit, window_s)
 
 
 def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_SECONDS,
