@@ -77,3 +77,9 @@ def approx_distinct_clients_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_requested_symbols(spark: SparkSession, root: str) -> DataFrame:
     return rq.approx_top_requested_symbols(rq.classify_requests(_requests(spark, root)))
+
+
+def cluster_clients_by_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    """API clients grouped by request rate, burstiness and route mix."""
+    from pricebars.operators.learning import cluster_clients_by_behaviour as cluster
+    return cluster(_requests(spark, root))

@@ -94,3 +94,9 @@ def approx_volume_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     return (p.groupBy("symbol").agg(q.alias("_q"))
             .select("symbol", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99")))
+
+
+def learn_next_day_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of whether each symbol's next close rises."""
+    from pricebars.operators.learning import learn_next_day_direction as learn
+    return learn(_prices(spark, root))
