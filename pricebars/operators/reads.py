@@ -166,3 +166,16 @@ def config_vs_stored_symbols(settings: DataFrame, prices: DataFrame) -> DataFram
     a = configured.join(stored, "symbol", "left_anti").withColumn("side", F.lit("not_stored"))
     b = stored.join(configured, "symbol", "left_anti").withColumn("side", F.lit("not_configured"))
     return a.unionByName(b)
+
+
+def indicator_drift(indicators: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored indicator rows whose values differ from a fresh computation over the
+    current bars: the key, the names of the differing columns (NULL against a value
+    differs) and how many there are. Keys missing on either side are left to
+    ``missing_indicator_keys``."""
+    f = fresh.select("symbol", "date", *[F.col(c).alias(f"_new_{c}") for c in INDICATOR_COLUMNS])
+    x = indicators.join(f, ["symbol", "date"], "inner")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_new_{c}")), F.lit(c)) for c in INDICATOR_COLUMNS]))
+    return (x.withColumn("changed", changed).where(F.size("changed") > 0)
+            .select("symbol", "date", "changed", F.size("changed").alias("changed_count")))

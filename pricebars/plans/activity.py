@@ -83,3 +83,8 @@ def cluster_clients_by_behaviour(spark: SparkSession, root: str) -> DataFrame:
     """API clients grouped by request rate, burstiness and route mix."""
     from pricebars.operators.learning import cluster_clients_by_behaviour as cluster
     return cluster(_requests(spark, root))
+
+
+def traffic_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per client per UTC minute over the whole stored log."""
+    return rq.traffic_per_minute(_requests(spark, root))

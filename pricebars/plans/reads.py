@@ -72,3 +72,11 @@ def config_vs_stored_symbols(spark: SparkSession, root: str) -> DataFrame:
 def ingest_fetch_plan(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return ing.ingest_plan(read_table(spark, root, "symbol_settings"),
                            read_table(spark, root, "raw_prices"), as_of)
+
+
+def indicator_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored indicator rows that disagree with the indicators of the current bars."""
+    from pricebars.operators.indicators import compute_indicators
+    from pricebars.plans.clock import NOW
+    prices = read_table(spark, root, "raw_prices")
+    return rd.indicator_drift(read_table(spark, root, "technical_indicators"), compute_indicators(prices, NOW))
