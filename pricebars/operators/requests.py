@@ -74,14 +74,17 @@ def split_sessions(rows: DataFrame, window_us: int, chunk_us: int, key: str = "c
     return x.drop("_chunk", "_prev", "_first_starts", "_carry", "_start")
 
 
-def scan_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS) -> DataFrame:
+def scan_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
+                  write_limit: int | None = None) -> DataFrame:
     """Decide the requests of whole sessions (columns request_id, client, ts_us,
-    _session): each partition holds whole sessions in scan order and is walked by
-    one Python pass."""
-    x = (sessioned.select("request_id", "client", "ts_us", "_session")
+    _session, and ``_write`` when ``write_limit`` is given): each partition holds
+    whole sessions in scan order and is walked by one Python pass."""
+    cols = ["request_id", "client", "ts_us", "_session"] + (["_write"] if write_limit is not None else [])
+    x = (sessioned.select(*cols)
          .repartition("client", "_session")
          .sortWithinPartitions("client", "_session", "ts_us", "request_id"))
-    return x.mapInArrow(scans.make_quota_scan(limit, window_s * 1_000_000), _DECISION_SCHEMA)
+    schema = _DECISION_SCHEMA + (", write_admitted boolean" if write_limit is not None else "")
+    return x.mapInArrow(scans.make_quota_scan(limit, window_s * 1_000_000, write_limit), schema)
 
 
 def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
@@ -103,22 +106,37 @@ def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WIND
     return counted.unionByName(free)
 
 
-def watchlist_writes(requests: DataFrame) -> DataFrame:
-    m, p = F.col("method"), F.col("path")
-    return requests.where(((m == "POST") & (p == "/api/watchlist"))
-                          | ((m == "DELETE") & p.startswith("/api/watchlist/")))
+def is_write(method: str = "method", path: str = "path"):
+    """Watchlist writes: POST /api/watchlist and DELETE /api/watchlist/<symbol>."""
+    m, p = F.col(method), F.col(path)
+    return ((m == "POST") & (p == "/api/watchlist")) | ((m == "DELETE") & p.startswith("/api/watchlist/"))
 
 
-def admit_watchlist_writes(requests: DataFrame, admitted: DataFrame | None = None,
-                           limit: int = WATCHLIST_LIMIT, window_s: int = WINDOW_SECONDS) -> DataFrame:
+def admit_both(requests: DataFrame, limit: int = LIMIT, write_limit: int = WATCHLIST_LIMIT,
+               window_s: int = WINDOW_SECONDS, exempt=EXEMPT_PATHS) -> DataFrame:
+    """Both quotas in one replay: ``admitted`` for every request, and for watchlist
+    writes with a user that pass the first quota, ``write_admitted`` against the
+    second (NULL for other requests). A pause longer than the window resets both
+    quotas, so the same sessions serve both."""
+    r = with_client(unique_requests(requests))
+    is_exempt = F.col("path").isin(*exempt)
+    counted = r.where(~is_exempt).select(
+        "request_id", "client", F.unix_micros("ts").alias("ts_us"),
+        (is_write() & F.col("uid").isNotNull()).alias("_write"))
+    sessioned = split_sessions(counted, window_s * 1_000_000, CHUNK_SECONDS * 1_000_000)
+    decided = scan_sessions(sessioned, limit, window_s, write_limit)
+    free = r.where(is_exempt).select("request_id", "client", F.lit(True).alias("admitted"),
+                                     F.lit(None).cast("boolean").alias("write_admitted"))
+    return decided.unionByName(free)
+
+
+def admit_watchlist_writes(requests: DataFrame, limit: int = WATCHLIST_LIMIT,
+                           window_s: int = WINDOW_SECONDS) -> DataFrame:
     """The second quota: watchlist writes that passed the general limit and carry a
     user, replayed against ``limit`` writes per client per window."""
-    r = with_client(unique_requests(requests))
-    if admitted is None:
-        admitted = admit_requests(requests)
-    passed = admitted.where(F.col("admitted")).select("request_id")
-    writes = watchlist_writes(r).where(F.col("uid").isNotNull()).join(passed, "request_id", "left_semi")
-    return replay_quota(writes, limit, window_s)
+    both = admit_both(requests, write_limit=limit, window_s=window_s)
+    return (both.where(F.col("write_admitted").isNotNull())
+            .select("request_id", "client", F.col("write_admitted").alias("admitted")))
 
 
 _SEG = r"[^/]+"
@@ -175,15 +193,15 @@ def client_rejection_summary(requests: DataFrame, admitted: DataFrame) -> DataFr
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def replay_response_status(requests: DataFrame, admitted: DataFrame, writes: DataFrame,
-                           classified: DataFrame, latest_symbols: DataFrame) -> DataFrame:
+def replay_response_status(requests: DataFrame, decisions: DataFrame, classified: DataFrame,
+                           latest_symbols: DataFrame) -> DataFrame:
     """The HTTP status each logged request got: 429 over quota, 404 unknown route,
     422/400 bad ``days``, 401 anonymous watchlist call, 429 over the write quota,
     404 no snapshot for 'latest', else 200. CORS preflights are left out."""
     r = unique_requests(requests).where(F.col("method") != "OPTIONS").select("request_id", "uid")
     x = (r.join(classified, "request_id")
-          .join(admitted.select("request_id", F.col("admitted").alias("_ok")), "request_id")
-          .join(writes.select("request_id", F.col("admitted").alias("_write_ok")), "request_id", "left")
+          .join(decisions.select("request_id", F.col("admitted").alias("_ok"),
+                                 F.col("write_admitted").alias("_write_ok")), "request_id")
           .join(latest_symbols.select("symbol", F.lit(True).alias("_has_latest")), "symbol", "left"))
     rt = F.col("route")
     days_route = rt.isin("prices", "indicators")

@@ -125,36 +125,51 @@ def make_continue_scan(periods: tuple[int, ...]):
     return scan
 
 
-def make_quota_scan(limit: int, window_us: int):
+def make_quota_scan(limit: int, window_us: int, write_limit: int | None = None):
     """Sliding-window admission over partitions sorted by (client, session, ts,
     request_id); the state restarts at every new session.
 
     A request is rejected when ``limit`` admitted requests already lie in
     ``[t - window, t]``; rejected requests take no quota. Sessions are separated by
-    pauses longer than the window, so no state needs to cross a session.
+    pauses longer than the window, so no state needs to cross a session. With
+    ``write_limit``, requests flagged ``_write`` that pass the first quota are
+    also replayed against a second window of their own (``write_admitted``).
     """
 
     def scan(batches):
         current = None
         window: deque = deque()
+        writes: deque = deque()
         for batch in batches:
             clients = batch.column("client").to_pylist()
             sessions = batch.column("_session").to_pylist()
             ts = batch.column("ts_us").to_pylist()
+            flags = batch.column("_write").to_pylist() if write_limit is not None else None
             admitted = [False] * len(ts)
+            write_ok = [None] * len(ts)
             for i, t in enumerate(ts):
                 key = (clients[i], sessions[i])
                 if key != current:
                     current = key
                     window.clear()
+                    writes.clear()
                 low = t - window_us
                 while window and window[0] < low:
                     window.popleft()
                 if len(window) < limit:
                     admitted[i] = True
                     window.append(t)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("request_id"), batch.column("client"), pa.array(admitted, pa.bool_())],
-                names=["request_id", "client", "admitted"])
+                    if flags is not None and flags[i]:
+                        while writes and writes[0] < low:
+                            writes.popleft()
+                        write_ok[i] = len(writes) < write_limit
+                        if write_ok[i]:
+                            writes.append(t)
+            arrays = [batch.column("request_id"), batch.column("client"), pa.array(admitted, pa.bool_())]
+            names = ["request_id", "client", "admitted"]
+            if write_limit is not None:
+                arrays.append(pa.array(write_ok, pa.bool_()))
+                names.append("write_admitted")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return scan

@@ -63,11 +63,9 @@ def client_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_response_status(spark: SparkSession, root: str) -> DataFrame:
     r = _requests(spark, root)
-    admitted = rq.admit_requests(r)
-    writes = rq.admit_watchlist_writes(r, admitted)
     latest = rd.latest_indicators(read_table(spark, root, "technical_indicators"),
                                   read_table(spark, root, "raw_prices"))
-    return rq.replay_response_status(r, admitted, writes, rq.classify_requests(r),
+    return rq.replay_response_status(r, rq.admit_both(r), rq.classify_requests(r),
                                      latest.select("symbol").distinct())
 
 
