@@ -11,7 +11,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +47,8 @@ def learn_next_day_direction(prices: DataFrame, holdout: float = 0.2) -> DataFra
 
     The split is by date (the last ``holdout`` share of dates is held out), so
     the model never sees the period it is scored on. Returns the held-out rows
-    with the label, the predicted probability of a rise and the prediction.
+    with the label, the predicted probability of a rise and the prediction. The
+    fitted model (six weights) is applied as a column expression.
     """
     dated = direction_features(prices).withColumn("_d", F.unix_date("date"))
     cut = dated.approxQuantile("_d", [1 - holdout], 0.001)[0]
@@ -60,10 +60,21 @@ def learn_next_day_direction(prices: DataFrame, holdout: float = 0.2) -> DataFra
         LogisticRegression(featuresCol="features", labelCol="rises", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select("symbol", "date", F.col("rises").cast("int").alias("rises"),
-                         vector_to_array("probability")[1].alias("p_rise"),
-                         F.col("prediction").cast("int").alias("predicted"))
+    z = _standardized(model.stages[1], DIRECTION_FEATURES)
+    lr = model.stages[2]
+    margin = F.lit(float(lr.intercept))
+    for w, col in zip(lr.coefficients.toArray(), z):
+        margin = margin + F.lit(float(w)) * col
+    p_rise = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return test.select("symbol", "date", F.col("rises").cast("int").alias("rises"), p_rise.alias("p_rise"),
+                       (p_rise > 0.5).cast("int").alias("predicted"))
+
+
+def _standardized(scaler, names: list[str]) -> list:
+    """The scaler's transform as column expressions (a zero deviation maps to 0)."""
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    return [(F.col(n) - F.lit(float(m))) / F.lit(float(sd)) if sd > 0 else F.lit(0.0)
+            for n, m, sd in zip(names, mean, std)]
 
 
 def client_features(requests: DataFrame) -> DataFrame:
@@ -98,7 +109,17 @@ def cluster_clients_by_behaviour(requests: DataFrame, k: int = 4, seed: int = 11
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50),
     ])
-    scored = pipeline.fit(feats).transform(feats)
+    model = pipeline.fit(feats)
+    # Score with plain expressions over the k fitted centres: the nearest one wins.
+    z = _standardized(model.stages[1], CLIENT_FEATURES)
+    dists = []
+    for centre in model.stages[2].clusterCenters():
+        d = F.lit(0.0)
+        for c, col in zip(centre, z):
+            d = d + (col - F.lit(float(c))) * (col - F.lit(float(c)))
+        dists.append(d)
+    arr = F.array(*dists)
+    scored = feats.withColumn("cluster", F.array_position(arr, F.array_min(arr)) - 1)
     # One row per cluster (k rows): ranking them in one task is bounded by k.
     ranks = (scored.groupBy("cluster").agg(F.avg("log_peak_per_minute").alias("_peak"))
              .withColumn("_rank", F.row_number().over(Window.orderBy(F.col("_peak").desc(), "cluster"))))
