@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from pricebars.functions.text import client_of
 from pricebars.operators import scans
 from pricebars.operators.reads import MAX_DAYS, MIN_DAYS
+from pricebars.session import materialize, new_work_dir
 
 LIMIT = 240
 WATCHLIST_LIMIT = 20
 WINDOW_SECONDS = 60
 EXEMPT_PATHS = ("/health",)
 CHUNK_SECONDS = 600
+PIECE_SECONDS = 1800
+EAGER_ROUNDS = 2
 DEFAULT_DAYS = 90
 SYMBOL_ROUTES = ("prices", "indicators", "latest")
 WATCHLIST_ROUTES = ("watchlist_get", "watchlist_add", "watchlist_remove")
@@ -74,25 +77,158 @@ def split_sessions(rows: DataFrame, window_us: int, chunk_us: int, key: str = "c
     return x.drop("_chunk", "_prev", "_first_starts", "_carry", "_start")
 
 
-def scan_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
-                  write_limit: int | None = None) -> DataFrame:
-    """Decide the requests of whole sessions (columns request_id, client, ts_us,
-    _session, and ``_write`` when ``write_limit`` is given): each partition holds
-    whole sessions in scan order and is walked by one Python pass."""
-    cols = ["request_id", "client", "ts_us", "_session"] + (["_write"] if write_limit is not None else [])
-    x = (sessioned.select(*cols)
-         .repartition("client", "_session")
-         .sortWithinPartitions("client", "_session", "ts_us", "request_id"))
+_PIECE = ["client", "_session", "_piece"]
+
+
+def with_pieces(sessioned: DataFrame, piece_us: int) -> DataFrame:
+    """Add ``_piece``: the number of the ``piece_us`` long stretch of its session
+    that a request falls in, counted from the session's first request."""
+    return sessioned.withColumn("_piece", F.floor((F.col("ts_us") - F.col("_session")) / F.lit(piece_us)))
+
+
+def _scan_pieces(rows: DataFrame, limit: int, window_us: int, write_limit: int | None, keep: tuple) -> DataFrame:
+    """Every piece decided from an empty start state, one sorted Python pass per
+    partition."""
+    x = rows.repartition(*_PIECE).sortWithinPartitions(*_PIECE, "ts_us", "request_id")
+    return x.mapInArrow(scans.make_quota_scan(limit, window_us, write_limit, keep),
+                        _decision_schema(rows, write_limit, keep))
+
+
+def _decision_schema(rows: DataFrame, write_limit: int | None, keep: tuple) -> str:
+    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     schema = _DECISION_SCHEMA + (", write_admitted boolean" if write_limit is not None else "")
-    return x.mapInArrow(scans.make_quota_scan(limit, window_s * 1_000_000, write_limit), schema)
+    return schema + "".join(f", `{c}` {types[c]}" for c in keep)
+
+
+def _end_states(decided: DataFrame, pieces: DataFrame, window_us: int, piece_us: int,
+                write_limit: int | None) -> DataFrame:
+    """The quota state each piece in ``pieces`` hands to the next one: its admitted
+    times (and admitted write times) in the last window before the piece ends,
+    keyed by the next piece. At most ``limit`` (and ``write_limit``) times each."""
+    end = F.col("_session") + (F.col("_piece") + 1) * F.lit(piece_us)
+    tail = decided.where(F.col("admitted") & (F.col("ts_us") >= end - F.lit(window_us)))
+    writes = (F.collect_list(F.when(F.col("write_admitted"), F.col("ts_us")))
+              if write_limit is not None else F.array().cast("array<bigint>"))
+    got = tail.groupBy(*_PIECE).agg(F.array_sort(F.collect_list("ts_us")).alias("state_all"),
+                                    F.array_sort(writes).alias("state_writes"))
+    empty = F.array().cast("array<bigint>")
+    out = (pieces.join(got, _PIECE, "left")
+           .select("client", "_session", (F.col("_piece") + 1).alias("_piece"),
+                   F.coalesce("state_all", empty).alias("state_all"),
+                   F.coalesce("state_writes", empty).alias("state_writes")))
+    return out
+
+
+def decide_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
+                    write_limit: int | None = None, piece_s: int = PIECE_SECONDS,
+                    eager_rounds: int = EAGER_ROUNDS, exempt: DataFrame | None = None) -> DataFrame:
+    """Quota decisions for sessioned requests (request_id, client, ts_us, _session,
+    and ``_write`` when ``write_limit`` is given).
+
+    Sessions are cut into pieces of ``piece_s`` seconds so that no task holds more
+    than one piece, however long a client stays busy. The state a piece needs is
+    small: the admitted times of the window before it (at most ``limit`` plus
+    ``write_limit`` of them). Every piece is first decided from an empty state.
+    A piece is *pending* while the state its predecessor hands over (from the
+    predecessor's latest decision) differs from the state it was decided from.
+    Pending pieces are decided again from the handed-over state until none is
+    left; a session's first piece always starts empty, so every piece has then
+    started from its predecessor's true final state and the decisions equal a
+    sequential replay.
+
+    For the first ``eager_rounds`` rounds every pending piece is redone at once,
+    which settles a session in a few rounds when its quota state forgets the past
+    (any lull in the traffic). A client that stays over the limit without a lull
+    keeps its phase forever; from then on only the earliest pending piece of each
+    session is redone, so the total work stays linear in the number of pieces.
+    Logs without sessions longer than one piece take a single pass.
+
+    ``exempt`` (request_id, client) holds requests that are admitted without
+    counting; they are written with the first pass, so both share one read of the
+    log.
+    """
+    window_us, piece_us = window_s * 1_000_000, piece_s * 1_000_000
+    if piece_us < window_us:
+        raise ValueError("a piece must be at least one window long")
+    cols = ["request_id", "client", "ts_us", "_session"] + (["_write"] if write_limit is not None else [])
+    x = with_pieces(sessioned.select(*cols), piece_us)
+    out_cols = ["request_id", "client", "admitted"] + (["write_admitted"] if write_limit is not None else [])
+    # The first pass keeps each row's columns, so its stored output is both the
+    # answer for single-piece sessions and the input of any later rounds.
+    keep = ("ts_us", "_session", "_piece")
+    carried = keep + (("_write",) if write_limit is not None else ())
+    first = _scan_pieces(x, limit, window_us, write_limit, carried)
+    if exempt is not None:
+        types = dict(first.dtypes)
+        free = exempt.select("request_id", "client", F.lit(True).alias("admitted"))
+        free = free.select(*free.columns, *[F.lit(None).cast(types[c]).alias(c)
+                                            for c in first.columns if c not in free.columns])
+        first = first.unionByName(free)
+    first = materialize(first, "quota-first")
+    later = first.where(F.col("_piece") > 0).select(*_PIECE).distinct()
+    if later.isEmpty():
+        return first.select(*out_cols)
+
+    spark = first.sparkSession
+    rows = first.where(F.col("_piece").isNotNull()).select("request_id", "client", *carried)
+    later = materialize(later, "quota-later")
+    before_later = later.select("client", "_session", (F.col("_piece") - 1).alias("_piece"))
+    handed = _end_states(first, before_later, window_us, piece_us, write_limit)
+    empty = F.array().cast("array<bigint>")
+    used = later.select(*_PIECE, empty.alias("state_all"), empty.alias("state_writes"))
+    pending = used.limit(0)
+    redo_dir = new_work_dir(spark, "quota-redone")
+    rescan = scans.make_piece_rescan(limit, window_us, write_limit, keep)
+    schema = _decision_schema(x, write_limit, keep)
+    step = 0
+    while True:
+        differs = (handed.join(later, _PIECE, "left_semi").alias("n")
+                   .join(used.alias("u"), _PIECE)
+                   .where((F.col("n.state_all") != F.col("u.state_all"))
+                          | (F.col("n.state_writes") != F.col("u.state_writes")))
+                   .select(*_PIECE, "n.state_all", "n.state_writes"))
+        pending = materialize(pending.join(handed.select(*_PIECE), _PIECE, "left_anti").unionByName(differs),
+                              "quota-pending")
+        if pending.isEmpty():
+            break
+        step += 1
+        chosen = pending
+        if step > eager_rounds:
+            front = pending.groupBy("client", "_session").agg(F.min("_piece").alias("_piece"))
+            chosen = pending.join(front, _PIECE, "left_semi")
+        chosen = materialize(chosen, "quota-chosen")
+        used = materialize(used.join(chosen.select(*_PIECE), _PIECE, "left_anti").unionByName(chosen),
+                           "quota-used")
+        pending = pending.join(chosen.select(*_PIECE), _PIECE, "left_anti")
+        todo = rows.join(chosen.select(*_PIECE), _PIECE, "left_semi")
+        (todo.groupBy(*_PIECE).cogroup(chosen.groupBy(*_PIECE)).applyInArrow(rescan, schema)
+         .withColumn("_step", F.lit(step))
+         .write.mode("append").partitionBy("_step").parquet(redo_dir))
+        decided = spark.read.parquet(redo_dir).where(F.col("_step") == step)
+        handed = _end_states(decided, chosen.select(*_PIECE), window_us, piece_us, write_limit)
+    if step == 0:
+        return first.select(*out_cols)
+    redone = spark.read.parquet(redo_dir)
+    last = redone.groupBy("request_id").agg(F.max("_step").alias("_step"))
+    final_redone = redone.join(last, ["request_id", "_step"], "left_semi")
+    return (first.join(redone.select("request_id"), "request_id", "left_anti").select(*out_cols)
+            .unionByName(final_redone.select(*out_cols)))
+
+
+def scan_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
+                  write_limit: int | None = None, piece_s: int = PIECE_SECONDS,
+                  exempt: DataFrame | None = None) -> DataFrame:
+    """Decide the requests of whole sessions; see ``decide_sessions``."""
+    return decide_sessions(sessioned, limit, window_s, write_limit, piece_s, exempt=exempt)
 
 
 def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
-                 chunk_s: int = CHUNK_SECONDS) -> DataFrame:
-    """Admission decisions for counted requests (client, ts, request_id)."""
+                 chunk_s: int = CHUNK_SECONDS, exempt: DataFrame | None = None) -> DataFrame:
+    """Admission decisions for counted requests (client, ts, request_id), plus
+    ``exempt`` requests (request_id, client) admitted as they are."""
     x = rows.select("request_id", "client", F.unix_micros("ts").alias("ts_us"))
     x = split_sessions(x, window_s * 1_000_000, chunk_s * 1_000_000)
-    return scan_sessions(x, limit, window_s)
+    return scan_sessions(x, limit, window_s, exempt=exempt)
 
 
 def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_SECONDS,
@@ -101,9 +237,7 @@ def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WIND
     Exempt paths are always admitted and never counted."""
     r = with_client(unique_requests(requests))
     is_exempt = F.col("path").isin(*exempt)
-    counted = replay_quota(r.where(~is_exempt), limit, window_s)
-    free = r.where(is_exempt).select("request_id", "client", F.lit(True).alias("admitted"))
-    return counted.unionByName(free)
+    return replay_quota(r.where(~is_exempt), limit, window_s, exempt=r.where(is_exempt))
 
 
 def is_write(method: str = "method", path: str = "path"):
@@ -124,10 +258,7 @@ def admit_both(requests: DataFrame, limit: int = LIMIT, write_limit: int = WATCH
         "request_id", "client", F.unix_micros("ts").alias("ts_us"),
         (is_write() & F.col("uid").isNotNull()).alias("_write"))
     sessioned = split_sessions(counted, window_s * 1_000_000, CHUNK_SECONDS * 1_000_000)
-    decided = scan_sessions(sessioned, limit, window_s, write_limit)
-    free = r.where(is_exempt).select("request_id", "client", F.lit(True).alias("admitted"),
-                                     F.lit(None).cast("boolean").alias("write_admitted"))
-    return decided.unionByName(free)
+    return scan_sessions(sessioned, limit, window_s, write_limit, exempt=r.where(is_exempt))
 
 
 def admit_watchlist_writes(requests: DataFrame, limit: int = WATCHLIST_LIMIT,

@@ -62,3 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/pricebars-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and
+    return it read back: cuts lineage for iterative jobs, and the table survives the
+    loss of any executor."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

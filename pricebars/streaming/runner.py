@@ -37,6 +37,9 @@ def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
 def read_versions(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written by earlier batches (all batches when ``before`` is None)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    if before is not None and before <= 0:
+        # Nothing precedes the first batch, and its folder may not exist yet.
+        return spark.createDataFrame([], full)
     try:
         df = spark.read.schema(full).parquet(folder)
     except AnalysisException:

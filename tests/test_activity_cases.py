@@ -142,3 +142,72 @@ def test_classify_routes(spark):
                    3: ("prices", "AAPL", None, False), 4: ("indicators", "AAPL", 1826, False),
                    5: ("other", None, None, True), 6: ("watchlist_remove", "TSLA", None, True),
                    7: ("other", None, None, True)}
+
+
+def replay_both(rows, limit, write_limit, window_us=60_000_000):
+    """Plain replay of both quotas: rows are (request_id, client, ts_us, is_write)."""
+    by = collections.defaultdict(list)
+    for rid, client, ts, w in rows:
+        by[client].append((ts, rid, w))
+    out = {}
+    for items in by.values():
+        kept, writes = [], []
+        for ts, rid, w in sorted(items):
+            ok = sum(1 for a in kept if a >= ts - window_us) < limit
+            wok = None
+            if ok:
+                kept.append(ts)
+                if w:
+                    wok = sum(1 for a in writes if a >= ts - window_us) < write_limit
+                    if wok:
+                        writes.append(ts)
+            out[rid] = (ok, wok)
+    return out
+
+
+def decide(spark, rows, limit, write_limit=None, piece_s=rq.PIECE_SECONDS):
+    df = spark.createDataFrame(rows, "request_id bigint, client string, ts_us bigint, _write boolean")
+    if write_limit is None:
+        df = df.drop("_write")
+    sessioned = rq.split_sessions(df, 60_000_000, rq.CHUNK_SECONDS * 1_000_000)
+    out = rq.decide_sessions(sessioned, limit, 60, write_limit, piece_s)
+    if write_limit is None:
+        return {r.request_id: r.admitted for r in out.collect()}
+    return {r.request_id: (r.admitted, r.write_admitted) for r in out.collect()}
+
+
+def test_long_overload_split_into_pieces(spark):
+    # Made-up traffic: one client far over the limit for ten minutes with no
+    # pause, a second client with short bursts; pieces are one to five windows long.
+    rng = random.Random(7)
+    rows, rid = [], 0
+    for client, n, span in (("hot", 1500, 600), ("calm", 200, 600)):
+        for t in sorted(rng.uniform(0, span) for _ in range(n)):
+            rows.append((rid, client, int(t * 1e6), rng.random() < 0.3))
+            rid += 1
+    expected = replay_both(rows, 7, 2)
+    for piece_s in (60, 300, 1800):
+        assert decide(spark, rows, 7, 2, piece_s) == expected
+    plain = {k: v[0] for k, v in replay_both(rows, 7, 10 ** 9).items()}
+    assert decide(spark, [r[:3] + (False,) for r in rows], 7, None, 60) == plain
+
+
+def test_pieces_settle_after_a_lull(spark):
+    # Made-up traffic: overload, then a lull in which the quota state forgets the
+    # past, then overload again; every pending piece is redone from the start.
+    rng = random.Random(11)
+    times = ([rng.uniform(0, 300) for _ in range(600)] + [rng.uniform(300, 600) for _ in range(20)]
+             + [rng.uniform(600, 900) for _ in range(600)])
+    rows = [(i, "c", int(t * 1e6)) for i, t in enumerate(sorted(times))]
+    plain = replay(rows, 10)
+    assert decide(spark, [r + (False,) for r in rows], 10, None, 60) == plain
+
+
+def test_pieces_on_stored_log(spark, data_dir):
+    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "api_requests")
+    r = (rq.with_client(rq.unique_requests(log)).where("path <> '/health'")
+         .select("request_id", "client", rq.F.unix_micros("ts").alias("ts_us"),
+                 (rq.is_write() & rq.F.col("uid").isNotNull()).alias("_write")))
+    rows = [tuple(x) for x in r.collect()]
+    expected = replay_both(rows, 3, 1)
+    assert decide(spark, rows, 3, 1, 60) == expected
