@@ -2,7 +2,8 @@
 
 Both jobs build features with DataFrame windows and aggregations and fit a
 distributed estimator (logistic regression, k-means), so they scale with the
-tables like every other job.
+tables like every other job. Feature tables are written once under the
+checkpoint folder, since fitting reads them several times.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricebars.operators import indicators as ind
 from pricebars.operators import requests as rq
+from pricebars.session import materialize
 
 DIRECTION_FEATURES = ["rsi_14", "macd_histogram", "close_vs_sma_20", "sma_20_vs_sma_50", "band_position",
                       "ret_1"]
@@ -50,7 +52,9 @@ def learn_next_day_direction(prices: DataFrame, holdout: float = 0.2) -> DataFra
     with the label, the predicted probability of a rise and the prediction. The
     fitted model (six weights) is applied as a column expression.
     """
-    dated = direction_features(prices).withColumn("_d", F.unix_date("date"))
+    # Fitting passes over the features several times; they are written once so
+    # the indicators are not recomputed for each pass.
+    dated = materialize(direction_features(prices).withColumn("_d", F.unix_date("date")), "direction-features")
     cut = dated.approxQuantile("_d", [1 - holdout], 0.001)[0]
     train = dated.where(F.col("_d") <= cut)
     test = dated.where(F.col("_d") > cut)
@@ -103,7 +107,9 @@ def client_features(requests: DataFrame) -> DataFrame:
 def cluster_clients_by_behaviour(requests: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Group clients by standardized behaviour features with k-means. The cluster
     whose members have the highest mean peak rate is labelled 'bot-like'."""
-    feats = client_features(requests)
+    # One row per client, written once: the fit and the scoring read it several
+    # times, and each read would otherwise aggregate the whole log again.
+    feats = materialize(client_features(requests), "client-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLIENT_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
