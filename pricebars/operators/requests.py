@@ -324,6 +324,18 @@ def client_rejection_summary(requests: DataFrame, admitted: DataFrame) -> DataFr
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def quota_pressure_daily(requests: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Per client and UTC day with at least one rejection: rejected requests, the
+    number of distinct UTC minutes in which the client hit the limit, and the
+    first and last rejection. Shows how long an abusive client stayed throttled."""
+    ts = unique_requests(requests).select("request_id", "ts")
+    x = admitted.where(~F.col("admitted")).join(ts, "request_id")
+    return x.groupBy("client", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("rejected"),
+        F.count_distinct(F.date_trunc("minute", "ts")).alias("minutes_limited"),
+        F.min("ts").alias("first_rejected"), F.max("ts").alias("last_rejected"))
+
+
 def replay_response_status(requests: DataFrame, decisions: DataFrame, classified: DataFrame,
                            latest_symbols: DataFrame) -> DataFrame:
     """The HTTP status each logged request got: 429 over quota, 404 unknown route,

@@ -61,6 +61,12 @@ def client_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return rq.client_rejection_summary(r, rq.admit_requests(r))
 
 
+def quota_pressure_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and day: rejections and the minutes in which the limit was hit."""
+    r = _requests(spark, root)
+    return rq.quota_pressure_daily(r, rq.admit_requests(r))
+
+
 def replay_response_status(spark: SparkSession, root: str) -> DataFrame:
     r = _requests(spark, root)
     latest = rd.latest_indicators(read_table(spark, root, "technical_indicators"),

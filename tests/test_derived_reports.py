@@ -13,7 +13,7 @@ from pricebars.operators import requests as rq
 from pricebars.plans import activity, bars
 from pricebars.sources.tables import read_table
 
-from test_activity_cases import replay
+from test_activity_cases import replay, requests
 
 SETS = ["sf0.001", "odd"]
 
@@ -114,3 +114,26 @@ def test_traffic_per_minute(spark, data_dir, name):
         expected[(client, ts.replace(second=0, microsecond=0))] += 1
     got = {(r.client, r.window_start): r.requests for r in activity.traffic_per_minute(spark, root).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_quota_pressure_daily(spark, data_dir, name):
+    root = os.path.join(data_dir, name)
+    rejected = collections.defaultdict(list)
+    for client, ts, ok in plain_decisions(spark, root).values():
+        if not ok:
+            rejected[(client, ts.date())].append(ts)
+    expected = {k: (len(v), len({t.replace(second=0, microsecond=0) for t in v}), min(v), max(v))
+                for k, v in rejected.items()}
+    got = {(r.client, r.day): (r.rejected, r.minutes_limited, r.first_rejected, r.last_rejected)
+           for r in activity.quota_pressure_daily(spark, root).collect()}
+    assert got == expected
+
+
+def test_quota_pressure_on_made_up_burst(spark):
+    # Made-up burst: 300 requests in 30 seconds from one client, then 10 more a
+    # minute later; 60 are rejected within one minute and nothing after.
+    times = [i * 0.1 for i in range(300)] + [90 + i for i in range(10)]
+    df = requests(spark, times)
+    (row,) = rq.quota_pressure_daily(df, rq.admit_requests(df)).collect()
+    assert (row.client, row.rejected, row.minutes_limited) == ("1.2.3.4", 60, 1)
