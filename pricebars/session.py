@@ -13,12 +13,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+INITIAL_SHUFFLE_PARTITIONS = 4096
+
+
 def get_session(master: str | None = None, app_name: str = "pricebars",
                 shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session configured for the price-bar jobs.
 
     Timestamps are read and written in UTC, adaptive query execution re-plans joins
     and coalesces shuffle partitions at run time, and skewed join partitions are split.
+    Without an explicit ``shuffle_partitions``, shuffles start from
+    ``INITIAL_SHUFFLE_PARTITIONS`` (unless the cluster sets its own start) and
+    adaptive execution merges them to about 64 MB each: large tables get enough
+    partitions to fit executor memory, small ones are not spread thin.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +42,9 @@ def get_session(master: str | None = None, app_name: str = "pricebars",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if not shuffle_partitions and spark.conf.get(initial, None) is None:
+        spark.conf.set(initial, str(INITIAL_SHUFFLE_PARTITIONS))
     return spark
 
 
