@@ -94,11 +94,17 @@ def check_required(df: DataFrame, name: str) -> DataFrame:
 
 
 def _layout(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
+    """Year folders; inside them, files hold (year, symbol) series sorted by date.
+
+    A rebalance by (year, symbol) needs no sampling pass over the input (which
+    would compute the whole upstream plan twice, as range partitioning does);
+    adaptive execution merges small partitions and splits a skewed one, so a
+    symbol-year stored many times is written by several tasks.
+    """
     if name not in _YEAR_PARTITIONED:
         return df, []
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = (df.withColumn(YEAR, F.year("date"))
-            .repartitionByRange(parts, F.col(YEAR), F.col("symbol"), F.col("date"))
+            .hint("rebalance", YEAR, "symbol")
             .sortWithinPartitions(YEAR, "symbol", "date"))
     return laid, [YEAR]
 
