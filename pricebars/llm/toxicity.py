@@ -82,11 +82,11 @@ class RecurrentNetwork:
             back = back * z + state @ p["U"].transpose(0, 2, 1)
         return g
 
-    def fit(self, x: np.ndarray, real: np.ndarray, y: np.ndarray, epochs: int, rate: float = 0.01) -> None:
+    def fit(self, x: np.ndarray, real: np.ndarray, y: np.ndarray, steps: int, rate: float = 0.01) -> None:
         """Minimise the log loss with Adam; the order of windows is fixed by a seed."""
         rng, step = np.random.default_rng(2), 0
         mean, square = ({n: np.zeros_like(v) for n, v in self.p.items()} for _ in range(2))
-        for _ in range(epochs):
+        while step < steps:
             order = rng.permutation(len(y))
             for i in range(0, len(y), 256):
                 some, keep = order[i:i + 256], []
@@ -131,7 +131,7 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Word and character scores learned from labelled texts, and the network over them."""
 
-    def __init__(self, texts: list[str], toxic: list[int], epochs: int = 12):
+    def __init__(self, texts: list[str], toxic: list[int], steps: int = 400):
         y = np.array(toxic, bool)
         column = pa.array(texts, pa.large_string())
         found = [self._contexts(column, chosen) for chosen in (y, ~y)]
@@ -144,7 +144,7 @@ class ToxicityModel:
         self.characters = _odds(found[0][1], found[1][1], share).astype(np.float32)
         self.network = RecurrentNetwork()
         if len(y):
-            self._train(column, y, epochs)
+            self._train(column, y, steps)
 
     @staticmethod
     def _contexts(column: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,37 +186,39 @@ class ToxicityModel:
             x[:-1, 1] = np.maximum.reduceat(self.characters[slot], first)
         return x
 
-    def _train(self, column: pa.Array, y: np.ndarray, epochs: int) -> None:
-        """A label holds for the text, so it is taught on the text's most suspicious window."""
-        xs, reals = [], []
+    def _train(self, column: pa.Array, y: np.ndarray, steps: int, rounds: int = 4) -> None:
+        """A label holds for the text, so it is taught on the text's most suspicious window:
+        first by the inputs alone, then by what the network has learned so far."""
+        xs, reals, counts = [], [], []
         for _, _, raw, offsets in slices(column):
-            words = Words(raw, offsets, SPACED)
-            x = self._inputs(words)
-            at, real, first = _windows(words)
-            at = np.where(real, at, len(words))
-            worst = x.sum(1)[at].max(0)
-            order = np.lexsort((-worst, np.searchsorted(first, np.arange(len(worst)), side="right")))
-            pick = order[first]
-            xs.append(x[at[:, pick]])
-            reals.append(real[:, pick])
-        x, real = np.concatenate(xs, 1), np.concatenate(reals, 1)
+            x, real, first = self._text_windows(Words(raw, offsets, SPACED))
+            xs.append(x)
+            reals.append(real)
+            counts.append(np.diff(np.append(first, x.shape[1])))
+        x, real, counts = np.concatenate(xs, 1), np.concatenate(reals, 1), np.concatenate(counts)
+        text, first = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+        suspicion = x.sum(2).max(0)
+        for _ in range(rounds):
+            worst = np.lexsort((-suspicion, text))[first]
+            self.network.fit(x[:, worst], real[:, worst], y.astype(np.float32), steps // rounds)
+            suspicion = self._logits(x, real)
+
+    def _text_windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at, real, first = _windows(words)
+        x = self._inputs(words)[np.where(real, at, len(words))]
         real[0] = True
-        self.network.fit(x, real, y.astype(np.float32), epochs)
+        return x, real, first
+
+    def _logits(self, x: np.ndarray, real: np.ndarray, group: int = 2048) -> np.ndarray:
+        return np.concatenate([self.network.forward(x[:, i:i + group], real[:, i:i + group])
+                               for i in range(0, x.shape[1], group)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, from all of its windows."""
         scores = [np.zeros(0)]
         for _, _, raw, offsets in slices(texts, 1 << 19):
-            words = Words(raw, offsets, SPACED)
-            x = self._inputs(words)
-            at, real, first = _windows(words)
-            logits = []
-            for i in range(0, at.shape[1], 2048):
-                some = real[:, i:i + 2048].copy()
-                inputs = x[np.where(some, at[:, i:i + 2048], len(words))]
-                some[0] = True
-                logits.append(self.network.forward(inputs, some))
-            scores.append(_sigmoid(np.maximum.reduceat(np.concatenate(logits), first)).astype(float))
+            x, real, first = self._text_windows(Words(raw, offsets, SPACED))
+            scores.append(_sigmoid(np.maximum.reduceat(self._logits(x, real), first)).astype(float))
         return np.concatenate(scores)
 
 
