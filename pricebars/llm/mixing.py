@@ -85,3 +85,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them."""
+    taken = (mix_sources(docs, **settings).where("copies > 0")
+             .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return (docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+            .select(*docs.columns))

@@ -50,7 +50,8 @@ def components(links: DataFrame, label: str = "links") -> DataFrame:
         now = materialize(_down(close.where("a <> b")), label)
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            roots = now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            return roots.union(now.select("a", "b"))
         seen = state
 
 
