@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import components
+from pricebars.llm.tables import components, possibly_in
 from pricebars.llm.words import Words, mix, shingle_sets, slices
 from pricebars.session import materialize
 
@@ -95,7 +95,8 @@ def _verified_links(docs: DataFrame, families: DataFrame, shingle: int, percent:
                     + [pa.array(np.diff(at)), pa.array([found[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
                     ["doc_id", "component", "n", "shingles"])
 
-    members = materialize(docs.select("doc_id", "text").join(families, F.col("doc_id") == F.col("id"))
+    possible = possibly_in(families.select("id"))
+    members = materialize(docs.select("doc_id", "text").where(possible(F.col("doc_id"))).join(families, F.col("doc_id") == F.col("id"))
                           .select("doc_id", "component", "text")
                           .mapInArrow(sets, "doc_id long, component long, n long, shingles binary"), "sets")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("_sets"), F.sum("n").alias("_n"))

@@ -3,6 +3,10 @@ components of a table of links."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,3 +62,26 @@ def components(links: DataFrame, label: str = "links") -> DataFrame:
 def _down(links: DataFrame) -> DataFrame:
     """Each link once, from the larger id to the smaller."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def possibly_in(ids: DataFrame, bits: int = 24) -> Callable[[Column], Column]:
+    """A test that holds for every id in ``ids`` (one column) and for few others.
+
+    It sends a bitmap of ``2^bits`` hashed ids to the executors, so rows that a join would
+    drop needn't be shuffled first. The bitmap's size is fixed; more ids than it has room
+    for only let more rows through to the join.
+    """
+    slot = F.pmod(F.xxhash64(F.col(ids.columns[0]).cast("long")), F.lit(1 << bits))
+    words = (ids.select(slot.alias("s")).groupBy(F.shiftright("s", 5).alias("w"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(s % 32 as int))")).alias("b")))
+    bitmap = np.zeros(1 << (bits - 5), np.uint32)
+    for w, b in words.toLocalIterator():
+        bitmap[w] = b
+    sent = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    def test(slots: pa.Array) -> pa.Array:
+        s = slots.fill_null(0).to_numpy(zero_copy_only=False)
+        return pa.array((sent.value[s >> 5] >> (s & 31).astype(np.uint32) & 1).astype(bool))
+
+    check = F.arrow_udf(test, "boolean")
+    return lambda column: check(F.pmod(F.xxhash64(column.cast("long")), F.lit(1 << bits)))
