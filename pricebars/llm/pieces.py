@@ -16,6 +16,9 @@ import numpy as np
 _GAP = re.compile(r" (?=\S)")
 _WHITE = re.compile(r"\s")
 
+#: How byte-level vocabularies spell bytes that aren't printable characters of their own.
+_SPELLED = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
+
 
 def split_pieces(text: str) -> list[str]:
     """The pieces of a text. Their first characters tell how they join: a piece after
@@ -43,13 +46,14 @@ class PieceEncoder:
         self.most = most
         self.known: dict[str, bytes] = {}
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, np.uint32).tobytes() for m in ".,"}
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Encode the pieces that aren't known yet."""
         known = self.known
         if len(known) > self.most:
             known.clear()
-        new = list({p for pieces in texts for p in pieces if p not in known})
+        new = self._words({p for pieces in texts for p in pieces if p not in known})
         alone = [p for p in new if _WHITE.search(p) or not p]
         plain = [p for p in new if p and not _WHITE.search(p)] if len(self.line_feed) == 1 else []
         if not plain:
@@ -71,6 +75,24 @@ class PieceEncoder:
                                                                           add_special_tokens=False)):
             known[piece] = np.array(encoded.ids, np.uint32).tobytes()
 
+    def _words(self, new: set[str]) -> list[str]:
+        """Encode pieces that are one word, or one with a stop or comma after it; the tokenizer
+        merges such parts each for itself. Returns the other pieces."""
+        known, merge, rest = self.known, self.tokenizer.model.tokenize, []
+        for piece in new:
+            mark = self.marks.get(piece[-1:], b"")
+            word = piece[:-1] if mark else piece
+            if not word.isalpha():
+                rest.append(piece)
+                continue
+            ids = known.get(word)
+            if ids is None:
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+                ids = known[word] = np.array([t.id for t in merge("\u0120" + spelled)], np.uint32).tobytes()
+            if mark:
+                known[piece] = ids + mark
+        return rest
+
     def encode(self, texts: list[str | None], group: int = 256) -> Iterable[np.ndarray]:
         """Each text's ids, in order; null has none."""
         for i in range(0, len(texts), group):
