@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,23 @@ def anchors(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     return chosen, hashes[chosen]
 
 
+def _places(raw: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """The anchors of a slice with the bytes around each. Where anchor and surroundings are the
+    same several times, all windows there repeat; only the first such place is ``sent`` on,
+    marked ``twice``, to be compared with other slices."""
+    at, hashes = anchors(raw, offsets, length)
+    text = np.searchsorted(offsets, at, side="right") - 1
+    begin, end = np.maximum(offsets[text], at - length // 2), np.minimum(offsets[text + 1], at + length)
+    same = mix(byte_stretches(raw).hash(begin, end) ^ mix(hashes + (at - begin).astype(np.uint64)))
+    _, first, of, n = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
+    sent = np.zeros(len(at), bool)
+    sent[first] = True
+    return {"anchor": hashes.astype(np.int64), "text": text, "begin": begin, "end": end, "sent": sent, "twice": n[of] > 1}
+
+
 def _repeated_windows(table: pa.Table, length: int) -> pa.Table:
     """Runs of window starts that occur at another place too, among anchors sent together."""
-    anchor, row, start = (table[c].to_numpy() for c in ("anchor", "row", "start"))
+    anchor, row, start, twice = (table[c].to_numpy() for c in ("anchor", "row", "start", "twice"))
     _, row_code = np.unique(row, return_inverse=True)
     salt, salts = table["salt"].to_numpy(), table["salts"].to_numpy()
     found = {"of": [], "at": [], "key": []}
@@ -73,6 +88,7 @@ def _repeated_windows(table: pa.Table, length: int) -> pa.Table:
     if len(key):
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         several = np.minimum.reduceat(place, first) != np.maximum.reduceat(place, first)
+        several |= np.maximum.reduceat(twice[of], first)
         keep = np.repeat(several, np.diff(np.append(first, len(key))))
         of, place = of[keep], place[keep]
     place, index = np.unique(place, return_index=True)
@@ -81,8 +97,10 @@ def _repeated_windows(table: pa.Table, length: int) -> pa.Table:
     end = np.append(begin[1:], len(place)) - 1 if len(place) else place
     low = (1 << 40) - 1
     take = pa.array(of[begin])
-    return pa.table({"doc_id": table["doc_id"].take(take), "text_hash": table["text_hash"].take(take),
+    runs = pa.table({"doc_id": table["doc_id"].take(take), "text_hash": table["text_hash"].take(take),
                      "span": pa.array((place[begin] & low) << 31 | (place[end] - place[begin] + length))})
+    known = table.filter(pc.greater(table["whole"], 0)).select(["doc_id", "text_hash", "whole"])
+    return pa.concat_tables([runs, known.rename_columns(["doc_id", "text_hash", "span"]).cast(runs.schema)])
 
 
 def without_repeats(docs: DataFrame, length: int = 200, name: str = "cut") -> DataFrame:
@@ -102,10 +120,13 @@ def without_repeats(docs: DataFrame, length: int = 200, name: str = "cut") -> Da
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, raw, offsets in slices(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array(anchors(raw, offsets, length)[1].astype(np.int64))], ["anchor"])
+                found = _places(raw, offsets, length)
+                sent = found["sent"]
+                yield pa.RecordBatch.from_arrays([pa.array(found["anchor"][sent]), pa.array(found["twice"][sent])],
+                                                 ["anchor", "twice"])
 
-    repeated = materialize(texts.select("text").mapInArrow(list_anchors, "anchor long").groupBy("anchor")
-                           .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
+    repeated = materialize(texts.select("text").mapInArrow(list_anchors, "anchor long, twice boolean").groupBy("anchor")
+                           .agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice"), "anchors")
     total = repeated.agg(F.sum("n")).first()[0] or 0
     possible = possibly_in(repeated.select("anchor"), 27)
 
@@ -113,27 +134,31 @@ def without_repeats(docs: DataFrame, length: int = 200, name: str = "cut") -> Da
         row = TaskContext.get().partitionId() << 22
         for batch in batches:
             for first, last, raw, offsets in slices(batch["text"]):
-                at, hashes = anchors(raw, offsets, length)
-                text = np.searchsorted(offsets, at, side="right") - 1
-                begin, end = np.maximum(offsets[text], at - part), np.minimum(offsets[text + 1], at + length)
-                data = raw.tobytes()
+                found, data = _places(raw, offsets, length), raw.tobytes()
+                text, begin, end, sent = (found[c] for c in ("text", "begin", "end", "sent"))
                 take = pa.array(text + first)
+                near = [data[a:b] if s else None for a, b, s in zip(begin.tolist(), end.tolist(), sent.tolist())]
+                whole = np.where(found["twice"] & (end - begin >= length), (begin - offsets[text]) << 31 | (end - begin), 0)
+                some = pa.array(sent | (whole > 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.astype(np.int64)), pa.array(row + first + text), batch["doc_id"].take(take),
-                     batch["text_hash"].take(take), pa.array(begin - offsets[text]),
-                     pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())],
-                    ["anchor", "row", "doc_id", "text_hash", "start", "around"])
+                    [pa.array(found["anchor"]), pa.array(row + first + text), batch["doc_id"].take(take),
+                     batch["text_hash"].take(take), pa.array(begin - offsets[text]), pa.array(near, pa.binary()),
+                     pa.array(found["twice"]), pa.array(whole)],
+                    ["anchor", "row", "doc_id", "text_hash", "start", "around", "twice", "whole"]).filter(some)
             row += len(batch)
 
     places = (texts.withColumn("text_hash", F.xxhash64("text"))
-              .mapInArrow(around, "anchor long, row long, doc_id long, text_hash long, start long, around binary")
-              .where(possible(F.col("anchor"))))
+              .mapInArrow(around, "anchor long, row long, doc_id long, text_hash long, start long, around binary, "
+                          "twice boolean, whole long"))
     often = repeated.where(F.col("n") > TASK_ANCHORS).select(F.col("anchor").alias("_often"),
                                                              F.ceil(F.col("n") / TASK_ANCHORS).alias("_salts"))
     tasks = max(1, total // TASK_ANCHORS)
-    dealt = (places.join(often, F.col("anchor") == F.col("_often"), "left").withColumn("salts", F.coalesce("_salts", F.lit(1)))
+    sent = places.where((F.col("whole") > 0) | possible(F.col("anchor")))
+    alone = F.col("around").isNull()  # only reports its own bytes
+    dealt = (sent.join(often, (F.col("anchor") == F.col("_often")) & ~alone, "left")
+             .withColumn("salts", F.coalesce("_salts", F.lit(1)))
              .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)))
-             .withColumn("task", F.pmod(F.xxhash64("anchor", "salt"), F.lit(tasks))).drop("_often", "_salts"))
+             .withColumn("task", F.pmod(F.when(alone, F.xxhash64("row", "start")).otherwise(F.xxhash64("anchor", "salt")), F.lit(tasks))).drop("_often", "_salts"))
     spans = materialize(dealt.groupBy("task").applyInArrow(lambda t: _repeated_windows(t.drop_columns(["task"]), length),
                                                            "doc_id long, text_hash long, span long"), "spans")
     by_text = (spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
