@@ -7,7 +7,7 @@ price and volume lists. Both become ``raw_prices`` rows with an arrival order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import nan_to_null, rnd
@@ -43,8 +43,17 @@ def normalize_stock_bars(history: DataFrame, now) -> DataFrame:
 def _parsed(payloads: DataFrame) -> DataFrame:
     """Each landed document once (copies share ``seq``), parsed."""
     return payloads.dropDuplicates(["seq"]).select("coin_id", "seq", "fetched_at",
-                           F.from_json("payload", _PAYLOAD_SCHEMA,
-                                       {"columnNameOfCorruptRecord": "_corrupt"}).alias("_j"))
+                           F.when(F.ltrim("payload").startswith("{"),
+                                  F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})).alias("_j"),
+                           _is_json(F.col("payload")).alias("_valid"))
+
+
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON document. A parser stops after the first value,
+    so the text is read inside an object and inside a list: nothing but one value fits both."""
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _bad string", {"columnNameOfCorruptRecord": "_bad"})
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(inside.isNotNull() & inside["_bad"].isNull() & (F.size(listed) == 1), F.lit(False))
 
 
 # A JSON number as Spark re-serialises list elements (compact, no spaces).
@@ -89,7 +98,7 @@ def rejected_crypto_coins(payloads: DataFrame) -> DataFrame:
     volume is not a number. Documents without prices are not rejected."""
     parsed, matched = _crypto_points(payloads)
     docs = payloads.select("seq", "coin_id", "fetched_at").dropDuplicates(["seq"])
-    invalid = parsed.where(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()).select("seq").distinct()
+    invalid = parsed.where(~F.col("_valid")).select("seq").distinct()
     bad_price = matched.where(~F.col("_is_pair") | ~F.col("_ms_ok") | ~F.col("_value_ok")
                               | (F.col("_matched") & ~F.col("_volume_ok"))).select("seq")
     bad_volume = _points(parsed, "total_volumes").where(~F.col("_is_pair")).select("seq")

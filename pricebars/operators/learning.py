@@ -105,8 +105,9 @@ def client_features(requests: DataFrame) -> DataFrame:
 
 
 def cluster_clients_by_behaviour(requests: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
-    """Group clients by standardized behaviour features with k-means. The cluster
-    whose members have the highest mean peak rate is labelled 'bot-like'."""
+    """Group clients by standardized behaviour features with k-means. The largest
+    cluster is taken for ordinary traffic; clusters whose mean peak rate is more than
+    double that, and beyond three of its standard deviations, are labelled 'bot-like'."""
     # One row per client, written once: the fit and the scoring read it several
     # times, and each read would otherwise aggregate the whole log again.
     feats = materialize(client_features(requests), "client-features")
@@ -126,11 +127,14 @@ def cluster_clients_by_behaviour(requests: DataFrame, k: int = 4, seed: int = 11
         dists.append(d)
     arr = F.array(*dists)
     scored = feats.withColumn("cluster", F.array_position(arr, F.array_min(arr)) - 1)
-    # One row per cluster (k rows): ranking them in one task is bounded by k.
-    ranks = (scored.groupBy("cluster").agg(F.avg("log_peak_per_minute").alias("_peak"))
-             .withColumn("_rank", F.row_number().over(Window.orderBy(F.col("_peak").desc(), "cluster"))))
-    labelled = scored.join(F.broadcast(ranks.select("cluster", "_rank")), "cluster")
-    label = F.when(F.col("_rank") == 1, F.lit("bot-like")).otherwise(F.lit("regular"))
+    # One row per cluster (k rows): comparing them in one task is bounded by k.
+    peak = F.col("log_peak_per_minute")
+    clusters = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"), F.avg(peak).alias("_peak"), F.stddev_pop(peak).alias("_spread"))
+    largest = Window.orderBy(F.col("_n").desc(), "_peak", "cluster").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usual, spread = F.first("_peak").over(largest), F.first("_spread").over(largest)
+    far = F.col("_peak") > usual + F.greatest(3 * spread, F.log(F.lit(2.0)))
+    labelled = scored.join(F.broadcast(clusters.select("cluster", far.alias("_far"))), "cluster")
+    label = F.when(F.col("_far"), F.lit("bot-like")).otherwise(F.lit("regular"))
     return labelled.select("client", "requests", F.col("peak").alias("peak_per_minute"),
                            F.col("mean_active").alias("mean_per_active_minute"), "junk_share",
                            "watchlist_share", F.col("cluster").cast("int").alias("cluster"),

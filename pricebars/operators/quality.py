@@ -90,15 +90,15 @@ def volume_spikes(prices: DataFrame, period: int = SPIKE_PERIOD, factor: int = S
     The mean includes the row itself and needs ``period`` non-NULL volumes. The
     test runs on exact decimals: ``volume > factor * sum / period``.
 
-    Exact copies of a row are collapsed map-side first: inside a run of identical
-    rows, a copy whose whole frame is copies can never be flagged (its volume
-    equals the frame mean), so at most ``period`` copies of each distinct row are
-    scanned. A key stored millions of times therefore costs no more than 20 rows.
+    Exact copies of a row are collapsed map-side first. From the ``period``-th copy
+    on, a copy's whole frame is copies, so all of them get the same answer: that copy
+    is scanned for them all, and a finding is repeated for each.
     """
     cols = prices.columns
     copies = prices.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     rows = copies.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(period)).cast("int"))))
+    alike = F.when(F.col("_copy") == period, F.col("_copies") - period + 1).otherwise(1)
     w = (Window.partitionBy("symbol")
          .orderBy(F.col("date"), F.col("ingested_at").asc_nulls_first(), F.col("close").asc_nulls_first(),
                   *[F.col(c).asc_nulls_first() for c in ("open", "high", "low", "volume", "asset_type")],
@@ -112,7 +112,7 @@ def volume_spikes(prices: DataFrame, period: int = SPIKE_PERIOD, factor: int = S
     mean2 = F.round(s / F.lit(period), 2)
     detail = F.concat(F.lit("volume="), plain_number(F.col("volume")),
                       F.lit(", avg_20d="), plain_number(mean2))
-    return (rows.where(flagged)
+    return (rows.where(flagged).withColumn("_each", F.explode(F.sequence(F.lit(1), alike.cast("int"))))
             .select("symbol", F.lit("volume_spike").alias("check_name"),
                     F.lit("warning").alias("severity"), F.col("date").alias("affected_date"),
                     detail.alias("detail")))

@@ -61,6 +61,13 @@ def configured_symbols(settings: DataFrame) -> DataFrame:
     return out.select("ord", "symbol", "asset_type")
 
 
+def served_symbols(settings: DataFrame, prices: DataFrame) -> DataFrame:
+    """The list the API serves: the configured symbols if there are any, else the stored
+    ones. The two are never mixed."""
+    configured = configured_symbols(settings)
+    return configured if configured.take(1) else list_symbols(prices)
+
+
 def price_history(prices: DataFrame, as_of, days: int = DEFAULT_DAYS, symbols=None) -> DataFrame:
     """Bars of the requested symbols with ``date >= as_of - days``, by symbol and
     date. The date bound is a plain comparison so it reaches the Parquet scan."""

@@ -293,13 +293,14 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     values = F.regexp_extract_all(F.coalesce(F.col("query"), F.lit("")), F.lit(r"(?:^|&)days=([^&]*)"), F.lit(1))
     given = F.size(values) > 0
     raw = F.element_at(values, -1)
-    as_int = F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("int"))
+    is_int = F.coalesce(raw.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    as_int = F.when(is_int, raw.try_cast("int"))  # NULL, and out of range, when too large
     days_route = rt.isin("prices", "indicators")
     days = F.when(days_route, F.when(given, as_int).otherwise(F.lit(DEFAULT_DAYS)))
     valid = F.when(days_route, days.isNotNull() & days.between(MIN_DAYS, MAX_DAYS)).otherwise(F.lit(True))
     return x.select("request_id", "route", F.when(has_symbol, F.upper(seg)).alias("symbol"),
                     days.cast("int").alias("days"), valid.alias("valid"),
-                    F.when(days_route & given & as_int.isNull(), F.lit(True))
+                    F.when(days_route & given & ~is_int, F.lit(True))
                      .otherwise(F.lit(False)).alias("_days_not_int"))
 
 

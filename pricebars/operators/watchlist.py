@@ -40,6 +40,14 @@ def watchlist_state(changes: DataFrame) -> DataFrame:
     return first_add.select("uid", F.row_number().over(w).cast("int").alias("position"), "symbol")
 
 
+def user_watchlists(state: DataFrame, users: DataFrame) -> DataFrame:
+    """The current list of each user in ``users`` (uid), in order; empty without one."""
+    lists = (state.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("position", "symbol"))).alias("_l"))
+             .select("uid", F.col("_l.symbol").alias("_symbols")))
+    return (users.select("uid").where(F.col("uid").isNotNull()).distinct().join(lists, "uid", "left")
+            .select("uid", F.coalesce("_symbols", F.array().cast("array<string>")).alias("symbols")))
+
+
 def watchlist_popularity(state: DataFrame) -> DataFrame:
     """How many users list each symbol."""
     return state.groupBy("symbol").agg(F.count_distinct("uid").alias("watchers"))

@@ -24,6 +24,14 @@ def watchlist_state(spark: SparkSession, root: str) -> DataFrame:
     return wl.watchlist_state(_changes(spark, root))
 
 
+def user_watchlists(spark: SparkSession, root: str) -> DataFrame:
+    """The lists of all users that asked for theirs."""
+    requests = _requests(spark, root)
+    asked = rq.classify_requests(requests).where("route = 'watchlist_get'").select("request_id")
+    users = rq.unique_requests(requests).join(asked, "request_id").select("uid")
+    return wl.user_watchlists(wl.watchlist_state(_changes(spark, root)), users)
+
+
 def watchlist_popularity(spark: SparkSession, root: str) -> DataFrame:
     return wl.watchlist_popularity(wl.watchlist_state(_changes(spark, root)))
 

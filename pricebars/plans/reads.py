@@ -18,6 +18,10 @@ def configured_symbols(spark: SparkSession, root: str) -> DataFrame:
     return rd.configured_symbols(read_table(spark, root, "symbol_settings"))
 
 
+def served_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return rd.served_symbols(read_table(spark, root, "symbol_settings"), read_table(spark, root, "raw_prices"))
+
+
 def price_history(spark: SparkSession, root: str, as_of=AS_OF, days: int = rd.DEFAULT_DAYS,
                   symbols=None) -> DataFrame:
     start = rd.range_start(as_of, days)

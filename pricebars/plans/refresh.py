@@ -39,6 +39,10 @@ def _merge_step(columns, update_of):
 
 
 def _quality_step(spark, root, ctx):
+    # A run stopped between writing its findings and its audit row has them already.
+    stored = tables.read_table(spark, root, "data_quality_report").where(F.col("run_id") == ctx["run_id"]).count()
+    if stored:
+        return stored
     prices = tables.read_table(spark, root, "raw_prices")
     findings = q.quality_report(prices, ctx["as_of"], ctx["run_id"], ctx["now"])
     obs = Observation(f"quality-{uuid.uuid4().hex[:8]}")
@@ -116,7 +120,7 @@ def refresh(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, run_id: str |
             status, message = "success", None
         except Exception as exc:
             merged, status = None, "error"
-            message = f"{type(exc).__name__}: {exc}"[:1000]
+            message = f"{type(exc).__name__}: {exc}"
         finished = _clock()
         outcomes[name] = status
         row = {"run_id": run_id, "procedure_name": name, "started_at": started, "finished_at": finished,

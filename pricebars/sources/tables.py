@@ -8,8 +8,9 @@ together in row groups.
 
 Replacing a table never overwrites the files its own plan is still reading: the
 new rows go to a sibling staging folder which is then swapped in by rename. This
-supports one writer at a time and is not atomic across the two renames; the
-replaced folder is kept beside the table as ``{name}.parquet.replaced-<id>``.
+supports one writer at a time. If a writer stops between the two renames, the next one
+finds the old and the new content under the same id and finishes the swap. The replaced
+folder is kept beside the table as ``{name}.parquet.replaced-<id>``.
 """
 
 from __future__ import annotations
@@ -39,7 +40,20 @@ def _fs(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, root: str, name: str) -> bool:
     fs, p = _fs(spark, table_path(root, name))
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) or _finish_swap(spark, table_path(root, name))
+
+
+def _finish_swap(spark: SparkSession, final: str) -> bool:
+    """Move in the new content of a table whose old content was moved aside just before a
+    stop. The staging folder was complete by then: the swap starts after its write."""
+    fs, final_p = _fs(spark, final)
+    _, pattern = _fs(spark, f"{final}.replaced-*")
+    for moved in fs.globStatus(pattern) or []:
+        tag = moved.getPath().getName().rpartition("-")[2]
+        _, staged = _fs(spark, f"{final}.staging-{tag}")
+        if fs.exists(staged):
+            return bool(fs.rename(staged, final_p))
+    return False
 
 
 def read_table(spark: SparkSession, root: str, name: str, since=None) -> DataFrame:
@@ -48,6 +62,8 @@ def read_table(spark: SparkSession, root: str, name: str, since=None) -> DataFra
     ``since`` (a date) prunes year folders before the first year it can match.
     """
     schema = INPUT_TABLES.get(name)
+    if name in STORED_TABLES:
+        exists(spark, root, name)  # finishes a replacement that was stopped
     try:
         df = spark.read.parquet(table_path(root, name))
     except AnalysisException:

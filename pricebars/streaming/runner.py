@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +39,10 @@ def read_versions(spark: SparkSession, folder: str, schema: T.StructType, before
     if before is not None and before <= 0:
         # Nothing precedes the first batch, and its folder may not exist yet.
         return spark.createDataFrame([], full)
-    try:
-        df = spark.read.schema(full).parquet(folder)
-    except AnalysisException:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(folder)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df
