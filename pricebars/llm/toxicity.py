@@ -222,7 +222,7 @@ class ToxicityModel:
         return np.concatenate(scores)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 3000,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 1500,
                    longest: int = 100_000) -> ToxicityModel:
     """Train on up to ``most`` texts with label 1 and twice as many with label 0, drawn by
     a hash of their id among the rows of ``labels`` (``doc_id, toxic``) for which ``usable``
