@@ -1,13 +1,13 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line's words are ordered by rarity over the whole corpus. Two lines that are similar
-enough must share one of their first, rarest words, so only those are joined on; bounds on
-length and on the places of the shared word rule out most pairs before words are compared.
+enough must share one of their first, rarest words, so only those are joined on. Bounds on
+length, on the places of the shared word and on how many words differ (from a bitmap of each
+line) rule out most pairs; the words of the others are then fetched and compared.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm.tables import possibly_in
-from pricebars.llm.words import Words, slices
+from pricebars.llm.words import Words, mix, slices
 from pricebars.session import materialize
 
 #: About how many rows a comparison task gets; a word's rows above that are split in blocks.
-TASK_ROWS = 10_000
-_SLOT_BITS, _PIECE = 20, 1 << 14
+TASK_ROWS = 20_000
+#: How many pairs of lines a task looks at together.
+PAIRS = 1 << 20
+_SLOT_BITS = 20
+_BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+_SET = ["n", "mark", *_BITS]  # equal for lines of equal words
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,21 +34,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, raw, offsets in slices(batch["text"]):
             slot = Words(raw, offsets).hashes() >> np.uint64(64 - _SLOT_BITS)
             total += np.bincount(slot.astype(np.int64), minlength=len(total))
-    pieces = total.reshape(-1, _PIECE)
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces))), pa.array([p.tobytes() for p in pieces])], ["piece", "n"])
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
     """How often words occur in all texts, in a table of fixed size that hashed words share.
     Any order of words gives the same result; this one makes the join small."""
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(n, np.int64) for n in rows["n"].to_pylist())
-        return pa.table({"piece": rows["piece"][:1], "n": pa.array([total.tobytes()])})
-
     counts = np.zeros(1 << _SLOT_BITS, np.int64)
-    kind = "piece long, n binary"
-    for piece, n in docs.select("text").mapInArrow(_count_words, kind).groupBy("piece").applyInArrow(add, kind).collect():
-        counts[piece * _PIECE:(piece + 1) * _PIECE] = np.frombuffer(n, np.int64)
+    found = docs.select("text").mapInArrow(_count_words, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
@@ -54,8 +53,9 @@ def _lines(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return cuts, np.searchsorted(cuts, offsets)
 
 
-def _rare_first(words: Words, counts: np.ndarray, shortest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each line of at least ``shortest`` different words: its number and them, rarest first."""
+def _rare_first(words: Words, counts: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of at least ``shortest`` different words, how many each has, and all their
+    words, rarest first."""
     h = words.hashes()
     n = counts[(h >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]
     line = np.repeat(np.arange(len(words.first) - 1), words.counts())
@@ -63,40 +63,159 @@ def _rare_first(words: Words, counts: np.ndarray, shortest: int) -> Iterator[tup
     h, line = h[order], line[order]
     new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))[:len(h)]
     h, line = h[new], line[new]
-    bounds = np.searchsorted(line, np.arange(len(words.first)))
-    for i in np.flatnonzero(np.diff(bounds) >= shortest).tolist():
-        yield i, h[bounds[i]:bounds[i + 1]]
-
-
-def _prefix(n: int, percent: int) -> int:
-    return n - math.ceil(n * percent / 100) + 1
-
-
-def _later_matches(table: pa.Table, percent: int) -> pa.Table:
-    """Rows whose line resembles an earlier one with which it shares the row's word."""
-    rows = sorted(zip(table["word"].to_pylist(), table["place"].to_pylist(), range(len(table)), table["at"].to_pylist(),
-                      table["words"].to_pylist()))
-    found, earlier, seen, repeats, current = [], [], {}, set(), None
-    for word, place, i, at, packed in rows:
-        if word != current:
-            earlier, seen, current = [], {}, word
-        if packed in seen:  # an exact repeat, unless it is the same line of a repeated row
-            if seen[packed] != place or (word, place) in repeats:
-                found.append(i)
-            continue
-        n, words = len(packed) // 8, set(np.frombuffer(packed, np.uint64).tolist())
-        for other_n, other_at, other in earlier:
-            # Both lengths, and the words on either side of the shared one, bound the intersection.
-            most = min(n - at, other_n - other_at) + min(at, other_at)
-            if 100 * most >= percent * (n + other_n - most):
-                both = len(words & other)
-                if 100 * both >= percent * (n + other_n - both):
-                    found.append(i)
-                    repeats.add((word, place))
-                    break
-        seen[packed] = place
-        earlier.append((n, at, words))
-    return table.select(["row", "line"]).take(pa.array(found, pa.int64()))
+    size = np.bincount(line, minlength=len(words.first) - 1)
+    enough = size >= shortest
+    return np.flatnonzero(enough), size[enough], h[enough[line]]
+
+
+def _describe_lines(counts, percent: int, shortest: int):
+    """Per line: where it is, marks of its set of words, and the words to join on."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, raw, offsets in slices(batch["text"]):
+                cuts, first_line = _lines(raw, offsets)
+                line, size, h = _rare_first(Words(raw, cuts), counts.value, shortest)
+                if not len(line):
+                    continue
+                text = np.searchsorted(first_line, line, side="right") - 1
+                begin = np.cumsum(size) - size
+                prefix = size - (size * percent + 99) // 100 + 1
+                joined_on = h[np.arange(len(h)) - np.repeat(begin, size) < np.repeat(prefix, size)]
+                part, bit = h >> np.uint64(6) & np.uint64(3), np.uint64(1) << (h & np.uint64(63))
+                bits = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), begin) for k in range(len(_BITS))]
+                take = pa.array(text + first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(take), batch["hash"].take(take), pa.array((line - first_line[text]).astype(np.int32)),
+                     pa.array(size.astype(np.int32)), pa.array(np.add.reduceat(mix(h), begin).astype(np.int64)),
+                     *[pa.array(b.astype(np.int64)) for b in bits],
+                     pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix)).astype(np.int32), pa.array(joined_on.astype(np.int64)))],
+                    ["id", "hash", "line", *_SET, "prefix"])
+    return describe
+
+
+def _candidates(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
+    """Pairs of lines that share a word and may be similar, by their bounds.
+
+    With ``nearest``, only the earlier line with the fewest differences for each line, and
+    whether it has ``more``. Otherwise all earlier lines of lines that are still ``open``.
+    """
+    word, code, n, at = (table[c].to_numpy().astype(np.int64) for c in ("word", "code", "n", "at"))
+    order = np.lexsort((n, word))
+    word, code, n, at = word[order], code[order], n[order], at[order]
+    bits = np.stack([table[c].to_numpy()[order] for c in _BITS], 1)
+    is_open = table["open"].to_numpy(zero_copy_only=False)[order]
+    group = np.cumsum(np.append(0, word[1:] != word[:-1])) << 32
+    pairs = np.searchsorted(group + n, group + 100 * n // percent, side="right") - np.arange(len(n)) - 1
+    total = np.append(0, np.cumsum(pairs))
+    found, first = [np.zeros((4, 0), np.int64)], 0
+    while first < len(n):
+        last = max(first + 1, int(np.searchsorted(total, total[first] + PAIRS, side="right")) - 1)
+        a = np.repeat(np.arange(first, last), pairs[first:last])
+        b = a + 1 + np.arange(len(a)) - (total[a] - total[first])
+        first = last
+        most = np.minimum(n[a] - at[a], n[b] - at[b]) + np.minimum(at[a], at[b])
+        near = 100 * most >= percent * (n[a] + n[b] - most)
+        near &= np.where(code[a] > code[b], is_open[a], is_open[b])
+        a, b = a[near], b[near]
+        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+        most = (n[a] + n[b] - differ) // 2
+        near = 100 * most >= percent * (n[a] + n[b] - most)
+        a, b, differ = code[a[near]], code[b[near]], differ[near]
+        rows = np.stack([np.maximum(a, b), np.minimum(a, b), differ, np.zeros_like(a)])
+        found.append(_best(rows) if nearest else rows)
+    rows = np.concatenate(found, 1)
+    rows = _best(rows) if nearest else np.unique(rows, axis=1)
+    return pa.table({"later": rows[0], "earlier": rows[1], "more": rows[3] > 0})
+
+
+def _best(rows: np.ndarray) -> np.ndarray:
+    """The nearest earlier line of each later one, and whether there was another."""
+    rows = rows[:, np.lexsort((rows[1], rows[2], rows[0]))]
+    begin = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1])[:rows.shape[1]])
+    if not len(begin):
+        return rows
+    best = rows[:, begin]
+    several = np.maximum.reduceat(rows[1], begin) != np.minimum.reduceat(rows[1], begin)
+    best[3] = np.maximum.reduceat(rows[3], begin) | several
+    return best
+
+
+def _similar(percent: int):
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        result = []
+        for x, y in zip(a.to_pylist(), b.to_pylist()):
+            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+            result.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
+        return pa.array(result, pa.bool_())
+    return F.arrow_udf(similar, "boolean")
+
+
+def _confirmed(texts: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The later lines of those pairs whose sets of words are similar enough."""
+    codes = pairs.select(F.explode(F.array("later", "earlier")).alias("_code")).distinct()
+    wanted = materialize(lines.select("code", "first").join(codes, F.col("code") == F.col("_code"))
+                         .groupBy(F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"))
+                         .agg(F.collect_list(F.struct("first.line", "code")).alias("lines")), "candidate-lines")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = np.zeros(1 << _SLOT_BITS, np.int8)
+        for batch in batches:
+            for first, _, raw, offsets in slices(batch["text"]):
+                cuts, first_line = _lines(raw, offsets)
+                line, size, h = _rare_first(Words(raw, cuts), flat, 1)
+                end = dict(zip(line.tolist(), zip((np.cumsum(size) - size).tolist(), np.cumsum(size).tolist())))
+                code, words = [], []
+                for t in range(len(offsets) - 1):
+                    for asked in batch["lines"][first + t].as_py():
+                        a, b = end[int(first_line[t]) + asked["line"]]
+                        code.append(asked["code"])
+                        words.append(h[a:b].tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(words, pa.binary())], ["code", "words"])
+
+    asked = possibly_in(wanted.select("_hash"))
+    sets = materialize(texts.where(asked(F.col("hash"))).join(wanted, same).select("text", "lines")
+                       .mapInArrow(fetch, "code long, words binary").dropDuplicates(["code"]), "candidate-words")
+    later = sets.select(F.col("code").alias("later"), F.col("words").alias("_a"))
+    earlier = sets.select(F.col("code").alias("earlier"), F.col("words").alias("_b"))
+    return (pairs.join(later, "later").join(earlier, "earlier").where(_similar(percent)(F.col("_a"), F.col("_b")))
+            .select("later").distinct())
+
+
+def _later_lines(texts: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Codes of the lines that resemble a line with a smaller code.
+
+    Each line is first compared with its nearest candidates only, which settles the members of
+    large groups; lines that this leaves open are compared with all their candidates.
+    """
+    entries = lines.select("code", "n", *_BITS, F.posexplode("prefix").alias("at", "word"))
+    shared = materialize(entries.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "words")
+    possible = possibly_in(shared.select("word"), 27)
+    tasks = max(1, (shared.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS)
+    often = shared.where(F.col("rows") > TASK_ROWS).select(F.col("word").alias("_often"), F.ceil(F.col("rows") / TASK_ROWS).alias("_blocks"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    pair = F.xxhash64("word", F.least("_own", "_other"), F.greatest("_own", "_other"))
+
+    def candidates(rows: DataFrame, nearest: bool) -> DataFrame:
+        dealt = (rows.where(possible(F.col("word"))).join(often, F.col("word") == F.col("_often"), "left")
+                 .withColumn("_own", F.pmod(F.xxhash64("code"), blocks))
+                 .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+                 .select(F.pmod(pair, F.lit(tasks)).alias("task"), pair.alias("word"), "code", "n", "at", "open", *_BITS))
+        return dealt.groupBy("task").applyInArrow(lambda t: _candidates(t, percent, nearest), "later long, earlier long, more boolean")
+
+    near = materialize(candidates(entries.withColumn("open", F.lit(True)), True).groupBy("later", "earlier")
+                       .agg(F.max("more").alias("more")), "near-lines")
+    later = materialize(_confirmed(texts, lines, near.select("later", "earlier"), percent), "later-lines")
+    several = near.groupBy("later").agg((F.max("more") | (F.count(F.lit(1)) > 1)).alias("more")).where("more").select("later")
+    unsettled = materialize(several.join(later, "later", "left_anti"), "open-lines")
+    if unsettled.isEmpty():
+        return later
+    words = lines.join(unsettled, F.col("code") == F.col("later")).select(F.explode("prefix").alias("_word")).distinct()
+    again = (entries.join(words, F.col("word") == F.col("_word"), "left_semi")
+             .join(unsettled.withColumnRenamed("later", "_open"), F.col("code") == F.col("_open"), "left")
+             .withColumn("open", F.col("_open").isNotNull()))
+    rest = candidates(again, False).select("later", "earlier").distinct().join(near, ["later", "earlier"], "left_anti")
+    return later.union(_confirmed(texts, lines, materialize(rest, "other-lines"), percent))
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 5, name: str = "lines") -> DataFrame:
@@ -109,73 +228,30 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 5
     together). Words stand between ASCII white space, A-Z in lower case. Lines of fewer than
     ``shortest`` different words stay. A null text stays null. Other columns are kept.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(word_frequencies(docs))
-    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("hash"))
-    texts = docs.select(key.alias("row"), F.col("text").cast("string").alias("text"))
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, raw, offsets in slices(batch["text"]):
-                found = [w[:_prefix(len(w), percent)]
-                         for _, w in _rare_first(Words(raw, _lines(raw, offsets)[0]), counts.value, shortest)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.int64))], ["word"])
-
-    shared = materialize(texts.select("text").mapInArrow(rare_words, "word long").groupBy("word")
-                         .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "words")
-    possible = possibly_in(shared.select("word"), 27)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, _, raw, offsets in slices(batch["text"]):
-                cuts, first_line = _lines(raw, offsets)
-                word, text, line, at, words = [], [], [], [], []
-                for i, w in _rare_first(Words(raw, cuts), counts.value, shortest):
-                    n = _prefix(len(w), percent)
-                    t = int(np.searchsorted(first_line, i, side="right")) - 1
-                    word.append(w[:n])
-                    text += [first + t] * n
-                    line += [i - int(first_line[t])] * n
-                    at += range(n)
-                    words += [w.tobytes()] * n
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([np.zeros(0, np.uint64), *word]).astype(np.int64)),
-                     batch["row"].take(pa.array(text, pa.int64())), pa.array(line, pa.int64()), pa.array(at, pa.int64()),
-                     pa.array(words, pa.binary())], ["word", "row", "line", "at", "words"])
-
-    kind = "row struct<id: long, hash: long>, line long"
-    rows = texts.mapInArrow(entries, f"word long, {kind}, at long, words binary").where(possible(F.col("word")))
-    often = shared.where(F.col("n") > TASK_ROWS).select(F.col("word").alias("_often"), F.ceil(F.col("n") / TASK_ROWS).alias("_blocks"))
-    tasks = max(1, (shared.agg(F.sum("n")).first()[0] or 0) // TASK_ROWS)
-    own = F.pmod(F.xxhash64("words"), F.coalesce("_blocks", F.lit(1)))
-    place = F.struct("row.id", "row.hash", "line")
-    dealt = (rows.join(often, F.col("word") == F.col("_often"), "left").withColumn("_own", own)
-             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_blocks", F.lit(1)) - 1)))
-             .withColumn("task", F.pmod(F.xxhash64("word", F.least("_own", "_other"), F.greatest("_own", "_other")), F.lit(tasks)))
-             .select("task", F.xxhash64("word", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("word"),
-                     "row", "line", place.alias("order"), "at", "words"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        order = table["order"].to_pylist()
-        ranked = sorted(range(len(order)), key=lambda i: tuple((v is not None, v or 0) for v in order[i].values()))
-        rank = np.empty(len(order), np.int64)
-        number, before = -1, None
-        for i in ranked:
-            number += order[i] != before
-            before = order[i]
-            rank[i] = number
-        return _later_matches(table.append_column("place", pa.array(rank)), percent)
-
-    later = materialize(dealt.groupBy("task").applyInArrow(compare, kind), "later-lines")
-    by_text = later.groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_gone"))
-    touched = possibly_in(by_text.select("_row.hash"))
-    keyed = docs.withColumn("_key", key)
-    hit = touched(F.col("_key.hash"))
-    same = F.col("_key.id").eqNullSafe(F.col("_row.id")) & (F.col("_key.hash") == F.col("_row.hash"))
-    joined = (keyed.where(hit).join(by_text, same, "left").drop("_row")
+    counts = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
+    kind = f"id long, hash long, line int, n int, mark long, {', '.join(f'{b} long' for b in _BITS)}, prefix array<long>"
+    described = materialize(texts.mapInArrow(_describe_lines(counts, percent, shortest), kind), "lines")
+    place = F.struct("id", "hash", "line")
+    different = described.groupBy(*_SET).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix"))
+    # Codes follow the order of places.
+    lines = materialize(different.repartitionByRange("first").sortWithinPartitions("first")
+                        .withColumn("code", F.monotonically_increasing_id()), "different-lines")
+    later = _later_lines(texts, lines, percent).withColumnRenamed("later", "_later")
+    similar = lines.join(later, F.col("code") == F.col("_later"), "left_semi").select("first.*")
+    copies = (described.drop("prefix").join(lines.where("copies > 1").select("first", *_SET), _SET)
+              .where(~place.eqNullSafe(F.col("first"))).select("id", "hash", "line"))
+    by_text = materialize(similar.union(copies).groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash"))
+                          .agg(F.collect_set(F.col("line").cast("long")).alias("_gone")), "removed-lines")
+    touched = possibly_in(by_text.select("_hash"))
+    keyed = docs.withColumn("_key", F.xxhash64(text))
+    hit = touched(F.col("_key"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_hash"))
+    joined = (keyed.where(hit).join(by_text, same, "left").drop("_id", "_hash")
               .unionByName(keyed.where(~hit).withColumn("_gone", F.lit(None).cast("array<long>"))))
     cut = F.arrow_udf(_cut_lines, "kept string, removed array<long>")
-    return joined.withColumn(name, cut(F.col("text").cast("string"), F.col("_gone"))).drop("_key", "_gone")
+    return joined.withColumn(name, cut(text, F.col("_gone"))).drop("_key", "_gone")
 
 
 def _cut_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
