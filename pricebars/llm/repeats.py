@@ -150,8 +150,9 @@ def without_repeats(docs: DataFrame, length: int = 200, name: str = "cut") -> Da
     places = (texts.withColumn("text_hash", F.xxhash64("text"))
               .mapInArrow(around, "anchor long, row long, doc_id long, text_hash long, start long, around binary, "
                           "twice boolean, whole long"))
-    often = repeated.where(F.col("n") > TASK_ANCHORS).select(F.col("anchor").alias("_often"),
-                                                             F.ceil(F.col("n") / TASK_ANCHORS).alias("_salts"))
+    # Written, so that its size is known and a small table doesn't make the join shuffle all places.
+    often = materialize(repeated.where(F.col("n") > TASK_ANCHORS)
+                        .select(F.col("anchor").alias("_often"), F.ceil(F.col("n") / TASK_ANCHORS).alias("_salts")), "frequent-anchors")
     tasks = max(1, total // TASK_ANCHORS)
     sent = places.where((F.col("whole") > 0) | possible(F.col("anchor")))
     alone = F.col("around").isNull()  # only reports its own bytes
