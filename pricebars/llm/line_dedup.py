@@ -192,7 +192,9 @@ def _later_lines(texts: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     shared = materialize(entries.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "words")
     possible = possibly_in(shared.select("word"), 27)
     tasks = max(1, (shared.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS)
-    often = shared.where(F.col("rows") > TASK_ROWS).select(F.col("word").alias("_often"), F.ceil(F.col("rows") / TASK_ROWS).alias("_blocks"))
+    # Written, so that its size is known and a small table doesn't make the join shuffle all rows.
+    often = materialize(shared.where(F.col("rows") > TASK_ROWS)
+                        .select(F.col("word").alias("_often"), F.ceil(F.col("rows") / TASK_ROWS).alias("_blocks")), "frequent-words")
     blocks = F.coalesce("_blocks", F.lit(1))
     pair = F.xxhash64("word", F.least("_own", "_other"), F.greatest("_own", "_other"))
 
