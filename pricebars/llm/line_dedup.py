@@ -212,7 +212,8 @@ def _later_lines(texts: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     unsettled = materialize(several.join(later, "later", "left_anti"), "open-lines")
     if unsettled.isEmpty():
         return later
-    words = lines.join(unsettled, F.col("code") == F.col("later")).select(F.explode("prefix").alias("_word")).distinct()
+    words = materialize(lines.join(unsettled, F.col("code") == F.col("later")).select(F.explode("prefix").alias("_word"))
+                        .where(possible(F.col("_word"))).distinct(), "open-words")
     again = (entries.join(words, F.col("word") == F.col("_word"), "left_semi")
              .join(unsettled.withColumnRenamed("later", "_open"), F.col("code") == F.col("_open"), "left")
              .withColumn("open", F.col("_open").isNotNull()))
