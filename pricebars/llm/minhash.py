@@ -102,7 +102,9 @@ def _verified_links(docs: DataFrame, families: DataFrame, shingle: int, percent:
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("_sets"), F.sum("n").alias("_n"))
     bins = max(1, int((members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES))
     blocks = F.ceil(F.greatest(F.col("_sets") / BLOCK_SETS, F.col("_n") / BLOCK_SHINGLES)).cast("int")
-    large = sizes.withColumn("_blocks", blocks).where("_blocks > 1").select(F.col("component").alias("_large"), "_blocks")
+    # Written, so that its size is known and a small table doesn't make the join shuffle all sets.
+    large = materialize(sizes.withColumn("_blocks", blocks).where("_blocks > 1")
+                        .select(F.col("component").alias("_large"), "_blocks"), "large-families")
     dealt = members.join(large, F.col("component") == F.col("_large"), "left")
     own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
