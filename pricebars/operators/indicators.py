@@ -248,7 +248,6 @@ def ema_continue_from_stored(indicators: DataFrame, prices: DataFrame, periods=E
     rows). Output rows are the daily-close keys after the earlier seed date, or
     every key of a symbol with no seed.
     """
-    closes = daily_close(prices)
     seeds = None
     for n in periods:
         col = f"ema_{n}"
@@ -258,8 +257,14 @@ def ema_continue_from_stored(indicators: DataFrame, prices: DataFrame, periods=E
                            F.struct(F.col("date"), F.col("calculated_at"), F.col(col))).alias("_s"))
              .select("symbol", F.col("_s.date").alias(f"seed_date_{n}"), F.col(f"_s.{col}").alias(f"seed_{n}")))
         seeds = s if seeds is None else seeds.join(s, "symbol", "full_outer")
-    x = closes.join(seeds, "symbol", "left")
     first_seed = F.least(*[F.col(f"seed_date_{n}") for n in periods])
+    # An average without a seed needs the whole history; otherwise old bars are left unread.
+    complete = F.lit(True)
+    for n in periods:
+        complete = complete & F.col(f"seed_date_{n}").isNotNull()
+    known = seeds.where(complete).select("symbol", first_seed.alias("_from"))
+    newer = prices.join(known, "symbol", "left").where(F.col("_from").isNull() | (F.col("date") > F.col("_from")))
+    x = daily_close(newer).join(seeds, "symbol", "left")
     out = x.groupBy("symbol").applyInArrow(
         scans.make_continue_scan(tuple(periods)),
         _arrow_schema(x, [f"ema_{n}" for n in periods]))

@@ -84,9 +84,7 @@ def _standardized(scaler, names: list[str]) -> list:
 def client_features(requests: DataFrame) -> DataFrame:
     """Per client: volume, peak and mean requests per active minute, and the
     shares of junk routes, watchlist calls and CORS preflights."""
-    r = rq.with_client(rq.unique_requests(requests))
-    routes = rq.classify_requests(requests).select("request_id", "route")
-    x = r.join(routes, "request_id")
+    x = rq.with_route(rq.with_client(rq.unique_requests(requests)))
     per_minute = (x.groupBy("client", F.date_trunc("minute", "ts").alias("minute"))
                   .agg(F.count(F.lit(1)).alias("n")))
     rate = per_minute.groupBy("client").agg(F.max("n").alias("peak"), F.avg("n").alias("mean_active"))

@@ -3,41 +3,29 @@
 Rate limiting is a sliding window per client: a request is rejected when the
 client already has ``limit`` admitted requests in the last 60 seconds (one exactly
 60 seconds old still counts), and rejected requests use no quota. Each decision
-depends on earlier decisions, so it needs an ordered scan; but requests more than
-one window apart cannot influence each other. The log of each client is therefore
-cut into sessions at every pause longer than the window, and sessions are scanned
-independently and in parallel.
-
-Finding session starts needs the previous request of each client. To avoid a
-window over a client's whole log (one task for the busiest client), the log is cut
-into fixed time chunks: inside a chunk an ordinary window finds the previous
-request; across chunks, a small per-chunk summary (first and last time, last
-session start) carries the state forward.
+depends on earlier decisions, but only where a client comes near its limit. Requests
+are therefore counted per client and window-long slot: where a slot and the one before
+hold no more than the limit together, every request is admitted. Only the busy spells
+between such slots are replayed in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions.text import client_of
 from pricebars.operators import scans
 from pricebars.operators.reads import MAX_DAYS, MIN_DAYS
-from pricebars.session import materialize, new_work_dir
 
 LIMIT = 240
 WATCHLIST_LIMIT = 20
 WINDOW_SECONDS = 60
 EXEMPT_PATHS = ("/health",)
-CHUNK_SECONDS = 600
-PIECE_SECONDS = 1800
-EAGER_ROUNDS = 2
 DEFAULT_DAYS = 90
 SYMBOL_ROUTES = ("prices", "indicators", "latest")
 WATCHLIST_ROUTES = ("watchlist_get", "watchlist_add", "watchlist_remove")
 
-_DECISION_SCHEMA = "request_id bigint, client string, admitted boolean"
-
 
 def unique_requests(requests: DataFrame) -> DataFrame:
     """Requests logged twice carry the same id; keep one."""
@@ -48,196 +36,74 @@ def with_client(requests: DataFrame) -> DataFrame:
     return requests.withColumn("client", client_of())
 
 
-def split_sessions(rows: DataFrame, window_us: int, chunk_us: int, key: str = "client") -> DataFrame:
-    """Add ``_session``: the time of the first request of the row's session, where a
-    session ends at any gap longer than ``window_us`` between consecutive requests
-    of the same ``key`` in (ts_us, request_id) order."""
-    x = rows.withColumn("_chunk", F.floor(F.col("ts_us") / F.lit(chunk_us)))
-    local = Window.partitionBy(key, "_chunk").orderBy("ts_us", "request_id")
-    x = x.withColumn("_prev", F.lag("ts_us").over(local))
-    inner_start = F.col("_prev").isNotNull() & (F.col("ts_us") - F.col("_prev") > window_us)
-    stats = x.groupBy(key, "_chunk").agg(
-        F.min("ts_us").alias("_first"), F.max("ts_us").alias("_last"),
-        F.max(F.when(inner_start, F.col("ts_us"))).alias("_inner_start"))
-    chunks = Window.partitionBy(key).orderBy("_chunk")
-    stats = stats.withColumn("_prev_last", F.lag("_last").over(chunks))
-    first_starts = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > window_us)
-    stats = (stats.withColumn("_first_starts", first_starts)
-             .withColumn("_chunk_start", F.coalesce(F.col("_inner_start"),
-                                                     F.when(first_starts, F.col("_first")))))
-    stats = stats.withColumn(
-        "_carry", F.last("_chunk_start", ignorenulls=True).over(
-            chunks.rowsBetween(Window.unboundedPreceding, -1)))
-    x = x.join(stats.select(key, "_chunk", "_first_starts", "_carry"), [key, "_chunk"], "inner")
-    starts = F.when(F.col("_prev").isNull(), F.col("_first_starts")).otherwise(
-        F.col("ts_us") - F.col("_prev") > window_us)
-    x = x.withColumn("_start", F.when(starts, F.col("ts_us")))
-    running = local.rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("_session", F.coalesce(F.last("_start", ignorenulls=True).over(running), F.col("_carry")))
-    return x.drop("_chunk", "_prev", "_first_starts", "_carry", "_start")
-
-
-_PIECE = ["client", "_session", "_piece"]
-
-
-def with_pieces(sessioned: DataFrame, piece_us: int) -> DataFrame:
-    """Add ``_piece``: the number of the ``piece_us`` long stretch of its session
-    that a request falls in, counted from the session's first request."""
-    return sessioned.withColumn("_piece", F.floor((F.col("ts_us") - F.col("_session")) / F.lit(piece_us)))
-
-
-def _scan_pieces(rows: DataFrame, limit: int, window_us: int, write_limit: int | None, keep: tuple) -> DataFrame:
-    """Every piece decided from an empty start state, one sorted Python pass per
-    partition."""
-    x = rows.repartition(*_PIECE).sortWithinPartitions(*_PIECE, "ts_us", "request_id")
-    return x.mapInArrow(scans.make_quota_scan(limit, window_us, write_limit, keep),
-                        _decision_schema(rows, write_limit, keep))
-
-
-def _decision_schema(rows: DataFrame, write_limit: int | None, keep: tuple) -> str:
-    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    schema = _DECISION_SCHEMA + (", write_admitted boolean" if write_limit is not None else "")
-    return schema + "".join(f", `{c}` {types[c]}" for c in keep)
-
-
-def _end_states(decided: DataFrame, pieces: DataFrame, window_us: int, piece_us: int,
-                write_limit: int | None) -> DataFrame:
-    """The quota state each piece in ``pieces`` hands to the next one: its admitted
-    times (and admitted write times) in the last window before the piece ends,
-    keyed by the next piece. At most ``limit`` (and ``write_limit``) times each."""
-    end = F.col("_session") + (F.col("_piece") + 1) * F.lit(piece_us)
-    tail = decided.where(F.col("admitted") & (F.col("ts_us") >= end - F.lit(window_us)))
-    writes = (F.collect_list(F.when(F.col("write_admitted"), F.col("ts_us")))
-              if write_limit is not None else F.array().cast("array<bigint>"))
-    got = tail.groupBy(*_PIECE).agg(F.array_sort(F.collect_list("ts_us")).alias("state_all"),
-                                    F.array_sort(writes).alias("state_writes"))
-    empty = F.array().cast("array<bigint>")
-    out = (pieces.join(got, _PIECE, "left")
-           .select("client", "_session", (F.col("_piece") + 1).alias("_piece"),
-                   F.coalesce("state_all", empty).alias("state_all"),
-                   F.coalesce("state_writes", empty).alias("state_writes")))
-    return out
-
-
-def decide_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
-                    write_limit: int | None = None, piece_s: int = PIECE_SECONDS,
-                    eager_rounds: int = EAGER_ROUNDS, exempt: DataFrame | None = None) -> DataFrame:
-    """Quota decisions for sessioned requests (request_id, client, ts_us, _session,
-    and ``_write`` when ``write_limit`` is given).
-
-    Sessions are cut into pieces of ``piece_s`` seconds so that no task holds more
-    than one piece, however long a client stays busy. The state a piece needs is
-    small: the admitted times of the window before it (at most ``limit`` plus
-    ``write_limit`` of them). Every piece is first decided from an empty state.
-    A piece is *pending* while the state its predecessor hands over (from the
-    predecessor's latest decision) differs from the state it was decided from.
-    Pending pieces are decided again from the handed-over state until none is
-    left; a session's first piece always starts empty, so every piece has then
-    started from its predecessor's true final state and the decisions equal a
-    sequential replay.
-
-    For the first ``eager_rounds`` rounds every pending piece is redone at once,
-    which settles a session in a few rounds when its quota state forgets the past
-    (any lull in the traffic). A client that stays over the limit without a lull
-    keeps its phase forever; from then on only the earliest pending piece of each
-    session is redone, so the total work stays linear in the number of pieces.
-    Logs without sessions longer than one piece take a single pass.
-
-    ``exempt`` (request_id, client) holds requests that are admitted without
-    counting; they are written with the first pass, so both share one read of the
-    log.
+def slot_of(ts_us: Column, window_s: int) -> Column:
+    """The number of the window-long slot of time that a request falls in."""
+    return F.floor(ts_us / F.lit(window_s * 1_000_000))
+
+
+def _slots():
+    """A client's slots in order: one row for each slot with requests."""
+    return Window.partitionBy("client").orderBy("slot")
+
+
+def run_start(starts: Column) -> Column:
+    """The latest slot up to this one, of the same client, at which ``starts`` holds."""
+    return F.max(F.when(starts, F.col("slot"))).over(_slots().rowsBetween(Window.unboundedPreceding, 0))
+
+
+def follows_gap() -> Column:
+    """Whether the client sent nothing in the slot before, so that its quota is whole again."""
+    return ~F.lag("slot").over(_slots()).eqNullSafe(F.col("slot") - 1)
+
+
+def busy_spells(rows: DataFrame, limit: int, write_limit: int | None) -> DataFrame:
+    """The slots (client, slot) whose requests need a replay, each with the first slot of its
+    ``spell``.
+
+    A slot is calm if it and the one before hold at most ``limit`` requests (and at most
+    ``write_limit`` writes): any window that ends in it is then within the quota. A spell is
+    a run of slots that are not calm, after the calm slot before it, whose requests are the
+    state that the spell starts from. Copies of a request count here, which can only
+    make a slot look busier than it is.
     """
-    window_us, piece_us = window_s * 1_000_000, piece_s * 1_000_000
-    if piece_us < window_us:
-        raise ValueError("a piece must be at least one window long")
-    cols = ["request_id", "client", "ts_us", "_session"] + (["_write"] if write_limit is not None else [])
-    x = with_pieces(sessioned.select(*cols), piece_us)
-    out_cols = ["request_id", "client", "admitted"] + (["write_admitted"] if write_limit is not None else [])
-    # The first pass keeps each row's columns, so its stored output is both the
-    # answer for single-piece sessions and the input of any later rounds.
-    keep = ("ts_us", "_session", "_piece")
-    carried = keep + (("_write",) if write_limit is not None else ())
-    first = _scan_pieces(x, limit, window_us, write_limit, carried)
-    if exempt is not None:
-        types = dict(first.dtypes)
-        free = exempt.select("request_id", "client", F.lit(True).alias("admitted"))
-        free = free.select(*free.columns, *[F.lit(None).cast(types[c]).alias(c)
-                                            for c in first.columns if c not in free.columns])
-        first = first.unionByName(free)
-    first = materialize(first, "quota-first")
-    later = first.where(F.col("_piece") > 0).select(*_PIECE).distinct()
-    if later.isEmpty():
-        return first.select(*out_cols)
-
-    spark = first.sparkSession
-    rows = first.where(F.col("_piece").isNotNull()).select("request_id", "client", *carried)
-    later = materialize(later, "quota-later")
-    before_later = later.select("client", "_session", (F.col("_piece") - 1).alias("_piece"))
-    handed = _end_states(first, before_later, window_us, piece_us, write_limit)
-    empty = F.array().cast("array<bigint>")
-    used = later.select(*_PIECE, empty.alias("state_all"), empty.alias("state_writes"))
-    pending = used.limit(0)
-    redo_dir = new_work_dir(spark, "quota-redone")
-    rescan = scans.make_piece_rescan(limit, window_us, write_limit, keep)
-    schema = _decision_schema(x, write_limit, keep)
-    step = 0
-    while True:
-        differs = (handed.join(later, _PIECE, "left_semi").alias("n")
-                   .join(used.alias("u"), _PIECE)
-                   .where((F.col("n.state_all") != F.col("u.state_all"))
-                          | (F.col("n.state_writes") != F.col("u.state_writes")))
-                   .select(*_PIECE, "n.state_all", "n.state_writes"))
-        pending = materialize(pending.join(handed.select(*_PIECE), _PIECE, "left_anti").unionByName(differs),
-                              "quota-pending")
-        if pending.isEmpty():
-            break
-        step += 1
-        chosen = pending
-        if step > eager_rounds:
-            front = pending.groupBy("client", "_session").agg(F.min("_piece").alias("_piece"))
-            chosen = pending.join(front, _PIECE, "left_semi")
-        chosen = materialize(chosen, "quota-chosen")
-        used = materialize(used.join(chosen.select(*_PIECE), _PIECE, "left_anti").unionByName(chosen),
-                           "quota-used")
-        pending = pending.join(chosen.select(*_PIECE), _PIECE, "left_anti")
-        todo = rows.join(chosen.select(*_PIECE), _PIECE, "left_semi")
-        (todo.groupBy(*_PIECE).cogroup(chosen.groupBy(*_PIECE)).applyInArrow(rescan, schema)
-         .withColumn("_step", F.lit(step))
-         .write.mode("append").partitionBy("_step").parquet(redo_dir))
-        decided = spark.read.parquet(redo_dir).where(F.col("_step") == step)
-        handed = _end_states(decided, chosen.select(*_PIECE), window_us, piece_us, write_limit)
-    if step == 0:
-        return first.select(*out_cols)
-    redone = spark.read.parquet(redo_dir)
-    last = redone.groupBy("request_id").agg(F.max("_step").alias("_step"))
-    final_redone = redone.join(last, ["request_id", "_step"], "left_semi")
-    return (first.join(redone.select("request_id"), "request_id", "left_anti").select(*out_cols)
-            .unionByName(final_redone.select(*out_cols)))
-
-
-def scan_sessions(sessioned: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
-                  write_limit: int | None = None, piece_s: int = PIECE_SECONDS,
-                  exempt: DataFrame | None = None) -> DataFrame:
-    """Decide the requests of whole sessions; see ``decide_sessions``."""
-    return decide_sessions(sessioned, limit, window_s, write_limit, piece_s, exempt=exempt)
+    counts = (rows.where(F.col("slot").isNotNull()).groupBy("client", "slot")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_write").alias("writes")))
+    two = _slots().rangeBetween(-1, 0)
+    calm = F.sum("n").over(two) <= limit
+    if write_limit is not None:
+        calm = calm & (F.sum("writes").over(two) <= write_limit)
+    x = counts.withColumn("calm", calm).withColumn("gap", follows_gap())
+    leads_in = (F.lead("slot").over(_slots()) == F.col("slot") + 1) & ~F.lead("calm").over(_slots())
+    x = x.withColumn("replayed", ~F.col("calm") | F.coalesce(leads_in, F.lit(False)))
+    x = x.withColumn("spell", run_start(F.col("replayed") & (F.col("calm") | F.col("gap"))))
+    return x.where("replayed").select("client", "slot", "spell")
 
 
 def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
-                 chunk_s: int = CHUNK_SECONDS, exempt: DataFrame | None = None) -> DataFrame:
-    """Admission decisions for counted requests (client, ts, request_id), plus
-    ``exempt`` requests (request_id, client) admitted as they are."""
-    x = rows.select("request_id", "client", F.unix_micros("ts").alias("ts_us"))
-    x = split_sessions(x, window_s * 1_000_000, chunk_s * 1_000_000)
-    return scan_sessions(x, limit, window_s, exempt=exempt)
-
+                 write_limit: int | None = None) -> DataFrame:
+    """Add ``admitted`` to requests (request_id, client, ts_us, is_write, counted, and any
+    others), and ``write_admitted`` (NULL unless an admitted write) with ``write_limit``.
 
-def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_SECONDS,
-                   exempt=EXEMPT_PATHS) -> DataFrame:
-    """Label every logged request admitted or rejected by the per-client limit.
-    Exempt paths are always admitted and never counted."""
-    r = with_client(unique_requests(requests))
-    is_exempt = F.col("path").isin(*exempt)
-    return replay_quota(r.where(~is_exempt), limit, window_s, exempt=r.where(is_exempt))
+    Requests that are not ``counted`` are admitted and use no quota. Copies of a request
+    become one. A spell is replayed by one task as a sorted stream, of which only the
+    admitted times of the last window are held in memory, however long it lasts.
+    """
+    keep = [c for c in rows.columns if c not in ("ts_us", "is_write", "counted")]
+    x = rows.withColumn("slot", F.when(F.col("counted"), slot_of(F.col("ts_us"), window_s)))
+    x = x.join(busy_spells(x, limit, write_limit), ["client", "slot"], "left")
+    busy = unique_requests(x.where(F.col("spell").isNotNull()))
+    free = unique_requests(x.where(F.col("spell").isNull())).withColumn("admitted", F.lit(True))
+    added = ["admitted"]
+    if write_limit is not None:
+        free = free.withColumn("write_admitted", F.when(F.col("is_write") & F.col("counted"), F.lit(True)))
+        added.append("write_admitted")
+    types = dict(rows.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [f"{c} boolean" for c in added])
+    order = ["client", "spell", "ts_us", "request_id"]
+    decided = (busy.select(*keep, "ts_us", "is_write", "spell").repartition("client", "spell")
+               .sortWithinPartitions(*order)
+               .mapInArrow(scans.make_quota_scan(limit, window_s * 1_000_000, write_limit, tuple(keep)), schema))
+    return free.select(*keep, *added).unionByName(decided)
 
 
 def is_write(method: str = "method", path: str = "path"):
@@ -246,26 +112,27 @@ def is_write(method: str = "method", path: str = "path"):
     return ((m == "POST") & (p == "/api/watchlist")) | ((m == "DELETE") & p.startswith("/api/watchlist/"))
 
 
-def admit_both(requests: DataFrame, limit: int = LIMIT, write_limit: int = WATCHLIST_LIMIT,
-               window_s: int = WINDOW_SECONDS, exempt=EXEMPT_PATHS) -> DataFrame:
-    """Both quotas in one replay: ``admitted`` for every request, and for watchlist
-    writes with a user that pass the first quota, ``write_admitted`` against the
-    second (NULL for other requests). A pause longer than the window resets both
-    quotas, so the same sessions serve both."""
-    r = with_client(unique_requests(requests))
-    is_exempt = F.col("path").isin(*exempt)
-    counted = r.where(~is_exempt).select(
-        "request_id", "client", F.unix_micros("ts").alias("ts_us"),
-        (is_write() & F.col("uid").isNotNull()).alias("_write"))
-    sessioned = split_sessions(counted, window_s * 1_000_000, CHUNK_SECONDS * 1_000_000)
-    return scan_sessions(sessioned, limit, window_s, write_limit, exempt=r.where(is_exempt))
+def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_SECONDS,
+                   exempt=EXEMPT_PATHS, write_limit: int | None = None, keep=()) -> DataFrame:
+    """Label every logged request admitted or rejected by the per-client limit.
+
+    Exempt paths are always admitted and never counted. With ``write_limit``, watchlist
+    writes with a user that pass the first quota are also held against a second one
+    (``write_admitted``, NULL for other requests). Columns in ``keep`` are carried along.
+    """
+    rows = with_client(requests).select(
+        "request_id", "client", *keep, F.unix_micros("ts").alias("ts_us"),
+        (is_write() & F.col("uid").isNotNull()).alias("is_write"), (~F.col("path").isin(*exempt)).alias("counted"))
+    out = replay_quota(rows, limit, window_s, write_limit)
+    added = ["admitted"] + (["write_admitted"] if write_limit is not None else [])
+    return out.select("request_id", "client", *added, *keep)
 
 
 def admit_watchlist_writes(requests: DataFrame, limit: int = WATCHLIST_LIMIT,
                            window_s: int = WINDOW_SECONDS) -> DataFrame:
     """The second quota: watchlist writes that passed the general limit and carry a
     user, replayed against ``limit`` writes per client per window."""
-    both = admit_both(requests, write_limit=limit, window_s=window_s)
+    both = admit_requests(requests, window_s=window_s, write_limit=limit)
     return (both.where(F.col("write_admitted").isNotNull())
             .select("request_id", "client", F.col("write_admitted").alias("admitted")))
 
@@ -273,9 +140,8 @@ def admit_watchlist_writes(requests: DataFrame, limit: int = WATCHLIST_LIMIT,
 _SEG = r"[^/]+"
 
 
-def classify_requests(requests: DataFrame) -> DataFrame:
-    """Route, requested symbol (upper-cased), day range and whether it is valid."""
-    r = unique_requests(requests)
+def with_route(requests: DataFrame) -> DataFrame:
+    """Add the route, requested symbol (upper-cased), day range and whether it is valid."""
     m, p = F.col("method"), F.col("path")
     route = (F.when((m == "GET") & p.rlike(f"^/api/prices/{_SEG}$"), "prices")
              .when((m == "GET") & p.rlike(f"^/api/indicators/{_SEG}$"), "indicators")
@@ -287,7 +153,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
              .when((m == "GET") & (p == "/health"), "health")
              .otherwise("other"))
     seg = F.regexp_extract(p, r"^/api/(?:prices|indicators|watchlist)/([^/]+)", 1)
-    x = r.withColumn("route", route)
+    x = requests.withColumn("route", route)
     rt = F.col("route")
     has_symbol = rt.isin("prices", "indicators", "latest", "watchlist_remove")
     values = F.regexp_extract_all(F.coalesce(F.col("query"), F.lit("")), F.lit(r"(?:^|&)days=([^&]*)"), F.lit(1))
@@ -298,63 +164,59 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     days_route = rt.isin("prices", "indicators")
     days = F.when(days_route, F.when(given, as_int).otherwise(F.lit(DEFAULT_DAYS)))
     valid = F.when(days_route, days.isNotNull() & days.between(MIN_DAYS, MAX_DAYS)).otherwise(F.lit(True))
-    return x.select("request_id", "route", F.when(has_symbol, F.upper(seg)).alias("symbol"),
-                    days.cast("int").alias("days"), valid.alias("valid"),
-                    F.when(days_route & given & ~is_int, F.lit(True))
-                     .otherwise(F.lit(False)).alias("_days_not_int"))
+    return x.withColumns({"symbol": F.when(has_symbol, F.upper(seg)), "days": days.cast("int"), "valid": valid,
+                          "_days_not_int": days_route & given & ~is_int})
+
+
+def classify_requests(requests: DataFrame) -> DataFrame:
+    """Each request's route, symbol, day range and whether it is valid."""
+    return with_route(unique_requests(requests)).select("request_id", "route", "symbol", "days", "valid", "_days_not_int")
 
 
-def symbol_demand_daily(requests: DataFrame, classified: DataFrame, admitted: DataFrame) -> DataFrame:
+def symbol_demand_daily(requests: DataFrame) -> DataFrame:
     """Per UTC day and symbol: admitted, valid symbol requests and distinct clients."""
-    c = classified.where(F.col("route").isin(*SYMBOL_ROUTES) & F.col("valid")).select("request_id", "symbol")
-    a = admitted.where(F.col("admitted")).select("request_id", "client")
-    ts = unique_requests(requests).select("request_id", F.to_date("ts").alias("day"))
-    x = c.join(a, "request_id").join(ts, "request_id")
-    return x.groupBy("day", "symbol").agg(F.count(F.lit(1)).alias("requests"),
+    x = admit_requests(with_route(requests), keep=("ts", "route", "symbol", "valid"))
+    x = x.where(F.col("admitted") & F.col("valid") & F.col("route").isin(*SYMBOL_ROUTES))
+    return x.groupBy(F.to_date("ts").alias("day"), "symbol").agg(F.count(F.lit(1)).alias("requests"),
                                           F.count_distinct("client").alias("clients"))
 
 
-def client_rejection_summary(requests: DataFrame, admitted: DataFrame) -> DataFrame:
+def client_rejection_summary(requests: DataFrame) -> DataFrame:
     """Per client: requests, admitted, rejected, first and last request time."""
-    ts = unique_requests(requests).select("request_id", "ts")
-    x = admitted.join(ts, "request_id")
-    return x.groupBy("client").agg(
+    return admit_requests(requests, keep=("ts",)).groupBy("client").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("admitted"), 1)).alias("admitted"),
         F.count(F.when(~F.col("admitted"), 1)).alias("rejected"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def quota_pressure_daily(requests: DataFrame, admitted: DataFrame) -> DataFrame:
+def quota_pressure_daily(requests: DataFrame) -> DataFrame:
     """Per client and UTC day with at least one rejection: rejected requests, the
     number of distinct UTC minutes in which the client hit the limit, and the
     first and last rejection. Shows how long an abusive client stayed throttled."""
-    ts = unique_requests(requests).select("request_id", "ts")
-    x = admitted.where(~F.col("admitted")).join(ts, "request_id")
+    x = admit_requests(requests, keep=("ts",)).where(~F.col("admitted"))
     return x.groupBy("client", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("rejected"),
         F.count_distinct(F.date_trunc("minute", "ts")).alias("minutes_limited"),
         F.min("ts").alias("first_rejected"), F.max("ts").alias("last_rejected"))
 
 
-def replay_response_status(requests: DataFrame, decisions: DataFrame, classified: DataFrame,
-                           latest_symbols: DataFrame) -> DataFrame:
+def replay_response_status(requests: DataFrame, latest_symbols: DataFrame) -> DataFrame:
     """The HTTP status each logged request got: 429 over quota, 404 unknown route,
     422/400 bad ``days``, 401 anonymous watchlist call, 429 over the write quota,
     404 no snapshot for 'latest', else 200. CORS preflights are left out."""
-    r = unique_requests(requests).where(F.col("method") != "OPTIONS").select("request_id", "uid")
-    x = (r.join(classified, "request_id")
-          .join(decisions.select("request_id", F.col("admitted").alias("_ok"),
-                                 F.col("write_admitted").alias("_write_ok")), "request_id")
+    decided = admit_requests(with_route(requests), write_limit=WATCHLIST_LIMIT,
+                             keep=("method", "uid", "route", "symbol", "valid", "_days_not_int"))
+    x = (decided.where(F.col("method") != "OPTIONS")
           .join(latest_symbols.select("symbol", F.lit(True).alias("_has_latest")), "symbol", "left"))
     rt = F.col("route")
     days_route = rt.isin("prices", "indicators")
-    status = (F.when(~F.col("_ok"), 429)
+    status = (F.when(~F.col("admitted"), 429)
               .when(rt == "other", 404)
               .when(days_route & F.col("_days_not_int"), 422)
               .when(days_route & ~F.col("valid"), 400)
               .when(rt.isin(*WATCHLIST_ROUTES) & F.col("uid").isNull(), 401)
-              .when(rt.isin(*WATCHLIST_ROUTES) & (F.col("_write_ok") == F.lit(False)), 429)
+              .when(rt.isin(*WATCHLIST_ROUTES) & (F.col("write_admitted") == F.lit(False)), 429)
               .when((rt == "latest") & F.col("_has_latest").isNull(), 404)
               .otherwise(200))
     return x.select("request_id", "route", status.cast("int").alias("status"))

@@ -2,8 +2,7 @@
 
 Only recurrences whose every step depends on the previous *rounded* value live
 here: the exponential averages, the MACD signal line and the request quota. Each
-function receives one group (one symbol, or one piece of a client session) as an
-Arrow table, sorts it, walks it once and returns an Arrow table. This module imports nothing
+function walks one symbol's table, or a sorted stream of client requests, once. This module imports nothing
 from the package so it can be shipped to workers by value.
 """
 
@@ -146,12 +145,12 @@ def _walk(ts: list, flags: list | None, limit: int, window_us: int, write_limit:
 
 
 def make_quota_scan(limit: int, window_us: int, write_limit: int | None = None, keep: tuple = ()):
-    """Sliding-window admission over partitions sorted by (client, session, piece,
-    ts, request_id); the state restarts empty at every new piece.
+    """Sliding-window admission over partitions sorted by (client, spell, ts_us,
+    request_id); the state starts empty at every new spell.
 
     A request is rejected when ``limit`` admitted requests already lie in
     ``[t - window, t]``; rejected requests take no quota. With ``write_limit``,
-    requests flagged ``_write`` that pass the first quota are also replayed
+    requests flagged ``is_write`` that pass the first quota are also replayed
     against a second window of their own (``write_admitted``). Columns named in
     ``keep`` are passed through.
     """
@@ -162,15 +161,14 @@ def make_quota_scan(limit: int, window_us: int, write_limit: int | None = None,
         writes: deque = deque()
         for batch in batches:
             clients = batch.column("client").to_pylist()
-            sessions = batch.column("_session").to_pylist()
-            pieces = batch.column("_piece").to_pylist()
+            spells = batch.column("spell").to_pylist()
             ts = batch.column("ts_us").to_pylist()
-            flags = batch.column("_write").to_pylist() if write_limit is not None else None
+            flags = batch.column("is_write").to_pylist() if write_limit is not None else None
             admitted = [False] * len(ts)
             write_ok = [None] * len(ts)
             lo = 0
             for i in range(len(ts) + 1):
-                key = (clients[i], sessions[i], pieces[i]) if i < len(ts) else None
+                key = (clients[i], spells[i]) if i < len(ts) else None
                 if i == len(ts) or key != current:
                     _walk(ts, flags, limit, window_us, write_limit, window, writes, admitted, write_ok, lo, i)
                     if i < len(ts):
@@ -178,41 +176,11 @@ def make_quota_scan(limit: int, window_us: int, write_limit: int | None = None,
                         window.clear()
                         writes.clear()
                         lo = i
-            yield pa.RecordBatch.from_arrays(*_decisions(batch, admitted, write_ok, write_limit, keep))
+            arrays = [batch.column(c) for c in keep] + [pa.array(admitted, pa.bool_())]
+            names = [*keep, "admitted"]
+            if write_limit is not None:
+                arrays.append(pa.array(write_ok, pa.bool_()))
+                names.append("write_admitted")
+            yield pa.RecordBatch.from_arrays(arrays, names)
 
     return scan
-
-
-def _decisions(batch, admitted: list, write_ok: list, write_limit: int | None, keep: tuple) -> tuple:
-    arrays = [batch.column("request_id"), batch.column("client"), pa.array(admitted, pa.bool_())]
-    names = ["request_id", "client", "admitted"]
-    if write_limit is not None:
-        arrays.append(pa.array(write_ok, pa.bool_()))
-        names.append("write_admitted")
-    for c in keep:
-        arrays.append(batch.column(c))
-        names.append(c)
-    return arrays, names
-
-
-def make_piece_rescan(limit: int, window_us: int, write_limit: int | None = None, keep: tuple = ()):
-    """Decide one piece of a session from a given start state: the piece's rows and
-    one state row (``state_all``: admitted times, ``state_writes``: admitted write
-    times, both from the window before the piece)."""
-
-    def rescan(rows: pa.Table, state: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("ts_us", "ascending"), ("request_id", "ascending")])
-        window: deque = deque()
-        writes: deque = deque()
-        if state.num_rows:
-            window.extend(sorted(state.column("state_all")[0].as_py() or []))
-            writes.extend(sorted(state.column("state_writes")[0].as_py() or []))
-        ts = rows.column("ts_us").to_pylist()
-        flags = rows.column("_write").to_pylist() if write_limit is not None else None
-        admitted = [False] * len(ts)
-        write_ok = [None] * len(ts)
-        _walk(ts, flags, limit, window_us, write_limit, window, writes, admitted, write_ok)
-        arrays, names = _decisions(rows, admitted, write_ok, write_limit, keep)
-        return pa.Table.from_arrays(arrays, names=names)
-
-    return rescan

@@ -26,9 +26,7 @@ def watchlist_state(spark: SparkSession, root: str) -> DataFrame:
 
 def user_watchlists(spark: SparkSession, root: str) -> DataFrame:
     """The lists of all users that asked for theirs."""
-    requests = _requests(spark, root)
-    asked = rq.classify_requests(requests).where("route = 'watchlist_get'").select("request_id")
-    users = rq.unique_requests(requests).join(asked, "request_id").select("uid")
+    users = rq.with_route(_requests(spark, root)).where("route = 'watchlist_get'").select("uid").distinct()
     return wl.user_watchlists(wl.watchlist_state(_changes(spark, root)), users)
 
 
@@ -60,27 +58,22 @@ def classify_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_demand_daily(spark: SparkSession, root: str) -> DataFrame:
-    r = _requests(spark, root)
-    return rq.symbol_demand_daily(r, rq.classify_requests(r), rq.admit_requests(r))
+    return rq.symbol_demand_daily(_requests(spark, root))
 
 
 def client_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
-    r = _requests(spark, root)
-    return rq.client_rejection_summary(r, rq.admit_requests(r))
+    return rq.client_rejection_summary(_requests(spark, root))
 
 
 def quota_pressure_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per client and day: rejections and the minutes in which the limit was hit."""
-    r = _requests(spark, root)
-    return rq.quota_pressure_daily(r, rq.admit_requests(r))
+    return rq.quota_pressure_daily(_requests(spark, root))
 
 
 def replay_response_status(spark: SparkSession, root: str) -> DataFrame:
-    r = _requests(spark, root)
     latest = rd.latest_indicators(read_table(spark, root, "technical_indicators"),
                                   read_table(spark, root, "raw_prices"))
-    return rq.replay_response_status(r, rq.admit_both(r), rq.classify_requests(r),
-                                     latest.select("symbol").distinct())
+    return rq.replay_response_status(_requests(spark, root), latest.select("symbol").distinct())
 
 
 def approx_distinct_clients_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -165,20 +165,18 @@ def replay_both(rows, limit, write_limit, window_us=60_000_000):
     return out
 
 
-def decide(spark, rows, limit, write_limit=None, piece_s=rq.PIECE_SECONDS):
-    df = spark.createDataFrame(rows, "request_id bigint, client string, ts_us bigint, _write boolean")
-    if write_limit is None:
-        df = df.drop("_write")
-    sessioned = rq.split_sessions(df, 60_000_000, rq.CHUNK_SECONDS * 1_000_000)
-    out = rq.decide_sessions(sessioned, limit, 60, write_limit, piece_s)
+def decide(spark, rows, limit, write_limit=None):
+    df = (spark.createDataFrame(rows, "request_id bigint, client string, ts_us bigint, is_write boolean")
+          .withColumn("counted", rq.F.lit(True)))
+    out = rq.replay_quota(df, limit, 60, write_limit)
     if write_limit is None:
         return {r.request_id: r.admitted for r in out.collect()}
     return {r.request_id: (r.admitted, r.write_admitted) for r in out.collect()}
 
 
-def test_long_overload_split_into_pieces(spark):
+def test_long_overload(spark):
     # Made-up traffic: one client far over the limit for ten minutes with no
-    # pause, a second client with short bursts; pieces are one to five windows long.
+    # pause, a second client with short bursts.
     rng = random.Random(7)
     rows, rid = [], 0
     for client, n, span in (("hot", 1500, 600), ("calm", 200, 600)):
@@ -186,28 +184,46 @@ def test_long_overload_split_into_pieces(spark):
             rows.append((rid, client, int(t * 1e6), rng.random() < 0.3))
             rid += 1
     expected = replay_both(rows, 7, 2)
-    for piece_s in (60, 300, 1800):
-        assert decide(spark, rows, 7, 2, piece_s) == expected
+    assert decide(spark, rows, 7, 2) == expected
     plain = {k: v[0] for k, v in replay_both(rows, 7, 10 ** 9).items()}
-    assert decide(spark, [r[:3] + (False,) for r in rows], 7, None, 60) == plain
+    assert decide(spark, [r[:3] + (False,) for r in rows], 7) == plain
 
 
-def test_pieces_settle_after_a_lull(spark):
+def test_overload_around_a_lull(spark):
     # Made-up traffic: overload, then a lull in which the quota state forgets the
-    # past, then overload again; every pending piece is redone from the start.
+    # past, then overload again.
     rng = random.Random(11)
     times = ([rng.uniform(0, 300) for _ in range(600)] + [rng.uniform(300, 600) for _ in range(20)]
              + [rng.uniform(600, 900) for _ in range(600)])
     rows = [(i, "c", int(t * 1e6)) for i, t in enumerate(sorted(times))]
     plain = replay(rows, 10)
-    assert decide(spark, [r + (False,) for r in rows], 10, None, 60) == plain
+    assert decide(spark, [r + (False,) for r in rows], 10) == plain
 
 
-def test_pieces_on_stored_log(spark, data_dir):
+def test_both_quotas_on_stored_log(spark, data_dir):
     log = read_table(spark, os.path.join(data_dir, "sf0.01"), "api_requests")
     r = (rq.with_client(rq.unique_requests(log)).where("path <> '/health'")
          .select("request_id", "client", rq.F.unix_micros("ts").alias("ts_us"),
-                 (rq.is_write() & rq.F.col("uid").isNotNull()).alias("_write")))
+                 (rq.is_write() & rq.F.col("uid").isNotNull()).alias("is_write")))
     rows = [tuple(x) for x in r.collect()]
     expected = replay_both(rows, 3, 1)
-    assert decide(spark, rows, 3, 1, 60) == expected
+    assert decide(spark, rows, 3, 1) == expected
+
+
+def test_day_of_constant_overload(spark):
+    # Made-up traffic: a client that never pauses, on slot borders and between them.
+    rng = random.Random(5)
+    rows = [(i, "c", t, False) for i, t in enumerate(sorted(rng.randrange(0, 86_400, 2) * 1_000_000 for _ in range(30_000)))]
+    assert decide(spark, rows, 4) == replay_recent(rows, 4)
+
+
+def replay_recent(rows, limit, window_us=60_000_000):
+    """Plain replay of one client that forgets times outside the window."""
+    kept, out = collections.deque(), {}
+    for rid, _, ts, _ in sorted(rows, key=lambda r: (r[2], r[0])):
+        while kept and kept[0] < ts - window_us:
+            kept.popleft()
+        out[rid] = len(kept) < limit
+        if out[rid]:
+            kept.append(ts)
+    return out

@@ -135,5 +135,5 @@ def test_quota_pressure_on_made_up_burst(spark):
     # minute later; 60 are rejected within one minute and nothing after.
     times = [i * 0.1 for i in range(300)] + [90 + i for i in range(10)]
     df = requests(spark, times)
-    (row,) = rq.quota_pressure_daily(df, rq.admit_requests(df)).collect()
+    (row,) = rq.quota_pressure_daily(df).collect()
     assert (row.client, row.rejected, row.minutes_limited) == ("1.2.3.4", 60, 1)
