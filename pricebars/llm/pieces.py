@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 
 _GAP = re.compile(r" (?=\S)")
 _WHITE = re.compile(r"\s")
@@ -102,13 +104,28 @@ class PieceEncoder:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
 
 
+#: After so many seconds without a new task a worker forgets its pieces: it serves other jobs too.
+IDLE_SECONDS = 8
 _encoders: dict[int, PieceEncoder] = {}
+_forgetting: list[threading.Timer] = []
+
+
+def _forget() -> None:
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def shared_encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder for all tasks that a Python worker runs, so that its pieces stay known."""
+    """One encoder for all tasks that a Python worker runs one after the other, so that its
+    pieces stay known."""
+    while _forgetting:
+        _forgetting.pop().cancel()
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = PieceEncoder(tokenizer_json)
+    timer = threading.Timer(IDLE_SECONDS, _forget)
+    timer.daemon = True
+    timer.start()
+    _forgetting.append(timer)
     return _encoders[key]

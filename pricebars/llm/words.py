@@ -73,6 +73,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def slices(column: pa.Array, most: int = 1 << 20):
     """Yield ``(first, last, raw, offsets)`` for runs of rows of at most ``most`` bytes
     (or one row)."""
+    pa.default_memory_pool().release_unused()  # Arrow else keeps what earlier batches took
     raw, offsets = text_buffers(column)
     first, n = 0, len(offsets) - 1
     while first < n:
