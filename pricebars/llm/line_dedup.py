@@ -221,15 +221,16 @@ def _later_lines(texts: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return later.union(_confirmed(texts, lines, materialize(rest, "other-lines"), percent))
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 5, name: str = "lines") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 1, name: str = "lines") -> DataFrame:
     """Add column ``name`` to ``docs`` (``doc_id, text``): a struct of the text ``kept`` and the
     numbers of the lines ``removed``, from 0.
 
     A line goes if its set of words shares at least ``percent`` of the union with that of an
     earlier line: one further up in its text, or in a text with a smaller ``doc_id`` (null
     first, then by a hash of the text; exact copies of a row have one place and stay or go
-    together). Words stand between ASCII white space, A-Z in lower case. Lines of fewer than
-    ``shortest`` different words stay. A null text stays null. Other columns are kept.
+    together). Words stand between ASCII white space, A-Z in lower case. Lines without words
+    stay, as do those of fewer than ``shortest`` different ones. A null text stays null. Other
+    columns are kept.
     """
     counts = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
     text = F.col("text").cast("string")

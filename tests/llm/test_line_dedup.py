@@ -15,7 +15,7 @@ def plain_dedup(texts):
         gone, kept = [], []
         for i, line in enumerate((text or "").split("\n")):
             words = set(line.encode().lower().split())
-            if len(words) >= 5:
+            if words:
                 if any(100 * len(words & w) >= 80 * len(words | w) for w in earlier):
                     gone.append(i)
                 else:
@@ -51,3 +51,8 @@ def test_odd_tables(spark, documents):
     assert without_repeated_lines(documents([])).collect() == []
     row = documents(["one two three four five\none two three four five"])
     assert [r.lines.removed for r in without_repeated_lines(row.union(row)).collect()] == [[1], [1]]
+
+
+def test_short_lines(spark, documents):
+    texts = ["Yes\n\nread more here\none two three four", "yes\n\nmore here read\nread more\none two three four five"]
+    assert [r.lines.removed for r in without_repeated_lines(documents(texts)).orderBy("doc_id").collect()] == [[], [0, 2, 4]]
