@@ -91,15 +91,15 @@ class Windows:
 
 
 def _item_sets(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The benchmark's items in sets of about ``most`` characters."""
-    rows, size = [], 0
+    """The benchmark's items in sets of about ``most`` characters; one empty set if no item has a text."""
+    rows, size, none = [], 0, True
     for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator():
         rows.append(tuple(row))
         size += len(row[1])
         if size >= most:
             yield rows
-            rows, size = [], 0
-    if rows:
+            rows, size, none = [], 0, False
+    if rows or none:
         yield rows
 
 
@@ -141,7 +141,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 10
     docs = docs.withColumn(name, F.struct(F.lit(0).cast("long").alias("n_words"),
                                           F.array().cast("array<long>").alias("spans"),
                                           F.array().cast("array<string>").alias("items")))
-    for items in _item_sets(benchmark, set_chars) if benchmark.take(1) else [[]]:
+    for items in _item_sets(benchmark, set_chars):
         windows = Windows(items, window)
         windows.index(_word_counts(docs, windows.words))
         docs = docs.withColumn(name, _search(docs.sparkSession.sparkContext.broadcast(windows))(

@@ -59,3 +59,5 @@ def test_empty_tables(spark, documents, prose):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_items(documents([prose(20)]), none).first()["found"]["items"] == []
     assert find_benchmark_items(documents([]), none).collect() == []
+    for items in (none, spark.createDataFrame([(1, None), (2, None)], none.schema)):
+        assert find_benchmark_items(documents([prose(20)]), items).first()["found"]["n_words"] == 20
