@@ -164,7 +164,24 @@ def document_families(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` without those whose group has a document with a smaller id. Rows
-    that share an id stay or go together, and rows without one stay."""
-    dropped = near_duplicates(docs, **settings).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id
+    (null first, then by a hash of id and text).
+
+    Rows are told apart by id and text together. Of rows that are equal in both, one stays;
+    different texts under one id, or without an id, are judged each on its own.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    keyed = docs.withColumn("_row", F.xxhash64(doc_id, F.col("text").cast("string")))
+    found = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), **settings)
+    rows = keyed.groupBy("_row").agg(F.min(doc_id).alias("_id"), F.count(F.lit(1)).alias("_copies"))
+    placed = materialize(found.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row"), "placed-rows")
+    groups = materialize(placed.groupBy(F.col("component_id").alias("_group"))
+                         .agg(F.min(F.struct("_id", "_row")).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"), "groups")
+    dropped = (placed.join(groups, F.col("component_id") == F.col("_group")).where(F.col("_row") != F.col("_first._row"))
+               .select(F.col("_row").alias("_dropped")))
+    copied = placed.where("_copies > 1").select("_row")
+    if not copied.isEmpty():
+        # Only rows that may have copies are shuffled.
+        several = possibly_in(copied)(F.col("_row"))
+        keyed = keyed.where(~several).unionByName(keyed.where(several).dropDuplicates(["_row"]))
+    return keyed.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebars.llm import minhash
-from pricebars.llm.minhash import near_duplicates
+from pricebars.llm.minhash import near_duplicates, without_near_duplicates
 from pricebars.llm.tables import components
 
 
@@ -73,3 +73,14 @@ def test_components_of_chains_and_hubs(spark):
     got = {r.id: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     want = plain_components(pairs, {x for p in pairs for x in p})
     assert got == {i: c for i, c in want.items() if i != 300}
+
+
+def test_rows_that_share_an_id(spark, prose):
+    a, b, c, d = (prose(30) for _ in range(4))
+    docs = spark.createDataFrame([(1, a, "x"), (1, a, "x"), (2, a, "x"), (2, b, "x"), (3, c, "x"), (3, d, "x"), (4, d, "x"),
+                                  (5, None, "x"), (6, None, "x")], "doc_id long, text string, source string")
+    got = without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    want = [(1, a), (2, b), (3, c), (3, d), (5, None), (6, None)]
+    assert sorted(map(repr, got.select("doc_id", "text").toLocalIterator())) == sorted(
+        repr(r) for r in spark.createDataFrame(want, "doc_id long, text string").collect())
