@@ -7,6 +7,8 @@ price and volume lists. Both become ``raw_prices`` rows with an arrival order
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,6 @@ KEY = ["symbol", "date"]
 DEFAULT_LOOKBACK_DAYS = 365
 _DAY_MS = 86_400_000
 
-# Each list element is kept as raw JSON text and parsed as a list of its own, so a
-# malformed point marks the document instead of voiding it.
-_PAYLOAD_SCHEMA = "struct<prices: array<string>, total_volumes: array<string>, _corrupt: string>"
-
-
 def normalize_stock_bars(history: DataFrame, now) -> DataFrame:
     """One bar per landed stock row: date as written in the local timestamp, OHLC
     rounded half away from zero to 6 places, volume unrounded, NaN as NULL."""
@@ -40,91 +37,80 @@ def normalize_stock_bars(history: DataFrame, now) -> DataFrame:
         F.col("seq").cast("bigint").alias("seq"))
 
 
-def _parsed(payloads: DataFrame) -> DataFrame:
-    """Each landed document once (copies share ``seq``), parsed."""
-    return payloads.dropDuplicates(["seq"]).select("coin_id", "seq", "fetched_at",
-                           F.when(F.ltrim("payload").startswith("{"),
-                                  F.from_json("payload", _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})).alias("_j"),
-                           _is_json(F.col("payload")).alias("_valid"))
+def _elements(documents: Column, field: str) -> Column:
+    """The elements of one of a document's lists: whether each is a list of two, whether these
+    are numbers, and both as doubles."""
+    def element(x: Column) -> Column:
+        def number(place: int) -> Column:
+            return F.schema_of_variant(F.get(x, place)).rlike("^(BIGINT|DOUBLE|DECIMAL)")
 
+        def value(place: int) -> Column:
+            return F.try_variant_get(F.get(x, place), "$", "double")
 
-def _is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON document. A parser stops after the first value,
-    so the text is read inside an object and inside a list: nothing but one value fits both."""
-    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _bad string", {"columnNameOfCorruptRecord": "_bad"})
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.coalesce(inside.isNotNull() & inside["_bad"].isNull() & (F.size(listed) == 1), F.lit(False))
+        return F.struct(F.coalesce(F.size(x) == 2, F.lit(False)).alias("pair"),
+                        F.coalesce(number(0), F.lit(False)).alias("ms_ok"), value(0).alias("ms"),
+                        F.coalesce(number(1), F.lit(False)).alias("value_ok"), value(1).alias("value"))
 
+    items = F.try_variant_get(documents, f"$[0].{field}", "array<variant>")
+    lists = F.transform(F.coalesce(items, F.array().cast("array<variant>")), lambda e: F.try_variant_get(e, "$", "array<variant>"))
+    return F.transform(lists, element)
 
-# A JSON number as Spark re-serialises list elements (compact, no spaces).
-_NUM = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, though a function for each element needs it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def _points(parsed: DataFrame, field: str) -> DataFrame:
-    """One row per list element: position, whether it is a two-element list,
-    whether its ms and its value are JSON numbers, and both as doubles."""
-    x = parsed.select("seq", F.posexplode(F.col(f"_j.{field}")).alias("_pos0", "_raw"))
-    pair = F.from_json("_raw", "array<string>")
-    x = x.withColumn("_pair", pair)
-    raw = F.col("_raw")
-    return x.select(
-        "seq", (F.col("_pos0") + 1).alias("pos"),
-        F.coalesce(F.size("_pair") == 2, F.lit(False)).alias("_is_pair"),
-        raw.rlike(f"^\\[{_NUM},").alias("_ms_ok"),
-        raw.rlike(f",{_NUM}\\]$").alias("_value_ok"),
-        F.get(F.col("_pair"), 0).try_cast("double").alias("ms"),
-        F.get(F.col("_pair"), 1).try_cast("double").alias("value"))
 
+def _chart_documents(payloads: DataFrame) -> DataFrame:
+    """Each landed document once (copies share ``seq``) with the ``reason`` why it can't be
+    loaded, if any, and its ``points``: ms, price and the last volume with exactly that ms.
 
-def _volume_match(parsed: DataFrame) -> DataFrame:
-    """The last volume element per (document, exact ms)."""
-    v = _points(parsed, "total_volumes").where(F.col("_is_pair") & F.col("_ms_ok"))
-    last = F.max_by(F.struct(F.col("value").alias("volume"), F.col("_value_ok")), F.col("pos"))
-    return (v.groupBy("seq", "ms").agg(last.alias("_v"))
-            .select("seq", "ms", F.col("_v.volume").alias("volume"),
-                    F.col("_v._value_ok").alias("_volume_ok"), F.lit(True).alias("_matched")))
-
-
-def _crypto_points(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = _parsed(payloads)
-    prices = _points(parsed, "prices")
-    matched = prices.join(_volume_match(parsed), ["seq", "ms"], "left")
-    return parsed, matched
+    Documents are parsed once, strictly, inside a list that ends with their own hash: a text
+    that isn't one JSON value can't leave just the two in the list.
+    """
+    check = F.xxhash64("payload")
+    docs = payloads.dropDuplicates(["seq"]).select("seq", "coin_id", "fetched_at", check.alias("_check"), F.try_parse_json(
+        F.concat(F.lit("["), F.col("payload"), F.lit(","), check.cast("string"), F.lit("]"))).alias("_v"))
+    doc = F.col("_v")
+    valid = (F.try_variant_get(doc, "$[1]", "bigint") == F.col("_check")) & F.try_variant_get(doc, "$[2]", "string").isNull()
+    docs = docs.select("seq", "coin_id", "fetched_at", F.coalesce(valid, F.lit(False)).alias("_valid"),
+                       _elements(doc, "prices").alias("_prices"), _elements(doc, "total_volumes").alias("_volumes"))
+    ordered = F.array_sort(F.transform(F.filter("_volumes", lambda v: v.pair & v.ms_ok), lambda v, i: F.struct(
+        v.ms.alias("ms"), i.alias("i"), v.value_ok.alias("ok"), v.value.alias("value"))))
+    last = _with(ordered, lambda vs: F.filter(vs, lambda v, i: ~F.coalesce(F.get(vs, i + 1).ms == v.ms, F.lit(False))))
+    by_ms = F.map_from_entries(F.transform(last, lambda v: F.struct(v.ms, F.struct(v.ok.alias("ok"), v.value.alias("value")))))
+    docs = docs.withColumn("points", _with(by_ms, lambda volumes: F.transform("_prices", lambda p: F.struct(
+        p.ms.alias("ms"), p.value.alias("price"), F.try_element_at(volumes, p.ms).alias("v")))))
+    bad = (F.exists("_prices", lambda p: ~(p.pair & p.ms_ok & p.value_ok)) | F.exists("_volumes", lambda v: ~v.pair)
+           | F.exists("points", lambda p: F.coalesce(~p.v.ok, F.lit(False))))
+    reason = F.when(~F.col("_valid"), "invalid_json").when(bad, "bad_point")
+    return docs.select("seq", "coin_id", "fetched_at", reason.alias("reason"), "points")
 
 
 def rejected_crypto_coins(payloads: DataFrame) -> DataFrame:
     """Landed documents that cannot be loaded: 'invalid_json' when the text is not
     JSON, 'bad_point' when a list element is not ``[number, number]`` or a matched
     volume is not a number. Documents without prices are not rejected."""
-    parsed, matched = _crypto_points(payloads)
-    docs = payloads.select("seq", "coin_id", "fetched_at").dropDuplicates(["seq"])
-    invalid = parsed.where(~F.col("_valid")).select("seq").distinct()
-    bad_price = matched.where(~F.col("_is_pair") | ~F.col("_ms_ok") | ~F.col("_value_ok")
-                              | (F.col("_matched") & ~F.col("_volume_ok"))).select("seq")
-    bad_volume = _points(parsed, "total_volumes").where(~F.col("_is_pair")).select("seq")
-    bad = bad_price.unionByName(bad_volume).distinct().join(invalid, "seq", "left_anti")
-    reasons = (invalid.withColumn("reason", F.lit("invalid_json"))
-               .unionByName(bad.withColumn("reason", F.lit("bad_point"))))
-    return docs.join(reasons, "seq", "inner").select("seq", "coin_id", "fetched_at", "reason")
+    # Exploded and not filtered, since a filter would be moved before the parsing and repeat it.
+    reason = F.explode(F.array_compact(F.array("reason")))
+    return _chart_documents(payloads).select("seq", "coin_id", "fetched_at", reason.alias("reason"))
 
 
 def parse_crypto_charts(payloads: DataFrame, now) -> DataFrame:
     """One bar per price point of every loadable document: upper-cased coin id,
     UTC date of the point's ms, ``open = high = low = close`` at 6 places, the
     exactly matching volume at 2 places or 0."""
-    _, matched = _crypto_points(payloads)
-    rejected = rejected_crypto_coins(payloads).select("seq")
-    docs = payloads.select("seq", "coin_id").dropDuplicates(["seq"])
-    x = matched.join(rejected, "seq", "left_anti").join(docs, "seq", "inner")
-    price = rnd(F.col("value"), 6)
-    day = F.floor(F.col("ms") / F.lit(_DAY_MS)).cast("int")
+    loadable = F.when(F.col("reason").isNull(), F.col("points"))
+    x = _chart_documents(payloads).select("seq", "coin_id", F.posexplode(loadable).alias("_pos", "_p"))
+    price = rnd(F.col("_p.price"), 6)
+    day = F.floor(F.col("_p.ms") / F.lit(_DAY_MS)).cast("int")
     return x.select(
         F.upper("coin_id").alias("symbol"), F.lit("crypto").alias("asset_type"),
         F.date_from_unix_date(day).alias("date"),
         price.alias("open"), price.alias("high"), price.alias("low"), price.alias("close"),
-        F.coalesce(rnd(F.col("volume"), 2), F.lit(0.0)).alias("volume"),
+        F.coalesce(rnd(F.col("_p.v.value"), 2), F.lit(0.0)).alias("volume"),
         F.lit(now).cast("timestamp").alias("ingested_at"),
-        F.col("seq").cast("bigint").alias("seq"), F.col("pos").cast("int").alias("pos"))
+        F.col("seq").cast("bigint").alias("seq"), (F.col("_pos") + 1).cast("int").alias("pos"))
 
 
 def landed_bars(history: DataFrame, payloads: DataFrame, now) -> DataFrame:

@@ -21,7 +21,7 @@ from pricebars.operators import quality as q
 from pricebars.operators.merge import merge_indicators
 from pricebars.plans.bars import MOVING_AVERAGE_COLUMNS, moving_average_update
 from pricebars.plans.clock import AS_OF, NOW, RUN_ID
-from pricebars.plans.ingest import copy_tables, load_batch
+from pricebars.plans.ingest import load_batch
 from pricebars.schemas import PROCEDURE_AUDIT_LOG, REFRESH_STEPS, RUN_STEP_NAME
 from pricebars.session import new_work_dir
 from pricebars.sources import tables
@@ -31,10 +31,14 @@ RAISES = {name: name != "sp_data_quality" for _, name in REFRESH_STEPS}
 
 def _merge_step(columns, update_of):
     def step(spark, root, ctx):
-        target = tables.read_table(spark, root, "technical_indicators")
-        update = update_of(spark, root, target)
-        merged = merge_indicators(target, update, columns, ctx["now"], with_touched=True)
-        return tables.replace_table(merged, root, "technical_indicators")
+        since = ctx.get("since")
+        update = update_of(spark, root, tables.read_table(spark, root, "technical_indicators"))
+        years = None
+        if since is not None:
+            update = update.where(F.col("date") >= F.lit(since))
+            years = range(since.year, 10_000)
+        return tables.change_years(spark, root, "technical_indicators", years, lambda stored: merge_indicators(
+            stored, update, columns, ctx["now"], with_touched=True))
     return step
 
 
@@ -98,11 +102,15 @@ def _done_steps(spark, root, run_id) -> set[str]:
 
 
 def refresh(spark: SparkSession, root: str, as_of=AS_OF, now=NOW, run_id: str | None = None,
-            steps: dict | None = None) -> list[dict]:
+            steps: dict | None = None, since: dt.date | None = None) -> list[dict]:
     """Run (or resume) one refresh over the tables in ``root``; returns the audit
-    rows written by this call."""
+    rows written by this call.
+
+    An indicator depends on earlier bars only. When no bar before ``since`` has changed, giving
+    that date merges the rows from there on and leaves the files of earlier years as they are.
+    """
     run_id = run_id or str(uuid.uuid4())
-    ctx = {"as_of": as_of, "now": now, "run_id": run_id}
+    ctx = {"as_of": as_of, "now": now, "run_id": run_id, "since": since}
     funcs = {**STEPS, **(steps or {})}
     tables.create_tables(spark, root)
     done = _done_steps(spark, root, run_id)
@@ -143,7 +151,8 @@ def indicator_refresh_run(spark: SparkSession, root: str, as_of=AS_OF, now=NOW,
     """The indicator table after one refresh over the bars and indicators stored in
     ``root``; the run writes to a new store under the checkpoint folder."""
     store = new_work_dir(spark, "refresh")
-    copy_tables(spark, root, store, ["raw_prices", "technical_indicators"])
+    for name in ("raw_prices", "technical_indicators"):
+        tables.share_table(spark, root, store, name)
     refresh(spark, store, as_of, now, run_id)
     return tables.read_table(spark, store, "technical_indicators")
 
@@ -161,7 +170,8 @@ def nightly_ingest_and_refresh(spark: SparkSession, root: str, as_of=AS_OF, now=
                                run_id=RUN_ID) -> DataFrame:
     """The indicator table after the whole nightly job over the tables in ``root``."""
     store = new_work_dir(spark, "nightly")
-    copy_tables(spark, root, store, ["raw_prices", "technical_indicators"])
+    for name in ("raw_prices", "technical_indicators"):
+        tables.share_table(spark, root, store, name)
     nightly(spark, store, root, as_of, now, run_id)
     return tables.read_table(spark, store, "technical_indicators")
 

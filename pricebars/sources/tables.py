@@ -1,23 +1,23 @@
 """Reading and writing the stored tables.
 
-A table lives at ``{root}/{name}.parquet``: either a single Parquet file (as landed
-by another system) or a folder written by ``write_table``. Written bar and indicator
-tables are partitioned by the year of ``date`` and sorted by symbol and date inside
-each file, so date-range reads prune whole folders and one symbol's rows sit
-together in row groups.
-
-Replacing a table never overwrites the files its own plan is still reading: the
-new rows go to a sibling staging folder which is then swapped in by rename. This
-supports one writer at a time. If a writer stops between the two renames, the next one
-finds the old and the new content under the same id and finishes the swap. The replaced
-folder is kept beside the table as ``{name}.parquet.replaced-<id>``.
+A table lives at ``{root}/{name}.parquet``: either plain Parquet (a file or folder landed by
+another system) or a folder that this module writes. Written bar and indicator tables are
+partitioned by the year of ``date`` and sorted by symbol and date inside each file, so
+date-range reads prune whole folders and one symbol's rows sit together in row groups.
+
+Files are never changed once written. Each write adds a folder and then, by one rename, a
+version file that lists the folders the table now consists of. A change to some years leaves the
+folders of the others listed as they are. A reader keeps the version it began with; a stop
+leaves the old version, and a rerun writes anew. One writer at a time is supported: a second one
+fails when it finishes. Folders that no version needs any more are listed by ``unused_folders``.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +26,7 @@ from pricebars.schemas import INPUT_TABLES, REQUIRED, STORED_TABLES
 
 YEAR = "year"
 _YEAR_PARTITIONED = {"raw_prices", "technical_indicators"}
+_VERSIONS = "_versions"
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,44 +41,83 @@ def _fs(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, root: str, name: str) -> bool:
     fs, p = _fs(spark, table_path(root, name))
-    return bool(fs.exists(p)) or _finish_swap(spark, table_path(root, name))
-
-
-def _finish_swap(spark: SparkSession, final: str) -> bool:
-    """Move in the new content of a table whose old content was moved aside just before a
-    stop. The staging folder was complete by then: the swap starts after its write."""
-    fs, final_p = _fs(spark, final)
-    _, pattern = _fs(spark, f"{final}.replaced-*")
-    for moved in fs.globStatus(pattern) or []:
-        tag = moved.getPath().getName().rpartition("-")[2]
-        _, staged = _fs(spark, f"{final}.staging-{tag}")
-        if fs.exists(staged):
-            return bool(fs.rename(staged, final_p))
-    return False
+    return bool(fs.exists(p))
+
+
+def _version(spark: SparkSession, path: str) -> tuple[int, list[dict]]:
+    """The newest version's number and folders, each with its ``path`` and ``year`` (null when it
+    may hold any). Plain Parquet is version 0, an absent table version -1."""
+    fs, p = _fs(spark, path)
+    _, versions = _fs(spark, f"{path}/{_VERSIONS}")
+    if not fs.exists(versions):
+        return (0, [{"path": path, "year": None}]) if fs.exists(p) else (-1, [])
+    found = [f.getPath() for f in fs.listStatus(versions) if f.getPath().getName().isdigit()]
+    if not found:
+        return -1, []
+    newest = max(found, key=lambda f: int(f.getName()))
+    lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream := fs.open(newest), "UTF-8").splitlines()
+    stream.close()
+    folders = [json.loads(line) for line in lines]
+    for f in folders:
+        f["path"] = f["path"] if ":/" in f["path"] or f["path"].startswith("/") else f"{path}/{f['path']}"
+    return int(newest.getName()), folders
+
+
+def _commit(spark: SparkSession, path: str, version: int, folders: list[dict]) -> None:
+    """Make ``folders`` the content of the version after ``version``."""
+    fs, target = _fs(spark, f"{path}/{_VERSIONS}/{version + 1}")
+    _, staged = _fs(spark, f"{path}/{_VERSIONS}/_{uuid.uuid4().hex[:12]}")
+    lines = [json.dumps(f | {"path": f["path"].removeprefix(f"{path}/")}) for f in folders]
+    out = fs.create(staged)
+    out.write(bytearray("\n".join(lines).encode()))
+    out.close()
+    if fs.exists(target) or not fs.rename(staged, target):
+        raise RuntimeError(f"{path} was changed by another writer")
+
+
+def _read_folders(spark: SparkSession, path: str, name: str, folders: list[dict]) -> DataFrame:
+    """Rows of some folders, with the declared columns and types where there are any."""
+    schema = INPUT_TABLES.get(name)
+    own = [f["path"] for f in folders if f["path"].startswith(f"{path}/")]
+    frames = [spark.read.parquet(*own)] if own else []
+    frames += [spark.read.parquet(f["path"]) for f in folders if f["path"] not in own]
+    if not frames and schema is None:
+        raise ValueError(f"{path} has no rows and no declared columns")
+    if schema is not None:
+        frames = [f.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in schema.fields]) for f in frames]
+    out = frames[0] if frames else spark.createDataFrame([], schema)
+    for more in frames[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def read_table(spark: SparkSession, root: str, name: str, since=None) -> DataFrame:
     """Load a table with its declared column order and types.
 
-    ``since`` (a date) prunes year folders before the first year it can match.
+    ``since`` (a date) leaves out the folders of years before it.
     """
-    schema = INPUT_TABLES.get(name)
-    if name in STORED_TABLES:
-        exists(spark, root, name)  # finishes a replacement that was stopped
-    try:
-        df = spark.read.parquet(table_path(root, name))
-    except AnalysisException:
-        # A table created empty has no data files to infer from.
-        if schema is None or not exists(spark, root, name):
-            raise
-        return spark.createDataFrame([], schema)
-    if YEAR in df.columns:
-        if since is not None:
-            df = df.where(F.col(YEAR) >= F.lit(since.year))
-        df = df.drop(YEAR)
-    if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    path = table_path(root, name)
+    version, folders = _version(spark, path) if name in STORED_TABLES else (0, [{"path": path, "year": None}])
+    if version < 0:
+        raise FileNotFoundError(path)
+    if since is not None:
+        folders = [f for f in folders if f["year"] is None or f["year"] >= since.year]
+    return _read_folders(spark, path, name, folders)
+
+
+def unused_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of a table that its newest version doesn't need. They can be deleted once no
+    reader is at work on an older version; the library itself deletes none."""
+    path = table_path(root, name)
+    fs, p = _fs(spark, path)
+    version, folders = _version(spark, path)
+    used = {f["path"] for f in folders}
+    if version < 1:
+        return []
+    data = [d.getPath() for d in fs.listStatus(p) if not d.getPath().getName().startswith("_")]
+    inner = [f"{path}/{d.getName()}/{y.getPath().getName()}" for d in data for y in fs.listStatus(d)
+             if y.isDirectory()]
+    return sorted(f for f in inner if f not in used)
 
 
 TOUCHED = "_touched"
@@ -125,63 +165,88 @@ def _layout(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
     return laid, [YEAR]
 
 
-def _write(df: DataFrame, path: str, name: str, mode: str) -> int | None:
-    """Write with the table's layout; returns the number of ``_touched`` rows when
-    the frame carries that flag. The count is observed after the layout shuffle so
-    the range-sampling pass does not count rows a second time."""
+def _write(df: DataFrame, path: str, name: str) -> tuple[list[dict], int | None]:
+    """Write rows to a new folder of a table. Returns the folders that hold them, by year, and
+    the number of ``_touched`` rows when the frame carries that flag. The count is observed
+    after the layout shuffle, so that no row is counted twice."""
+    spark = df.sparkSession
     laid, part_cols = _layout(df, name)
     obs = None
     if TOUCHED in laid.columns:
         obs = Observation(f"touched-{uuid.uuid4().hex[:8]}")
         laid = laid.observe(obs, F.count(F.when(F.col(TOUCHED), 1)).alias("n")).drop(TOUCHED)
-    writer = laid.write.mode(mode)
+    folder = f"{path}/data-{uuid.uuid4().hex[:12]}"
     if part_cols:
-        writer = writer.partitionBy(*part_cols)
-    writer.parquet(path)
-    return int(obs.get["n"]) if obs is not None else None
+        laid.write.partitionBy(*part_cols).parquet(folder)
+        fs, p = _fs(spark, folder)
+        names = sorted(d.getPath().getName() for d in fs.listStatus(p) if d.isDirectory())
+        folders = [{"path": f"{folder}/{n}", "year": int(n.partition("=")[2])} for n in names]
+    else:
+        laid.write.parquet(f"{folder}/all")
+        folders = [{"path": f"{folder}/all", "year": None}]
+    return folders, int(obs.get["n"]) if obs is not None else None
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> None:
     """Append to (or create) a stored table after checking its schema and required
-    columns. Use ``replace_table`` to rewrite a table its input is read from."""
+    columns. Use ``replace_table`` to rewrite a table."""
     if mode not in ("append", "ignore", "error", "errorifexists"):
         raise ValueError("use replace_table to overwrite a stored table")
-    out = check_required(conform(df, name), name)
-    _write(out, table_path(root, name), name, mode)
+    spark, path = df.sparkSession, table_path(root, name)
+    version, folders = _version(spark, path)
+    if version >= 0 and mode != "append":
+        if mode == "ignore":
+            return
+        raise FileExistsError(path)
+    if version == 0:
+        raise ValueError(f"{path} belongs to another system")
+    added, _ = _write(check_required(conform(df, name), name), path, name)
+    _commit(spark, path, max(version, 0), folders + added)
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> int | None:
-    """Write ``df`` as the new content of a table, then swap it in.
+    """Make ``df`` the content of a table, which it may read. Returns the count of
+    ``_touched`` rows when ``df`` carries that flag."""
+    return change_years(df.sparkSession, root, name, None, lambda old: df)
 
-    ``df`` may read the table it replaces. The previous content is moved aside
-    to ``{name}.parquet.replaced-<id>``. Returns the count of ``_touched`` rows
-    when ``df`` carries that flag.
+
+def change_years(spark: SparkSession, root: str, name: str, years: Iterable[int] | None,
+                 change: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Replace the rows of some years (all when null) by what ``change`` makes of them.
+
+    Folders of other years stay as they are. A folder that may hold any year, as another system
+    writes it, is always given to ``change`` whole. Returns the count of ``_touched`` rows when
+    the new rows carry that flag.
     """
-    spark = df.sparkSession
-    out = check_required(conform(df, name), name)
-    final = table_path(root, name)
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{final}.staging-{tag}"
-    touched = _write(out, staging, name, "errorifexists")
-    fs, final_p = _fs(spark, final)
-    _, staging_p = _fs(spark, staging)
-    if fs.exists(final_p):
-        _, moved_p = _fs(spark, f"{final}.replaced-{tag}")
-        if not fs.rename(final_p, moved_p):
-            raise RuntimeError(f"could not move {final} aside")
-    if not fs.rename(staging_p, final_p):
-        raise RuntimeError(f"could not move {staging} into place")
+    path = table_path(root, name)
+    version, folders = _version(spark, path)
+    if version == 0:
+        raise ValueError(f"{path} belongs to another system")
+    years = None if years is None else set(years)
+    hit = [f for f in folders if years is None or f["year"] is None or f["year"] in years]
+    new = check_required(conform(change(_read_folders(spark, path, name, hit)), name), name)
+    added, touched = _write(new, path, name)
+    _commit(spark, path, max(version, 0), [f for f in folders if f not in hit] + added)
     return touched
 
 
+def share_table(spark: SparkSession, source_root: str, root: str, name: str) -> None:
+    """Begin a table in ``root`` with the rows that it has in ``source_root``, without copying
+    them: the new table lists the source's files until it changes them."""
+    version, folders = _version(spark, table_path(source_root, name))
+    if version < 0:
+        raise FileNotFoundError(table_path(source_root, name))
+    if exists(spark, root, name):
+        raise FileExistsError(table_path(root, name))
+    _commit(spark, table_path(root, name), 0, folders)
+
+
 def create_tables(spark: SparkSession, root: str) -> None:
-    """Create the four stored tables as empty typed tables where absent; existing
-    tables are left untouched."""
-    for name, schema in STORED_TABLES.items():
-        if exists(spark, root, name):
-            continue
-        empty = spark.createDataFrame([], schema)
-        _write(empty, table_path(root, name), name, "ignore")
+    """Create the four stored tables as empty tables where absent; existing tables are left
+    untouched."""
+    for name in STORED_TABLES:
+        if not exists(spark, root, name):
+            _commit(spark, table_path(root, name), 0, [])
 
 
 def typed_empty(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -20,30 +20,34 @@ def bars(spark, closes, volumes=None):
                                   for i, (c, v) in enumerate(zip(closes, volumes or [1.0] * len(closes)))], RAW_PRICES)
 
 
-@pytest.mark.parametrize("moves", [0, 1])
-def test_replacement_survives_a_stop(spark, work_dir, monkeypatch, moves):
+@pytest.mark.parametrize("steps", range(4))
+def test_replacement_survives_a_stop(spark, work_dir, monkeypatch, steps):
     tables.write_table(bars(spark, [1.0, 2.0]), work_dir, "raw_prices")
-    fs_of, left = tables._fs, [moves]
+    fs_of, left = tables._fs, [steps]
 
     class Stopping:
         def __init__(self, fs):
             self.fs = fs
 
-        def exists(self, p):
-            return self.fs.exists(p)
-
-        def rename(self, a, b):
-            if not left[0]:
-                raise KeyboardInterrupt
-            left[0] -= 1
-            return self.fs.rename(a, b)
+        def __getattr__(self, name):
+            if name in ("create", "rename", "mkdirs"):
+                if not left[0]:
+                    raise KeyboardInterrupt
+                left[0] -= 1
+            return getattr(self.fs, name)
 
     monkeypatch.setattr(tables, "_fs", lambda s, p: (Stopping(fs_of(s, p)[0]), fs_of(s, p)[1]))
-    with pytest.raises(KeyboardInterrupt):
+    try:
         tables.replace_table(bars(spark, [1.0, 2.0, 3.0]), work_dir, "raw_prices")
+        stopped = False
+    except KeyboardInterrupt:
+        stopped = True
     monkeypatch.setattr(tables, "_fs", fs_of)
     tables.create_tables(spark, work_dir)
-    assert tables.read_table(spark, work_dir, "raw_prices").count() == 2 + moves
+    assert stopped == (steps < 2)
+    assert tables.read_table(spark, work_dir, "raw_prices").count() == (2 if stopped else 3)
+    tables.replace_table(bars(spark, [1.0] * 4), work_dir, "raw_prices")
+    assert tables.read_table(spark, work_dir, "raw_prices").count() == 4
 
 
 def test_every_copy_of_a_spike_is_reported(spark):
@@ -57,7 +61,7 @@ def test_json_validity(spark):
     # Made-up payloads, some of them broken on purpose.
     good = '{"prices":[[1764547200000,2.5]]}'
     texts = [good, good + " garbage", "[]", '"too many requests"', ' { "prices" : [ [ 1764547200000 , 2.5 ] ] } ', good[:-3], "", "1, 2",
-             '{"error":{"code":429}}', f"[{good}]"]
+             '{"error":{"code":429}}', f"[{good}]", good.replace('"', "'"), good.replace("2.5", "NaN"), good + ",0] x", "null", "7"]
     df = spark.createDataFrame([("coin", t, i, T0) for i, t in enumerate(texts)], "coin_id string, payload string, seq bigint, fetched_at timestamp")
     assert df.columns == [f.name for f in CRYPTO_PAYLOADS.fields]
     rejected = {r.seq: r.reason for r in ingest.rejected_crypto_coins(df).collect()}
@@ -65,9 +69,18 @@ def test_json_validity(spark):
     assert {r.seq for r in ingest.parse_crypto_charts(df, T0).collect()} == {0, 4}
 
 
+def test_charts_are_parsed_once(spark):
+    df = spark.createDataFrame([], CRYPTO_PAYLOADS)
+    for job in (ingest.rejected_crypto_coins(df), ingest.parse_crypto_charts(df, T0)):
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson(") == 1 and "Join" not in plan
+
+
 def _valid(text):
+    def refuse(name):
+        raise ValueError(name)
     try:
-        json.loads(text)
+        json.loads(text, parse_constant=refuse)
     except ValueError:
         return False
     return True
