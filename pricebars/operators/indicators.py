@@ -270,3 +270,44 @@ def ema_continue_from_stored(indicators: DataFrame, prices: DataFrame, periods=E
         _arrow_schema(x, [f"ema_{n}" for n in periods]))
     keep = first_seed.isNull() | (F.col("date") > first_seed)
     return out.where(keep).select("symbol", "date", *[f"ema_{n}" for n in periods])
+
+
+RSI_HIGH, RSI_LOW = 70, 30
+
+
+def newest_signals(prices: DataFrame) -> DataFrame:
+    """What each symbol's newest bar signals, as ``(symbol, date, alert)``: a MACD crossover, a close
+    outside the Bollinger bands, or an RSI beyond the guide lines. A symbol has several rows or none."""
+    w = _by_symbol()
+    x = indicator_frame(prices)
+    x = (x.withColumn("_prev", F.last("macd_histogram", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+          .withColumn("_next", F.lead("date").over(w)).where(F.col("_next").isNull()))
+    h, p, c, rsi_ = F.col("macd_histogram"), F.col("_prev"), F.col("close"), F.col(f"rsi_{RSI_PERIOD}")
+    alerts = F.array_compact(F.array(
+        F.when((p < 0) & (h > 0), "macd_bullish").when((p > 0) & (h < 0), "macd_bearish"),
+        F.when(c > F.col("bb_upper"), "above_band").when(c < F.col("bb_lower"), "below_band"),
+        F.when(rsi_ > RSI_HIGH, "overbought").when(rsi_ < RSI_LOW, "oversold")))
+    return x.select("symbol", "date", F.explode(alerts).alias("alert"))
+
+
+def backtest_trend_rule(prices: DataFrame) -> DataFrame:
+    """What holding each symbol only after a 'bullish' close would have earned, against always
+    holding it.
+
+    Steps go from one positive daily close to the next; one is held when the label before it is
+    'bullish'. ``low_to_peak`` is the lowest ratio of the rule's value to its highest value so far.
+    Labels and products look back only, so later bars change no earlier step.
+    """
+    w = _by_symbol()
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    x = trend_by_key(prices).where(F.col("close") > 0)
+    x = (x.withColumn("_growth", F.col("close") / F.lag("close").over(w))
+          .withColumn("_held", F.lag("trend_signal").over(w) == "bullish"))
+    x = (x.withColumn("_value", F.coalesce(F.product(F.when(F.col("_held"), F.col("_growth"))).over(so_far), F.lit(1.0)))
+          .withColumn("_entry", F.col("_held") & ~F.coalesce(F.lag("_held").over(w), F.lit(False))))
+    x = x.withColumn("_peak", F.greatest(F.max("_value").over(so_far), F.lit(1.0)))
+    return (x.groupBy("symbol").agg(
+        F.count("_held").alias("steps"), F.count_if("_held").alias("held_steps"), F.count_if("_entry").alias("entries"),
+        F.max_by("_value", "date").alias("rule_growth"),
+        (F.max_by("close", "date") / F.min_by("close", "date")).alias("hold_growth"),
+        F.min(F.col("_value") / F.col("_peak")).alias("low_to_peak")).where("steps > 0"))

@@ -189,3 +189,32 @@ def ingest_plan(settings: DataFrame, prices: DataFrame, as_of,
                           F.lit(default_days)).cast("bigint")
     return x.select("asset_type", "entry", "symbol", "last_date", lookback.alias("lookback_days"),
                     (lookback > 0).alias("needs_fetch"))
+
+
+def years_to_repair(prices: DataFrame) -> DataFrame:
+    """The years in which a key is stored more than once or under a symbol that isn't upper-case."""
+    keys = prices.groupBy(F.upper("symbol").alias("_upper"), "date").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(F.col("symbol") != F.upper("symbol")).alias("renamed"))
+    return keys.where("n > 1 or renamed").select(F.year("date").alias("year")).distinct()
+
+
+def repair_bars(prices: DataFrame) -> DataFrame:
+    """One row per (upper-cased symbol, date); the rows that give way come along unchanged, with a
+    true ``set_aside``.
+
+    The latest load stays; on a tie the greatest close, volume, high, low, open and asset type,
+    NULL lowest. The row that stays is a maximum, taken map-side, and exact copies are counted
+    before they move, so a key that is stored very often isn't sorted in one task.
+    """
+    rank = F.struct("ingested_at", "close", "volume", "high", "low", "open", "asset_type", "symbol")
+    rows = (prices.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_upper", F.upper("symbol")).withColumn("_rank", rank))
+    best = rows.groupBy("_upper", "date").agg(F.max("_rank").alias("_best"))
+    kept = best.select(F.col("_upper").alias("symbol"), "date", *[F.col(f"_best.{c}").alias(c) for c in BAR_COLUMNS
+                                                                  if c not in KEY], F.lit(False).alias("set_aside"))
+    left = F.col("_n") - F.when(F.col("_rank").eqNullSafe(F.col("_best")), 1).otherwise(0)
+    aside = rows.join(best, ["_upper", "date"]).withColumn("_left", left).where("_left > 0")
+    thousands = F.explode(F.sequence(F.lit(0), F.floor((F.col("_left") - 1) / 1000)))
+    each = F.explode(F.sequence(F.lit(1), F.least(F.lit(1000), F.col("_left") - F.col("_k") * 1000)))
+    aside = aside.withColumn("_k", thousands).withColumn("_i", each)
+    return kept.select(*BAR_COLUMNS, "set_aside").unionByName(aside.select(*BAR_COLUMNS, F.lit(True).alias("set_aside")))

@@ -177,3 +177,15 @@ def ingest_lag_by_symbol(prices: DataFrame) -> DataFrame:
         F.avg(F.when(stamped, lag)).cast("double").alias("mean_lag_days"),
         F.count(F.when(~stamped, 1)).alias("unstamped_rows"))
     return out.where(F.col("stamped_rows") > 0)
+
+
+def changed_findings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Findings on one side only: 'new' after a change of the bars, or 'cleared' by it. A finding
+    is told by symbol, check and date; its text may differ."""
+    key = ["symbol", "check_name", "affected_date"]
+    sides = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+    found = sides.groupBy(*key).agg(F.max("severity").alias("severity"), F.bool_and("_after").alias("_new"),
+                                    F.bool_or("_after").alias("_stays"))
+    change = F.when(F.col("_new"), "new").when(~F.col("_stays"), "cleared")
+    return found.withColumn("change", change).where("change is not null").select(
+        "symbol", "check_name", "severity", "affected_date", "change")

@@ -201,12 +201,14 @@ def quota_pressure_daily(requests: DataFrame) -> DataFrame:
         F.min("ts").alias("first_rejected"), F.max("ts").alias("last_rejected"))
 
 
-def replay_response_status(requests: DataFrame, latest_symbols: DataFrame) -> DataFrame:
+def replay_response_status(requests: DataFrame, latest_symbols: DataFrame, keep=()) -> DataFrame:
     """The HTTP status each logged request got: 429 over quota, 404 unknown route,
     422/400 bad ``days``, 401 anonymous watchlist call, 429 over the write quota,
-    404 no snapshot for 'latest', else 200. CORS preflights are left out."""
+    404 no snapshot for 'latest', else 200. CORS preflights are left out. Columns in ``keep`` are
+    carried along."""
     decided = admit_requests(with_route(requests), write_limit=WATCHLIST_LIMIT,
-                             keep=("method", "uid", "route", "symbol", "valid", "_days_not_int"))
+                             keep=("method", "uid", "route", "symbol", "valid", "_days_not_int",
+                                   *(c for c in keep if c != "uid")))
     x = (decided.where(F.col("method") != "OPTIONS")
           .join(latest_symbols.select("symbol", F.lit(True).alias("_has_latest")), "symbol", "left"))
     rt = F.col("route")
@@ -219,7 +221,39 @@ def replay_response_status(requests: DataFrame, latest_symbols: DataFrame) -> Da
               .when(rt.isin(*WATCHLIST_ROUTES) & (F.col("write_admitted") == F.lit(False)), 429)
               .when((rt == "latest") & F.col("_has_latest").isNull(), 404)
               .otherwise(200))
-    return x.select("request_id", "route", status.cast("int").alias("status"))
+    return x.select("request_id", "route", status.cast("int").alias("status"), *keep)
+
+
+#: Seconds that an entry of each of the API's caches lives.
+CACHE_SECONDS = {"symbols": 300, "watchlist": 30}
+
+
+def cache_replay_daily(answered: DataFrame) -> DataFrame:
+    """Per UTC day and cache: reads, hits and misses of one server that answers the whole log.
+
+    ``answered`` has ``request_id, route, ts, uid`` of successful requests. The symbol list is one
+    entry for everyone, a watchlist one for each user, which a change of the list deletes. What a
+    read finds depends on the read that filled the entry, but never across a time in which an
+    entry would have expired. Spells between such gaps are replayed side by side, each as a
+    sorted stream of which only the entry's age is held.
+    """
+    route = F.col("route")
+    x = answered.select(
+        "request_id", F.unix_micros("ts").alias("ts_us"), F.when(route == "symbols", "").otherwise(F.col("uid")).alias("entry"),
+        F.when(route == "symbols", "symbols").when(route.isin(*WATCHLIST_ROUTES), "watchlist").alias("cache"),
+        route.isin("symbols", "watchlist_get").alias("is_read")).where("cache is not null")
+    lives = F.when(F.col("cache") == "symbols", CACHE_SECONDS["symbols"]).otherwise(CACHE_SECONDS["watchlist"]) * 1_000_000
+    x = x.withColumn("slot", F.floor(F.col("ts_us") / lives))
+    key = ["cache", "entry"]
+    slots = Window.partitionBy(*key).orderBy("slot")
+    gap = ~F.lag("slot").over(slots).eqNullSafe(F.col("slot") - 1)
+    spells = (x.select(*key, "slot").distinct().withColumn("_gap", gap)
+              .withColumn("spell", F.max(F.when(F.col("_gap"), F.col("slot"))).over(slots)).drop("_gap"))
+    replayed = (x.join(spells, [*key, "slot"]).repartition(*key, "spell").sortWithinPartitions(*key, "spell", "ts_us", "request_id")
+                .mapInArrow(scans.make_cache_scan({c: s * 1_000_000 for c, s in CACHE_SECONDS.items()}),
+                            "day int, cache string, reads long, hits long"))
+    return (replayed.groupBy(F.date_from_unix_date("day").alias("day"), "cache").agg(F.sum("reads").alias("reads"), F.sum("hits").alias("hits"))
+            .withColumn("misses", F.col("reads") - F.col("hits")))
 
 
 def approx_distinct_clients_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -184,3 +184,32 @@ def make_quota_scan(limit: int, window_us: int, write_limit: int | None = None,
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     return scan
+
+
+def make_cache_scan(lives_us: dict[str, int]):
+    """Replay of cache entries over partitions sorted by (cache, entry, spell, ts_us, request_id):
+    reads and hits per UTC day and cache. An entry starts empty at every new spell."""
+
+    def scan(batches):
+        current, filled = None, None
+        for batch in batches:
+            days = {}
+            rows = zip(*(batch.column(c).to_pylist() for c in ("cache", "entry", "spell", "ts_us", "is_read")))
+            for cache, entry, spell, t, is_read in rows:
+                if (cache, entry, spell) != current:
+                    current, filled = (cache, entry, spell), None
+                if not is_read:
+                    filled = None
+                    continue
+                counts = days.setdefault((t // 86_400_000_000, cache), [0, 0])
+                counts[0] += 1
+                if filled is not None and t - filled < lives_us[cache]:
+                    counts[1] += 1
+                else:
+                    filled = t
+            yield pa.RecordBatch.from_arrays([
+                pa.array([d for d, _ in days], pa.int32()), pa.array([c for _, c in days], pa.string()),
+                pa.array([n for n, _ in days.values()], pa.int64()), pa.array([h for _, h in days.values()], pa.int64())],
+                ["day", "cache", "reads", "hits"])
+
+    return scan

@@ -64,3 +64,31 @@ def watchlist_latest(state: DataFrame, latest: DataFrame) -> DataFrame:
     snap = latest.select("symbol", "date", "latest_close", "rsi_14", "trend_signal")
     return (state.join(snap, "symbol", "left")
             .select("uid", "position", "symbol", "date", "latest_close", "rsi_14", "trend_signal"))
+
+
+def watchlist_history(changes: DataFrame) -> DataFrame:
+    """One row for each stay of a symbol on a user's list, from the 'add' that put it there to the
+    'remove' that took it off (NULL while it is still listed).
+
+    Only changes of direction count: an 'add' after an 'add' changes nothing, which covers
+    repeated rows as well.
+    """
+    w = Window.partitionBy("uid", "symbol").orderBy("seq")
+    c = (changes.select("uid", "action", clean_symbol("symbol").alias("symbol"), "seq", "ts")
+         .where(F.col("symbol").isNotNull() & F.col("action").isin(*ACTIONS)))
+    turns = c.withColumn("_before", F.coalesce(F.lag("action").over(w), F.lit("remove"))).where("action <> _before")
+    stays = turns.withColumn("to_seq", F.lead("seq").over(w)).withColumn("to_ts", F.lead("ts").over(w))
+    return stays.where("action = 'add'").select("uid", "symbol", F.col("seq").alias("from_seq"), F.col("ts").alias("from_ts"),
+                                                "to_seq", "to_ts")
+
+
+def lists_as_of(history: DataFrame, seq: int) -> DataFrame:
+    """Every user's list right after change ``seq``: (uid, 1-based position, symbol)."""
+    listed = history.where((F.col("from_seq") <= seq) & (F.col("to_seq").isNull() | (F.col("to_seq") > seq)))
+    w = Window.partitionBy("uid").orderBy("from_seq")
+    return listed.select("uid", F.row_number().over(w).cast("int").alias("position"), "symbol")
+
+
+def watchlist_alerts(state: DataFrame, signals: DataFrame) -> DataFrame:
+    """The signals (symbol, date, alert) of the symbols on each user's list."""
+    return state.select("uid", "symbol").distinct().join(signals, "symbol").select("uid", "symbol", "date", "alert")

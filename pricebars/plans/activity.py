@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricebars.operators import indicators as ind
+from pricebars.operators import quality as q
 from pricebars.operators import reads as rd
 from pricebars.operators import requests as rq
 from pricebars.operators import watchlist as wl
-from pricebars.sources.tables import read_table
+from pricebars.plans.clock import AS_OF
+from pricebars.session import new_work_dir
+from pricebars.sources.tables import append_new, create_tables, read_table
 
 CLASSIFY_COLUMNS = ["request_id", "route", "symbol", "days", "valid"]
 
@@ -93,3 +99,33 @@ def cluster_clients_by_behaviour(spark: SparkSession, root: str) -> DataFrame:
 def traffic_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Distinct requests per client per UTC minute over the whole stored log."""
     return rq.traffic_per_minute(_requests(spark, root))
+
+
+def watchlist_history(spark: SparkSession, root: str) -> DataFrame:
+    return wl.watchlist_history(_changes(spark, root))
+
+
+def store_watchlist_alerts(spark: SparkSession, root: str, store: str, as_of=AS_OF) -> None:
+    """Tell users what the newest bars of their symbols signal: append the alerts to
+    ``{store}/watchlist_alerts``. Symbols without a recent bar give none. A rerun over the same
+    bars stores no alert again."""
+    create_tables(spark, store)
+    prices = read_table(spark, root, "raw_prices")
+    current = prices.join(q.stale_symbols(prices, as_of).select("symbol"), "symbol", "left_anti")
+    alerts = wl.watchlist_alerts(wl.watchlist_state(_changes(spark, root)), ind.newest_signals(current))
+    append_new(alerts, store, "watchlist_alerts", ["uid", "symbol", "date", "alert"], as_of - dt.timedelta(days=q.STALE_MAX_AGE))
+
+
+def watchlist_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The alerts that a first run over the tables in ``root`` stores."""
+    store = new_work_dir(spark, "alerts")
+    store_watchlist_alerts(spark, root, store, as_of)
+    return read_table(spark, store, "watchlist_alerts")
+
+
+def cache_replay_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How many reads the API's caches would have saved each day."""
+    requests = _requests(spark, root)
+    none = spark.createDataFrame([], "symbol string")  # snapshots matter to other routes only
+    answered = rq.replay_response_status(requests, none, keep=("ts", "uid")).where("status = 200")
+    return rq.cache_replay_daily(answered)

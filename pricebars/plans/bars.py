@@ -100,3 +100,7 @@ def learn_next_day_direction(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of whether each symbol's next close rises."""
     from pricebars.operators.learning import learn_next_day_direction as learn
     return learn(_prices(spark, root))
+
+
+def backtest_trend_rule(spark: SparkSession, root: str) -> DataFrame:
+    return ind.backtest_trend_rule(read_table(spark, root, "raw_prices"))

@@ -44,6 +44,9 @@ DATA_QUALITY_REPORT = T.StructType([
     T.StructField("detail", S),
 ])
 
+WATCHLIST_ALERTS = T.StructType([T.StructField("uid", S), T.StructField("symbol", S),
+                                 T.StructField("date", T.DateType()), T.StructField("alert", S)])
+
 # Landed provider rows, as the fetchers write them.
 STOCK_HISTORY = T.StructType([
     T.StructField("symbol", S), T.StructField("ts", T.TimestampNTZType()),
@@ -87,6 +90,7 @@ STORED_TABLES = {
     "technical_indicators": TECHNICAL_INDICATORS,
     "procedure_audit_log": PROCEDURE_AUDIT_LOG,
     "data_quality_report": DATA_QUALITY_REPORT,
+    "watchlist_alerts": WATCHLIST_ALERTS,
 }
 
 # Columns that must never be NULL in a stored table.

@@ -8,7 +8,8 @@ date-range reads prune whole folders and one symbol's rows sit together in row g
 Files are never changed once written. Each write adds a folder and then, by one rename, a
 version file that lists the folders the table now consists of. A change to some years leaves the
 folders of the others listed as they are. A reader keeps the version it began with; a stop
-leaves the old version, and a rerun writes anew. One writer at a time is supported: a second one
+leaves the old version, and a rerun writes anew. Rows that a change sets aside are written with
+the others and become readable with them, as a table of their own. One writer at a time is supported: a second one
 fails when it finishes. Folders that no version needs any more are listed by ``unused_folders``.
 """
 
@@ -25,8 +26,9 @@ from pyspark.sql import types as T
 from pricebars.schemas import INPUT_TABLES, REQUIRED, STORED_TABLES
 
 YEAR = "year"
-_YEAR_PARTITIONED = {"raw_prices", "technical_indicators"}
+_YEAR_PARTITIONED = {"raw_prices", "technical_indicators", "watchlist_alerts"}
 _VERSIONS = "_versions"
+ASIDE = "set_aside"
 
 
 def table_path(root: str, name: str) -> str:
@@ -91,15 +93,17 @@ def _read_folders(spark: SparkSession, path: str, name: str, folders: list[dict]
     return out
 
 
-def read_table(spark: SparkSession, root: str, name: str, since=None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, since=None, set_aside: bool = False) -> DataFrame:
     """Load a table with its declared column order and types.
 
-    ``since`` (a date) leaves out the folders of years before it.
+    ``since`` (a date) leaves out the folders of years before it. ``set_aside`` reads the rows that
+    changes of the table have set aside.
     """
     path = table_path(root, name)
     version, folders = _version(spark, path) if name in STORED_TABLES else (0, [{"path": path, "year": None}])
     if version < 0:
         raise FileNotFoundError(path)
+    folders = [f for f in folders if f.get(ASIDE, False) == set_aside]
     if since is not None:
         folders = [f for f in folders if f["year"] is None or f["year"] >= since.year]
     return _read_folders(spark, path, name, folders)
@@ -109,15 +113,13 @@ def unused_folders(spark: SparkSession, root: str, name: str) -> list[str]:
     """Folders of a table that its newest version doesn't need. They can be deleted once no
     reader is at work on an older version; the library itself deletes none."""
     path = table_path(root, name)
-    fs, p = _fs(spark, path)
     version, folders = _version(spark, path)
     used = {f["path"] for f in folders}
     if version < 1:
         return []
-    data = [d.getPath() for d in fs.listStatus(p) if not d.getPath().getName().startswith("_")]
-    inner = [f"{path}/{d.getName()}/{y.getPath().getName()}" for d in data for y in fs.listStatus(d)
-             if y.isDirectory()]
-    return sorted(f for f in inner if f not in used)
+    found = [f"{path}/{d}/{part}" for d in _subfolders(spark, path) if not d.startswith("_")
+             for part in _subfolders(spark, f"{path}/{d}")]
+    return sorted(f for f in found if not any(u == f or u.startswith(f"{f}/") for u in used))
 
 
 TOUCHED = "_touched"
@@ -125,14 +127,13 @@ TOUCHED = "_touched"
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select and cast the declared columns of a stored table, in order (plus the
-    ``_touched`` flag of a merge, which is counted and dropped on write)."""
+    ``_touched`` flag of a merge, which is counted and dropped on write, and ``set_aside``)."""
     schema = STORED_TABLES[name]
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{name}: missing columns {missing}")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    if TOUCHED in df.columns:
-        cols.append(F.col(TOUCHED))
+    cols += [F.col(c) for c in (TOUCHED, ASIDE) if c in df.columns]
     return df.select(*cols)
 
 
@@ -165,6 +166,11 @@ def _layout(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
     return laid, [YEAR]
 
 
+def _subfolders(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    return sorted(d.getPath().getName() for d in fs.listStatus(p) if d.isDirectory())
+
+
 def _write(df: DataFrame, path: str, name: str) -> tuple[list[dict], int | None]:
     """Write rows to a new folder of a table. Returns the folders that hold them, by year, and
     the number of ``_touched`` rows when the frame carries that flag. The count is observed
@@ -177,10 +183,12 @@ def _write(df: DataFrame, path: str, name: str) -> tuple[list[dict], int | None]
         laid = laid.observe(obs, F.count(F.when(F.col(TOUCHED), 1)).alias("n")).drop(TOUCHED)
     folder = f"{path}/data-{uuid.uuid4().hex[:12]}"
     if part_cols:
+        part_cols += [ASIDE] if ASIDE in laid.columns else []
         laid.write.partitionBy(*part_cols).parquet(folder)
-        fs, p = _fs(spark, folder)
-        names = sorted(d.getPath().getName() for d in fs.listStatus(p) if d.isDirectory())
-        folders = [{"path": f"{folder}/{n}", "year": int(n.partition("=")[2])} for n in names]
+        folders = [{"path": f"{folder}/{year}", "year": int(year.partition("=")[2])} for year in _subfolders(spark, folder)]
+        if ASIDE in part_cols:
+            folders = [{"path": f"{f['path']}/{kind}", "year": f["year"], ASIDE: kind.endswith("=true")}
+                       for f in folders for kind in _subfolders(spark, f["path"])]
     else:
         laid.write.parquet(f"{folder}/all")
         folders = [{"path": f"{folder}/all", "year": None}]
@@ -216,14 +224,15 @@ def change_years(spark: SparkSession, root: str, name: str, years: Iterable[int]
 
     Folders of other years stay as they are. A folder that may hold any year, as another system
     writes it, is always given to ``change`` whole. Returns the count of ``_touched`` rows when
-    the new rows carry that flag.
+    the new rows carry that flag. Rows with a true ``set_aside`` leave the table; ``read_table`` can
+    read them apart.
     """
     path = table_path(root, name)
     version, folders = _version(spark, path)
     if version == 0:
         raise ValueError(f"{path} belongs to another system")
     years = None if years is None else set(years)
-    hit = [f for f in folders if years is None or f["year"] is None or f["year"] in years]
+    hit = [f for f in folders if not f.get(ASIDE) and (years is None or f["year"] is None or f["year"] in years)]
     new = check_required(conform(change(_read_folders(spark, path, name, hit)), name), name)
     added, touched = _write(new, path, name)
     _commit(spark, path, max(version, 0), [f for f in folders if f not in hit] + added)
@@ -241,8 +250,15 @@ def share_table(spark: SparkSession, source_root: str, root: str, name: str) ->
     _commit(spark, table_path(root, name), 0, folders)
 
 
+def append_new(df: DataFrame, root: str, name: str, key: list[str], since=None) -> None:
+    """Append the rows of ``df`` whose key isn't stored yet, so that a rerun adds nothing. ``since``
+    is the earliest date among them, if known; older years are then left unread."""
+    stored = read_table(df.sparkSession, root, name, since)
+    write_table(df.join(stored.select(*key).distinct(), key, "left_anti"), root, name)
+
+
 def create_tables(spark: SparkSession, root: str) -> None:
-    """Create the four stored tables as empty tables where absent; existing tables are left
+    """Create the stored tables as empty tables where absent; existing tables are left
     untouched."""
     for name in STORED_TABLES:
         if not exists(spark, root, name):
