@@ -7,3 +7,10 @@ Progress lives in the stream's checkpoint; derived state lives in Parquet folder
 versioned by micro-batch id, so a batch replayed after a failure rewrites exactly
 its own folder and a restart neither loses nor repeats work.
 """
+
+from pyspark import cloudpickle
+
+from pricebars.streaming import state
+
+# The processors run in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(state)

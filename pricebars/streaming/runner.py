@@ -27,6 +27,29 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_updates(changes: DataFrame, folder: str, checkpoint: str, key: list[str]) -> None:
+    """Write what each micro-batch changes to a version of its own below ``folder``, one row for each
+    ``key``. The state behind ``changes`` lives in RocksDB beside the checkpoint, so what a batch
+    costs depends on its rows and not on all that were seen."""
+    spark = changes.sparkSession
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        query = (changes.writeStream.outputMode("update")
+                 .foreachBatch(lambda df, batch_id: write_version(df.dropDuplicates(key), folder, batch_id))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER)
+        else:
+            spark.conf.set(_PROVIDER, before)
+
+
 def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one batch's rows as ``{folder}/batch_id=<id>``, replacing an earlier
     attempt of the same batch."""
