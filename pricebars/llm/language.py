@@ -8,6 +8,7 @@ best codewords are close is flagged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,8 @@ def codewords(n: int, bits_per_doubling: int = 12) -> np.ndarray:
         splits = np.arange(1, 2 ** max(n - 1, 0))
         return np.where(splits[None] >> np.arange(n)[:, None] & 1, 1, -1)
     rng, columns = np.random.default_rng(n), {}
-    while len(columns) < bits_per_doubling * int(np.ceil(np.log2(n))):
+    even_splits = math.comb(n, n // 2) // (2 - n % 2)
+    while len(columns) < min(even_splits, bits_per_doubling * int(np.ceil(np.log2(n)))):
         column = rng.permutation(np.arange(n) % 2 * 2 - 1)
         columns[tuple(column * column[0])] = column
     return np.stack(list(columns.values()), 1)
@@ -90,7 +92,7 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, usable: Column | None = None, most: int = 2000) -> LanguageModel:
-    """Count triples in whole texts of about ``most`` documents for each value of ``lang``,
+    """Count triples of characters in whole texts of about ``most`` documents for each value of ``lang``,
     drawn by a hash of their id among the rows for which ``usable`` holds."""
     rows = docs.where("lang is not null and text is not null").where(F.lit(True) if usable is None else usable)
     counts = rows.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))

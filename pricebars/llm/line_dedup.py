@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import possibly_in
+from pricebars.llm.tables import keeps_columns, possibly_in
 from pricebars.llm.words import Words, mix, slices
 from pricebars.session import materialize
 
@@ -221,6 +221,7 @@ def _later_lines(texts: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return later.union(_confirmed(texts, lines, materialize(rest, "other-lines"), percent))
 
 
+@keeps_columns("doc_id", "text")
 def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 1, name: str = "lines") -> DataFrame:
     """Add column ``name`` to ``docs`` (``doc_id, text``): a struct of the text ``kept`` and the
     numbers of the lines ``removed``, from 0.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import components, possibly_in
+from pricebars.llm.tables import components, keeps_columns, possibly_in
 from pricebars.llm.words import Words, mix, shingle_sets, slices
 from pricebars.session import materialize
 
@@ -163,6 +163,7 @@ def document_families(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle=2)
 
 
+@keeps_columns("doc_id", "text")
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: the one with the smallest id
     (null first, then by a hash of id and text).

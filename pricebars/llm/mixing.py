@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import running_total
+from pricebars.llm.tables import keeps_columns, running_total
 from pricebars.llm.words import Words, slices
 from pricebars.session import materialize
 
@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, budget_share: float = 1.0) -> D
     order = [F.col("source").asc_nulls_last(), F.col("_at"), F.col("doc_id")]
     queued = running_total(sizes.withColumn("_at", F.xxhash64(F.lit(seed), "doc_id")), order, "size", "_before")
     queued = queued.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    passes = F.greatest(F.lit(1), F.least(F.lit(PASSES), F.ceil(F.try_divide("target", "source_size")) + 1))
+    passes = F.greatest(F.lit(1), F.least(F.lit(PASSES), F.ceil(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))) + 1))
     copies = queued.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.coalesce(passes, F.lit(1)).cast("int") - 1)))
     sent = F.col("_pass") * F.col("source_size") + F.col("_before") - F.col("source_start") + F.col("size")
     finished = copies.withColumn("_finish", F.coalesce(F.try_divide(sent, F.col("target")), F.lit(0.0))).drop("_source", "_before")
@@ -87,6 +87,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+@keeps_columns("doc_id", "text", "source")
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them."""
     taken = (mix_sources(docs, **settings).where("copies > 0")

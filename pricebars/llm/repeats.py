@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import possibly_in
+from pricebars.llm.tables import keeps_columns, possibly_in
 from pricebars.llm.words import byte_stretches, mix, slices
 from pricebars.session import materialize
 
@@ -103,6 +103,7 @@ def _repeated_windows(table: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([runs, known.rename_columns(["doc_id", "text_hash", "span"]).cast(runs.schema)])
 
 
+@keeps_columns("doc_id", "text")
 def without_repeats(docs: DataFrame, length: int = 200, name: str = "cut") -> DataFrame:
     """Add column ``name`` to ``docs`` (``doc_id, text``): a struct of ``n_bytes``, the bytes
     ``kept`` and the ``removed`` runs (start and end of each).

@@ -3,6 +3,7 @@ components of a table of links."""
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -13,6 +14,24 @@ from pyspark.sql import functions as F
 from pricebars.session import materialize
 
 
+def keeps_columns(*used: str):
+    """Let an operator see only the columns ``used`` of its first argument, with the others in one
+    column beside them, and put these back whatever their names are."""
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def call(docs: DataFrame, *args, **settings) -> DataFrame:
+            others = [c for c in docs.columns if c not in used]
+            if not others:
+                return operator(docs, *args, **settings)
+            packed = docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others"))
+            found = operator(packed, *args, **settings)
+            added = [c for c in found.columns if c not in packed.columns]
+            back = [F.col(f"_others.`{c}`").alias(c) if c in others else F.col(c) for c in docs.columns if c not in added]
+            return found.select(*back, *added)
+        return call
+    return wrap
+
+
 def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows before this one in ``order``.
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pricebars.llm.pieces import PieceEncoder, piece_text, shared_encoder, split_pieces
 from pricebars.llm.token_files import tokenizer_file
 
-#: Personal data that training texts shouldn't hold: mail and network addresses, long numbers
-#: such as those of cards, and long hexadecimal secrets.
-PERSONAL = re.compile(r"[\w.+-]+@[\w-]+\.[\w.]+|\b\d{1,3}(?:\.\d{1,3}){3}\b|\b(?:\d[ -]?){12,18}\d\b|\b[0-9a-f]{32,}\b")
+#: Personal data that training texts shouldn't hold, besides mail addresses: network addresses,
+#: long numbers such as those of cards, and long hexadecimal secrets.
+NUMBERS = re.compile(r"\b\d{1,3}(?:\.\d{1,3}){3}\b|\b(?:\d[ -]?){12,18}\d\b|\b[0-9a-f]{32,}\b")
 
 Edit = tuple[int, int, str]
 
@@ -83,9 +83,35 @@ class TokenTree:
             self.sums[nodes] = self.sums[2 * nodes] + self.sums[2 * nodes + 1]
 
 
+_NAME_END, _HOST = re.compile(r"[\w.+-]*"), re.compile(r"@[\w-]+\.[\w.]+")
+
+
+def _mail_address(text: str, at: int) -> tuple[int, int] | None:
+    """The first mail address from ``at`` on. Hosts are found first, and names are read backwards
+    from there, so that a long word without an address is read once."""
+    after = at
+    while host := _HOST.search(text, after):
+        first = max(at, text.rfind("@", at, host.start()) + 1)
+        name = _NAME_END.match(text[first:host.start()][::-1]).end()
+        if name:
+            return host.start() - name, host.end()
+        after = host.start() + 1
+    return None
+
+
 def mask_personal_data(text: str) -> Iterable[Edit]:
     """Replace personal data by a placeholder."""
-    return ((m.start(), m.end(), "[removed]") for m in PERSONAL.finditer(text))
+    at, mail, number = 0, _mail_address(text, 0), NUMBERS.search(text)
+    while mail or number:
+        if mail and (not number or mail[0] <= number.start()):
+            start, at = mail
+        else:
+            start, at = number.span()
+        yield start, at, "[removed]"
+        if mail and mail[0] < at:
+            mail = _mail_address(text, at)
+        if number and number.start() < at:
+            number = NUMBERS.search(text, at)
 
 
 def edited_token_counts(docs: DataFrame, tokenizer_json: str, edits: Callable[[str], Iterable[Edit]] = mask_personal_data,

@@ -8,6 +8,8 @@ executor leaves no half-written file, and a reader fetches only the columns it n
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.pieces import shared_encoder
+from pricebars.llm.piece_index import PieceIndex
+from pricebars.llm.pieces import PieceEncoder
 from pricebars.llm.simple8b import BLOCK, pack, unpack
 from pricebars.session import new_work_dir
 
@@ -32,6 +35,21 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
         return f.read()
 
 
+@functools.lru_cache(maxsize=1)
+def _index(tokenizer_json: str) -> PieceIndex:
+    """Remembered pieces for all tasks that a worker runs; new ones go to the tokenizers library."""
+    encoder = PieceEncoder(tokenizer_json, most=0)
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        marked = [p[1:] if p[:1] == " " and p[1:2] != "\n" else "\n" + p for p in pieces]
+        encoder.learn([marked])
+        ids = [encoder.known[p] for p in marked]
+        encoder.known.clear()
+        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+
+    return PieceIndex(encode, tuple(t["content"] for t in json.loads(tokenizer_json)["added_tokens"]), most=2_000_000)
+
+
 def write_token_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> None:
     """Write the ids of ``docs`` (``doc_id``, ``text``; other columns are ignored) to a new
     folder ``path``, in ascending ``doc_id`` order, null first.
@@ -45,17 +63,17 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = shared_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        index, shard, start = _index(tokenizer.value), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for i in range(0, len(whole), 512):
-                batch = whole.slice(i, 512)
-                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(batch["text"].to_pylist())]
-                n = np.array([len(x) for x in ids])
+            row = 0
+            for ids, n in index.encoded(whole["text"]):
+                batch, row = whole.slice(row, len(n)), row + len(n)
+                ids, n = np.insert(ids, np.cumsum(n), np.uint32(end_id)), n + 1
                 first = np.cumsum(n) - n
                 blocks = -(-n // BLOCK)
                 block_first = np.cumsum(blocks) - blocks
                 within = np.arange(blocks.sum()) - np.repeat(block_first, blocks)
-                words, word_first, aside = pack(np.concatenate(ids), np.repeat(first, blocks) + within * BLOCK)
+                words, word_first, aside = pack(ids, np.repeat(first, blocks) + within * BLOCK)
                 doc_words = np.append(word_first[block_first], len(words))
                 kept = np.append(0, np.cumsum((words >> np.uint64(60)) == 0))[doc_words]
                 offsets = (word_first - np.repeat(doc_words[:-1], blocks)).astype("<u4")

@@ -133,6 +133,7 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], toxic: list[int], steps: int = 400):
         y = np.array(toxic, bool)
+        self.learned = bool(y.any() and not y.all())
         column = pa.array(texts, pa.large_string())
         found = [self._contexts(column, chosen) for chosen in (y, ~y)]
         share = float(np.clip(len(found[0][0]) / max(1, len(found[0][0]) + len(found[1][0])), 1e-3, 1 - 1e-3))
@@ -214,7 +215,10 @@ class ToxicityModel:
                                for i in range(0, x.shape[1], group)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic, from all of its windows."""
+        """The probability that each text is toxic, from all of its windows; 0 without labels of
+        both kinds, as nothing then speaks against a text."""
+        if not self.learned:
+            return np.zeros(len(texts))
         scores = [np.zeros(0)]
         for _, _, raw, offsets in slices(texts, 1 << 19):
             x, real, first = self._text_windows(Words(raw, offsets, SPACED))
@@ -227,7 +231,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     """Train on up to ``most`` texts with label 1 and twice as many with label 0, drawn by
     a hash of their id among the rows of ``labels`` (``doc_id, toxic``) for which ``usable``
     holds. Texts above ``longest`` characters aren't learned from. Without usable labels
-    every text scores the same."""
+    of both kinds every text scores 0. Repeated rows teach once; a document with several labels
+    counts as toxic if one says so."""
     drawn = (labels.where(F.col("toxic").isin(0, 1)).where(F.lit(True) if usable is None else usable)
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("_at", F.xxhash64("doc_id")))
     pick = lambda label, n: drawn.where(F.col("toxic") == label).orderBy("_at", "doc_id").limit(n)
@@ -239,7 +244,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """A column of scores from 0 to 1. Null and empty texts score as texts without evidence."""
+    """A column of scores from 0 to 1, for each row by its text alone. Null and empty texts score as texts without evidence."""
     sent = spark.sparkContext.broadcast(model)
     return F.arrow_udf(lambda texts: pa.array(sent.value.score(texts)), "double")(text.cast("string"))
 

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import random
 
 from tokenizers import Tokenizer
 
 from pricebars.llm.pieces import PieceEncoder
-from pricebars.llm.token_counts import TokenTree, edited_token_counts, mask_personal_data
+from pricebars.llm.token_counts import NUMBERS, TokenTree, edited_token_counts, mask_personal_data
 from pricebars.llm.token_files import tokenizer_file
 
 
@@ -36,3 +40,16 @@ def test_counts_equal_whole_texts(spark, documents, prose):
         assert (r.tokens.before, r.tokens.after, r.tokens.n_edits) == (*n, len(edits))
         assert r.tokens.encoded < 200
     assert edited_token_counts(documents([]), tokenizer_file()).collect() == []
+
+
+def test_masks_equal_one_pattern_and_stay_quick():
+    # Made-up addresses and numbers.
+    pattern = re.compile(r"[\w.+-]+@[\w-]+\.[\w.]+|" + NUMBERS.pattern)
+    rng = random.Random(6)
+    parts = ["@", "@", ".", "a", "b.c", "+", "-", " ", "1234", "1234 5678 9012 3456", "10.0.0.1", "0123456789abcdef" * 2, "é", "\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        assert list(mask_personal_data(text)) == [(*m.span(), "[removed]") for m in pattern.finditer(text)], text
+    start = time.time()
+    assert len(list(mask_personal_data("x" * 1_000_000 + " me@here.org " + "@" * 10_000 + "a@" * 100_000))) == 1
+    assert time.time() - start < 20

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -50,6 +51,16 @@ def test_files_hold_every_document_in_order(spark, documents, prose, tokenizer):
         start += len(ids)
 
 
+def test_ids_of_odd_texts(spark, documents, tokenizer):
+    # Made-up texts of white space, contractions and special tokens in any order.
+    rng = random.Random(4)
+    texts = ["".join(rng.choices([*"ab' .,\n\t1é　“😀", "  ", "'ll", "<|endoftext|>", " The"], k=rng.randint(0, 20))) for _ in range(3000)]
+    path = new_work_dir(spark, "test-ids")
+    write_token_ids(documents(texts), path, tokenizer_file())
+    got = [r.ids_crc32 for r in read_token_ids(spark, path).orderBy("doc_id").collect()]
+    assert got == [zlib.crc32(np.array([*e.ids, 0], "<u4").tobytes()) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_empty_table(spark, documents):
     path = new_work_dir(spark, "test-ids")
     write_token_ids(documents([]), path, tokenizer_file())
