@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 import heapq
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +20,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm.piece_index import HashIndex, PieceIndex, runs
+from pricebars.llm.piece_index import ONE_WORD, HashIndex, PieceIndex, runs
 from pricebars.llm.token_files import tokenizer_file
 from pricebars.llm.words import slices
 
 #: Bytes of a word from which on merges come from a heap.
 LONG = 256
 _NO_RANK = np.iinfo(np.int64).max
-#: Pieces that are one word of Latin letters, as most are.
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
 
 
 def spelled_bytes() -> dict[str, int]:
@@ -170,7 +167,7 @@ class BytePairs:
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces of texts, concatenated, and how many each has."""
-        words = [[p] if _ONE_WORD(p) or p in self.apart else self.words.findall(p) for p in pieces]
+        words = [[p] if ONE_WORD(p) or p in self.apart else self.words.findall(p) for p in pieces]
         flat = [w for ws in words for w in ws]
         ids, n = self.merge([w.encode() for w in flat])
         first = np.cumsum(n) - n

@@ -9,6 +9,7 @@ remembered pieces a new one meets a wrong entry once in 10^13 times.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow as pa
 
 from pricebars.llm.words import byte_stretches, slices
 
+#: Pieces that are one word of Latin letters, as most are.
+ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
+
 LETTER, DIGIT, SPACE, BREAK, QUOTE, OTHER, UNKNOWN = range(7)
 _KIND = np.full(256, UNKNOWN, np.uint8)
 _KIND[:128] = OTHER

@@ -19,7 +19,7 @@ _GAP = re.compile(r" (?=\S)")
 _WHITE = re.compile(r"\s")
 
 #: How byte-level vocabularies spell bytes that aren't printable characters of their own.
-_SPELLED = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
+SPELLED = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
 
 
 def split_pieces(text: str) -> list[str]:
@@ -89,7 +89,7 @@ class PieceEncoder:
                 continue
             ids = known.get(word)
             if ids is None:
-                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(SPELLED)
                 ids = known[word] = np.array([t.id for t in merge("\u0120" + spelled)], np.uint32).tobytes()
             if mark:
                 known[piece] = ids + mark

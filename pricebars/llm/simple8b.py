@@ -30,10 +30,10 @@ def pack(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     at = np.arange(n)
     selector = np.zeros(n, np.int8)
     for s in range(len(COUNT) - 1, 0, -1):
-        too_large = np.flatnonzero(values >> np.uint64(BITS[s]))
         # The next value that doesn't fit; a word may also be cut short by the block's end.
-        stop = np.append(too_large, n)[np.searchsorted(too_large, at)] if len(too_large) else n
-        selector[(np.minimum(stop, last) - at >= COUNT[s])] = s
+        stop = np.where(values >> np.uint64(BITS[s]), at, last)
+        np.minimum.accumulate(stop[::-1], out=stop[::-1])
+        selector[stop - at >= COUNT[s]] = s
     here, block, first, word_block = starts[ends > starts], np.flatnonzero(ends > starts), [], []
     while len(here):
         first.append(here)
@@ -46,8 +46,9 @@ def pack(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first, word_block = first[order], word_block[order]
     chosen = selector[first].astype(np.int64)
     words = chosen.astype(np.uint64) << np.uint64(60)
+    more = np.flatnonzero(chosen)
     for k in range(int(COUNT[chosen].max())):
-        more = np.flatnonzero((COUNT[chosen] > k) & (chosen > 0))
+        more = more[COUNT[chosen[more]] > k]
         words[more] |= values[first[more] + k] << (BITS[chosen[more]] * k).astype(np.uint64)
     return words, np.searchsorted(word_block, np.arange(len(starts))), values[first[chosen == 0]]
 

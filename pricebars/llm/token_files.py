@@ -13,6 +13,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.piece_index import PieceIndex
-from pricebars.llm.pieces import PieceEncoder
+from pricebars.llm.piece_index import ONE_WORD, PieceIndex
+from pricebars.llm.pieces import SPELLED
 from pricebars.llm.simple8b import BLOCK, pack, unpack
 from pricebars.session import new_work_dir
 
@@ -38,14 +39,20 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 @functools.lru_cache(maxsize=1)
 def _index(tokenizer_json: str) -> PieceIndex:
     """Remembered pieces for all tasks that a worker runs; new ones go to the tokenizers library."""
-    encoder = PieceEncoder(tokenizer_json, most=0)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    merge = tokenizer.model.tokenize
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        marked = [p[1:] if p[:1] == " " and p[1:2] != "\n" else "\n" + p for p in pieces]
-        encoder.learn([marked])
-        ids = [encoder.known[p] for p in marked]
-        encoder.known.clear()
-        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # A piece that is one word needs no further split, which costs more than its merges.
+        spelled = lambda p: p.replace(" ", "\u0120") if p.isascii() else p.encode().decode("latin-1").translate(SPELLED)
+        ids = [[t.id for t in merge(spelled(p))] if ONE_WORD(p) else None for p in pieces]
+        others = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(others, tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)):
+            ids[i] = found.ids
+        n = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, n.sum()), n
 
     return PieceIndex(encode, tuple(t["content"] for t in json.loads(tokenizer_json)["added_tokens"]), most=2_000_000)
 
