@@ -6,6 +6,9 @@ the rest is mixed by source and encoded. Each stage reads what the one before it
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,28 +20,50 @@ from pricebars.llm.toxicity import learn_toxicity, toxicity_score
 from pricebars.session import materialize, new_work_dir
 
 
+#: Documents in an Arrow batch. Texts can be long, and both sides of a Python worker hold whole batches.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Send documents to Python workers in batches of ``BATCH_ROWS``. The session keeps this setting,
+    since a stage's result is computed after the stage returns."""
+    @functools.wraps(stage)
+    def call(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, root)
+    return call
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that score below one half."""
+    """Keep documents that score below one half. Without labels of both kinds all are kept, and
+    null and empty texts always."""
     model = learn_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return docs.where(toxicity_score(spark, model, F.col("text")) < 0.5)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares most shingles of five words."""
+    """Keep one document of each group that shares most shingles of five words. Rows equal in id and
+    text count as one; null and empty texts are like no other."""
     return without_near_duplicates(docs)
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents in which no benchmark item occurs."""
+    """Keep documents in which no benchmark item occurs; null texts hold none, and an empty
+    benchmark drops nothing."""
     found = find_benchmark_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"), name="_found")
     return found.where(F.size("_found.spans") == 0).select(*docs.columns)
 
 
+@in_small_batches
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents so that sources have their weights; some come several times."""
     return mixed_documents(docs)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Write token files and list the documents that they hold."""
     path = new_work_dir(spark, "token-ids")
