@@ -25,6 +25,7 @@ SMA_PERIODS = (20, 50, 200)
 EMA_PERIODS = (12, 26)
 RSI_PERIOD = 14
 BB_PERIOD = 20
+LEAST_MOVE = 1e-9  # returns that differ by less count as equal
 BB_WIDTH = 2.0
 
 
@@ -311,3 +312,23 @@ def backtest_trend_rule(prices: DataFrame) -> DataFrame:
         F.max_by("_value", "date").alias("rule_growth"),
         (F.max_by("close", "date") / F.min_by("close", "date")).alias("hold_growth"),
         F.min(F.col("_value") / F.col("_peak")).alias("low_to_peak")).where("steps > 0"))
+
+
+def symbol_correlations(prices: DataFrame) -> DataFrame:
+    """The Pearson correlation of returns for every two symbols with at least two spans in common.
+
+    A return belongs to the span from the date before it to its own, and only returns over the same
+    span are compared: a stock's from Friday to Monday never meets a coin's from Sunday to Monday.
+    NULL when one of the two had the same return all along. The join is spread over spans, and
+    pairs are summed up before they move.
+    """
+    closes = daily_close(prices).where("close > 0")
+    before = {c: F.lag(c).over(_by_symbol()) for c in ("date", "close")}
+    returns = closes.select("symbol", before["date"].alias("from"), F.col("date").alias("to"),
+                            (F.col("close") / before["close"] - 1).alias("r")).where(F.col("from").isNotNull())
+    a, b = (returns.select("from", "to", F.col("symbol").alias(f"symbol_{x}"), F.col("r").alias(f"_{x}")) for x in "ab")
+    pairs = a.join(b, ["from", "to"]).where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("spans"), F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b")).alias("_r"),
+        *[(F.max(c) - F.min(c)).alias(f"{c}_range") for c in ("_a", "_b")])
+    moved = F.least("_a_range", "_b_range") >= LEAST_MOVE
+    return pairs.where("spans > 1").select("symbol_a", "symbol_b", "spans", F.when(moved, F.col("_r")).alias("correlation"))

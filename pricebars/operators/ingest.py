@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import nan_to_null, rnd
+from pricebars.operators.quality import is_anomalous, missing_trading_days
 from pricebars.operators.reads import configured_lookup
 from pricebars.schemas import RAW_PRICES
 
@@ -191,6 +192,23 @@ def ingest_plan(settings: DataFrame, prices: DataFrame, as_of,
                     (lookback > 0).alias("needs_fetch"))
 
 
+def repair_fetch_plan(settings: DataFrame, prices: DataFrame, as_of) -> DataFrame:
+    """Per configured entry with damage: its missing weekdays, its dates with a bar that has no close
+    or impossible prices, the earliest of both and how many days back from ``as_of`` that is.
+
+    Only configured symbols are examined. Those without bars have no damage.
+    """
+    entries = configured_lookup(settings)
+    bars = prices.join(entries.select("symbol").distinct(), "symbol", "left_semi")
+    missing = missing_trading_days(bars).select("symbol", F.col("missing_date").alias("date"), F.lit(True).alias("_missing"))
+    broken = bars.where(F.col("close").isNull() | is_anomalous()).select("symbol", "date", F.lit(False).alias("_missing")).distinct()
+    damage = missing.unionByName(broken).groupBy("symbol").agg(
+        F.count_if("_missing").alias("missing"), F.count_if(~F.col("_missing")).alias("broken"), F.min("date").alias("first_date"))
+    back = F.datediff(F.lit(as_of).cast("date"), F.col("first_date")).cast("bigint")
+    return entries.join(damage, "symbol").select("asset_type", "entry", "symbol", "missing", "broken", "first_date",
+                                                 back.alias("lookback_days"))
+
+
 def years_to_repair(prices: DataFrame) -> DataFrame:
     """The years in which a key is stored more than once or under a symbol that isn't upper-case."""
     keys = prices.groupBy(F.upper("symbol").alias("_upper"), "date").agg(

@@ -7,7 +7,7 @@ Symbols are compared case-sensitively throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import exact, plain_number
@@ -58,14 +58,19 @@ def gap_alerts(prices: DataFrame, more_than: int = GAP_MIN_DAYS) -> DataFrame:
                        detail.alias("detail"))
 
 
+def is_anomalous(ratio: float = ANOMALY_RATIO) -> Column:
+    """Whether a bar's prices can't be right. NULL when that can't be told."""
+    c, h, lo = F.col("close"), F.col("high"), F.col("low")
+    return (c <= 0) | (h < lo) | (c > h * F.lit(ratio))
+
+
 def price_anomalies(prices: DataFrame, ratio: float = ANOMALY_RATIO) -> DataFrame:
     """One finding per stored row with ``close <= 0``, ``high < low`` or
     ``close > high * ratio``. ``close < low`` alone is not flagged."""
     c, h, lo = F.col("close"), F.col("high"), F.col("low")
-    flagged = (c <= 0) | (h < lo) | (c > h * F.lit(ratio))
     detail = F.concat(F.lit("close="), plain_number(c), F.lit(", high="), plain_number(h),
                       F.lit(", low="), plain_number(lo))
-    return (prices.where(flagged)
+    return (prices.where(is_anomalous(ratio))
             .select("symbol", F.lit("price_anomaly").alias("check_name"),
                     F.lit("critical").alias("severity"), F.col("date").alias("affected_date"),
                     detail.alias("detail")))

@@ -186,3 +186,16 @@ def indicator_drift(indicators: DataFrame, fresh: DataFrame) -> DataFrame:
         F.when(~F.col(c).eqNullSafe(F.col(f"_new_{c}")), F.lit(c)) for c in INDICATOR_COLUMNS]))
     return (x.withColumn("changed", changed).where(F.size("changed") > 0)
             .select("symbol", "date", "changed", F.size("changed").alias("changed_count")))
+
+
+def period_bars(bars: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars of daily ones (one per symbol and date): first open,
+    last close, greatest high, least low and total volume, each over the days that have one, and the
+    number of days. The period still running comes with the days it has."""
+    def present(c: str):
+        return F.when(F.col(c).isNotNull(), F.col("date"))
+
+    periods = F.inline(F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("start")) for p in ("week", "month")]))
+    return bars.select("*", periods).groupBy("symbol", "period", "start").agg(
+        F.min_by("open", present("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", present("close")).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("days"))

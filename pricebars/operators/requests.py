@@ -11,6 +11,9 @@ between such slots are replayed in order.
 
 from __future__ import annotations
 
+import hmac
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,3 +280,25 @@ def traffic_per_minute(requests: DataFrame) -> DataFrame:
     r = with_client(unique_requests(requests))
     return (r.groupBy("client", F.window("ts", "1 minute").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests")))
+
+
+def shareable_requests(requests: DataFrame, prices: DataFrame, key: bytes) -> DataFrame:
+    """The log without anything that tells who sent a request: route, stored symbol, day range and
+    codes for client and user.
+
+    Codes are keyed hashes (HMAC-SHA-256), so equal originals have equal codes, and nobody without
+    the key can find an original by trying all addresses. The key travels with the Python function:
+    as part of a SQL expression it would show in plans and event logs.
+    """
+    def coded(kind: bytes):
+        @F.pandas_udf("string")
+        def code(originals: pd.Series) -> pd.Series:
+            distinct = {o: hmac.digest(key, kind + o.encode(), "sha256").hex() for o in originals.dropna().unique()}
+            return originals.map(distinct).astype(object).where(originals.notna(), None)
+        return code
+
+    x = with_client(with_route(unique_requests(requests)))
+    stored = prices.select("symbol").distinct().withColumn("_stored", F.col("symbol"))
+    return x.join(stored, "symbol", "left").select(
+        "request_id", "ts", "route", F.col("_stored").alias("symbol"), "days", "valid",
+        coded(b"client:")("client").alias("client_code"), coded(b"user:")("uid").alias("user_code"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricebars.functions.text import clean_symbol
 
 ACTIONS = ("add", "remove")
+CHART_RANGES = (30, 90, 180, 365)
 
 
 def clean_changes(changes: DataFrame) -> DataFrame:
@@ -92,3 +93,49 @@ def lists_as_of(history: DataFrame, seq: int) -> DataFrame:
 def watchlist_alerts(state: DataFrame, signals: DataFrame) -> DataFrame:
     """The signals (symbol, date, alert) of the symbols on each user's list."""
     return state.select("uid", "symbol").distinct().join(signals, "symbol").select("uid", "symbol", "date", "alert")
+
+
+def watchlist_performance(state: DataFrame, closes: DataFrame, as_of, ranges=CHART_RANGES) -> DataFrame:
+    """Per user and range of days: the listed symbols, those with a price before the range and a later
+    one in it, and the mean, least and greatest growth of these.
+
+    ``closes`` has one close per symbol and date. A symbol's prices are reduced to one row with a
+    growth for each range before they meet the lists.
+    """
+    end = F.lit(as_of).cast("date")
+    old = {n: F.when(F.col("date") <= F.date_sub(end, n), F.struct("date", "close")) for n in ranges}
+    last = closes.where((F.col("close") > 0) & (F.col("date") <= end)).groupBy("symbol").agg(
+        F.max(F.struct("date", "close")).alias("_end"), *[F.max(old[n]).alias(f"_start_{n}") for n in ranges])
+    growth = last.select("symbol", *[F.when(F.col("_end.date") > F.col(f"_start_{n}.date"), F.col("_end.close") / F.col(f"_start_{n}.close"))
+                                     .alias(f"_{n}") for n in ranges])
+    users = state.join(growth, "symbol", "left").groupBy("uid").agg(F.count(F.lit(1)).alias("listed"), *[
+        F.struct(F.lit(n).alias("days"), F.count(f"_{n}").alias("counted"), F.avg(f"_{n}").alias("mean_growth"),
+                 F.min(f"_{n}").alias("worst_growth"), F.max(f"_{n}").alias("best_growth")).alias(f"_{n}") for n in ranges])
+    return (users.select("uid", "listed", F.inline(F.array(*[f"_{n}" for n in ranges]))).where("counted > 0")
+            .select("uid", "days", "listed", "counted", "mean_growth", "worst_growth", "best_growth"))
+
+
+def recommend_symbols(state: DataFrame, prices: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` stored symbols that best fit each user's list and aren't on it, with a score above 0.
+
+    Two symbols are alike by the lists that hold both, over the root of the product of the lists
+    that hold each; so symbols that everybody watches don't crowd out the rest. A symbol's score is
+    its summed likeness to the symbols on the list. Users with equal lists share one computation.
+    """
+    listed = state.join(prices.select("symbol").distinct(), "symbol", "left_semi").select("uid", "symbol").distinct()
+    users = listed.groupBy("uid").agg(F.array_sort(F.collect_list("symbol")).alias("symbols"))
+    lists = users.groupBy("symbols").agg(F.count(F.lit(1)).alias("users")).withColumn("list", F.sha2(F.to_json("symbols"), 256))
+    entries = lists.select("list", "users", F.explode("symbols").alias("symbol"))
+    holders = entries.groupBy("symbol").agg(F.sum("users").alias("n"))
+    a, b = (entries.select("list", "users", F.col("symbol").alias(x)) for x in ("s", "t"))
+    both = a.join(b.drop("users"), "list").where("s <> t").groupBy("s", "t").agg(F.sum("users").alias("both"))
+    alike = (both.join(holders.toDF("s", "n_s"), "s").join(holders.toDF("t", "n_t"), "t")
+             .select("s", "t", (F.col("both") / F.sqrt(F.col("n_s") * F.col("n_t"))).alias("likeness")))
+    scores = a.join(alike, "s").groupBy("list", "t").agg(F.sum("likeness").alias("_sum"))
+    # Sums differ in their last digits by order; the first rounding takes these off.
+    scores = scores.withColumn("score", F.round(F.round("_sum", 12), 6)).where("score > 0")
+    scores = scores.join(b.select("list", "t"), ["list", "t"], "left_anti")
+    best = Window.partitionBy("list").orderBy(F.desc("score"), "t")
+    top = scores.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n)
+    return (users.select("uid", F.sha2(F.to_json("symbols"), 256).alias("list")).join(top, "list")
+            .select("uid", "rank", F.col("t").alias("symbol"), "score"))

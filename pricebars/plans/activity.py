@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -129,3 +130,23 @@ def cache_replay_daily(spark: SparkSession, root: str) -> DataFrame:
     none = spark.createDataFrame([], "symbol string")  # snapshots matter to other routes only
     answered = rq.replay_response_status(requests, none, keep=("ts", "uid")).where("status = 200")
     return rq.cache_replay_daily(answered)
+
+
+def watchlist_performance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """How the symbols on every user's list did over the dashboard's chart ranges."""
+    return wl.watchlist_performance(watchlist_state(spark, root), ind.daily_close(read_table(spark, root, "raw_prices")), as_of)
+
+
+def recommend_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols that each user may want to watch next."""
+    return wl.recommend_symbols(watchlist_state(spark, root), read_table(spark, root, "raw_prices"))
+
+
+def share_request_log(spark: SparkSession, root: str, key: bytes | None = None, path: str | None = None) -> DataFrame:
+    """Write a copy of the request log for outsiders to ``path`` (a new folder if not given), without
+    clients and users. Runs with the same ``key`` give the same codes; without one, a new random key
+    is used and forgotten, and nobody can link the copy to another one."""
+    path = path or f"{new_work_dir(spark, 'shared')}/requests.parquet"
+    copy = rq.shareable_requests(_requests(spark, root), read_table(spark, root, "raw_prices"), key or secrets.token_bytes(32))
+    copy.write.parquet(path)
+    return spark.read.parquet(path)

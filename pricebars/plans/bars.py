@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.operators import indicators as ind
+from pricebars.operators import reads as rd
+from pricebars.operators.ingest import repair_bars
 from pricebars.operators.merge import merge_indicators as merge_columns
 from pricebars.plans.clock import NOW
 from pricebars.sources.tables import read_table
@@ -104,3 +106,12 @@ def learn_next_day_direction(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_trend_rule(spark: SparkSession, root: str) -> DataFrame:
     return ind.backtest_trend_rule(read_table(spark, root, "raw_prices"))
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bars, from one bar per upper-case symbol and date."""
+    return rd.period_bars(repair_bars(_prices(spark, root)).where("not set_aside"))
+
+
+def symbol_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return ind.symbol_correlations(_prices(spark, root))

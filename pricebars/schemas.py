@@ -47,6 +47,14 @@ DATA_QUALITY_REPORT = T.StructType([
 WATCHLIST_ALERTS = T.StructType([T.StructField("uid", S), T.StructField("symbol", S),
                                  T.StructField("date", T.DateType()), T.StructField("alert", S)])
 
+# Every state that a bar has had, one row each.
+BAR_VERSIONS = T.StructType([
+    T.StructField("symbol", S, False), T.StructField("date", T.DateType(), False), T.StructField("version", T.IntegerType(), False),
+    T.StructField("asset_type", S), T.StructField("open", D), T.StructField("high", D), T.StructField("low", D),
+    T.StructField("close", D), T.StructField("volume", D), T.StructField("known_from", TS),
+    T.StructField("current", T.BooleanType(), False),
+])
+
 # Landed provider rows, as the fetchers write them.
 STOCK_HISTORY = T.StructType([
     T.StructField("symbol", S), T.StructField("ts", T.TimestampNTZType()),
@@ -91,12 +99,14 @@ STORED_TABLES = {
     "procedure_audit_log": PROCEDURE_AUDIT_LOG,
     "data_quality_report": DATA_QUALITY_REPORT,
     "watchlist_alerts": WATCHLIST_ALERTS,
+    "bar_versions": BAR_VERSIONS,
 }
 
 # Columns that must never be NULL in a stored table.
 REQUIRED = {
     "raw_prices": ["symbol", "asset_type", "date"],
     "technical_indicators": ["symbol", "date"],
+    "bar_versions": ["symbol", "date", "version", "current"],
     "procedure_audit_log": [],
     "data_quality_report": [],
 }

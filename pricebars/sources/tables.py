@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pricebars.schemas import INPUT_TABLES, REQUIRED, STORED_TABLES
 
 YEAR = "year"
-_YEAR_PARTITIONED = {"raw_prices", "technical_indicators", "watchlist_alerts"}
+_YEAR_PARTITIONED = {"raw_prices", "technical_indicators", "watchlist_alerts", "bar_versions"}
 _VERSIONS = "_versions"
 ASIDE = "set_aside"
 

@@ -21,11 +21,11 @@ def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return v + 0.0
+        return float(f"{v:.{digits}g}") if digits else v + 0.0
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -37,16 +37,17 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def diff(spark_df, sql: str, root: str, limit: int = 5) -> list[str]:
-    """Differences between the two multisets of rows (empty when equal)."""
+def diff(spark_df, sql: str, root: str, limit: int = 5, digits: int | None = None) -> list[str]:
+    """Differences between the two multisets of rows (empty when equal). ``digits`` compares numbers
+    to that many digits only."""
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duck_rows(sql, root)
     problems = []
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         problems.append(f"columns differ: {s_cols} vs {d_cols}")
         return problems
-    a = Counter(tuple(_norm(v) for v in r) for r in s_rows)
-    b = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in d_rows)
     only_s = list((a - b).elements())
     only_d = list((b - a).elements())
     if only_s or only_d:
