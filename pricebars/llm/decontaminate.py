@@ -36,44 +36,56 @@ def _near(sorted_values: np.ndarray) -> np.ndarray:
 
 
 class Windows:
-    """The distinct windows of a set of items, by their rarest word."""
+    """The distinct windows of a set of items, by their rarest word. All is held in arrays: about
+    70 bytes for each word of the items."""
 
     def __init__(self, items: list[tuple[str | None, str]], size: int):
-        column = pa.array([t for _, t in items], pa.large_string())
-        hashes, self.items, windows = [], [i for i, _ in items], []
-        for first, last, raw, offsets in slices(column):
+        self.items, self.longest = [i for i, _ in items], size
+        hashes, parts, before = [np.zeros(0, np.uint64)], [], 0
+        for first, last, raw, offsets in slices(pa.array([t for _, t in items], pa.large_string())):
             words = Words(raw, offsets, ALPHANUMERIC)
-            h = words.hashes()
-            whole = Stretches(h)
-            for item, a, b in zip(range(first, last), words.first[:-1].tolist(), words.first[1:].tolist()):
-                n = min(size, b - a)
-                if n:
-                    starts = np.arange(a, b - n + 1)
-                    windows += zip(whole.hash(starts, starts + n).tolist(), [item] * len(starts),
-                                   np.lib.stride_tricks.sliding_window_view(h, n)[a:b - n + 1])
+            h, n_words = words.hashes(), np.diff(words.first)
+            size_of = np.minimum(size, n_words)
+            n = np.where(size_of > 0, n_words - size_of + 1, 0)
+            start = np.repeat(words.first[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            long = np.repeat(size_of, n)
+            parts.append((Stretches(h).hash(start, start + long), np.repeat(np.arange(first, last), n), start + before, long))
             hashes.append(h)
-        self.words = np.unique(np.concatenate(hashes)) if hashes else np.zeros(0, np.uint64)
-        self._windows = windows
+            before += len(h)
+        self._sequence = np.concatenate(hashes)
+        self.words = np.unique(self._sequence)
+        self._windows = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, t) for t in (np.uint64, *[np.int64] * 3)]
 
     def index(self, counts: np.ndarray) -> None:
         """Order each window's words by ``counts`` (of ``self.words``) and keep the rarest."""
-        seen: dict[int, tuple[int, int, int]] = {}
-        owners: dict[int, set[int]] = {}
-        for h, item, words in self._windows:
-            owners.setdefault(h, set()).add(item)
-            if h not in seen:
-                order = counts[np.searchsorted(self.words, words)]
-                place = min(range(len(words)), key=lambda k: (order[k], words[k], k))
-                seen[h] = (int(words[place]), place, len(words))
-        del self._windows
-        by_word = sorted((word, h, place, n) for h, (word, place, n) in seen.items())
-        self.key, self.first = np.unique(np.array([x[0] for x in by_word], np.uint64), return_index=True)
-        self.first = np.append(self.first, len(by_word))
-        self.hash = np.array([x[1] for x in by_word], np.uint64)
-        self.place = np.array([x[2] for x in by_word], np.int64)
-        self.size = np.array([x[3] for x in by_word], np.int64)
-        self.owners = [sorted(owners[x[1]]) for x in by_word]
+        hashes, item, start, size = self._windows
+        distinct, one, window = np.unique(hashes, return_index=True, return_inverse=True)
+        start, size = start[one], size[one]
+        number = np.searchsorted(self.words, self._sequence)
+        place, rarest = np.zeros(len(one), np.int64), number[start]
+        for k in range(1, self.longest):
+            longer = np.flatnonzero(size > k)
+            if not len(longer):
+                break
+            new, old = number[start[longer] + k], rarest[longer]
+            rarer = (counts[new] < counts[old]) | ((counts[new] == counts[old]) & (new < old))
+            place[longer[rarer]], rarest[longer[rarer]] = k, new[rarer]
+        order = np.argsort(rarest, kind="stable")
+        self.hash, self.place, self.size = distinct[order], place[order], size[order]
+        key, first = np.unique(rarest[order], return_index=True)
+        self.key, self.first = self.words[key], np.append(first, len(order))
         self.near = _near(self.key)
+        # The items of each window, one window after the other.
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        owned = np.unique(rank[window] * len(self.items) + item) if len(item) else item
+        self.owner = owned % max(1, len(self.items))
+        self.owned = np.searchsorted(owned, np.arange(len(order) + 1) * len(self.items))
+        del self._windows, self._sequence, self.words
+
+    def owners(self, window: int) -> list[str]:
+        """The ids of the items that have a window."""
+        return [self.items[i] for i in self.owner[self.owned[window]:self.owned[window + 1]] if self.items[i] is not None]
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends, in words, of all windows found, and which windows they are."""
@@ -177,7 +189,7 @@ def _search(sent):
             packed = (((begins - base) << 32) | (ends - base)).tolist()
             found = [set(x) for x in old_items[first:last]]
             for t, w in set(zip((np.searchsorted(words.first, start, side="right") - 1).tolist(), window.tolist())):
-                found[t].update(windows.items[i] for i in windows.owners[w] if windows.items[i] is not None)
+                found[t].update(windows.owners(w))
             n_words += words.counts().tolist()
             spans += [packed[a:b] for a, b in zip(cut[:-1], cut[1:])]
             items += [sorted(x) for x in found]
