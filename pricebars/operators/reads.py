@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.functions.ordering import with_position
@@ -111,16 +111,18 @@ def latest_for_symbol(indicators: DataFrame, prices: DataFrame, symbol: str) ->
 def chart_series(prices: DataFrame, indicators: DataFrame, as_of, days: int = DEFAULT_DAYS,
                  symbols=None) -> DataFrame:
     """Price rows left-joined to the same day's stored indicators, with the last
-    close in range and whether any paired row has an RSI."""
+    close in range and whether any paired row has an RSI.
+
+    Both are aggregates per symbol that join the rows afterwards, so no symbol's rows meet in one task.
+    """
     start = range_start(as_of, days)
     p = _symbol_filter(prices.where(F.col("date") >= F.lit(start)), symbols).select(*PRICE_COLUMNS)
     i = _symbol_filter(indicators.where(F.col("date") >= F.lit(start)), symbols).select(
         "symbol", "date", *INDICATOR_COLUMNS)
-    x = p.join(i, ["symbol", "date"], "left")
-    per_symbol = Window.partitionBy("symbol")
-    last = F.max(F.struct(F.col("date"), F.col("close"))).over(per_symbol)
-    x = (x.withColumn("last_close", last.getField("close"))
-          .withColumn("has_rsi", F.bool_or(F.col("rsi_14").isNotNull()).over(per_symbol)))
+    last = p.groupBy("symbol").agg(F.max(F.struct("date", "close")).getField("close").alias("last_close"))
+    rated = i.where("rsi_14 is not null").join(p, ["symbol", "date"], "left_semi").select("symbol", F.lit(True).alias("_rated")).distinct()
+    ends = last.join(rated, "symbol", "left").withColumn("has_rsi", F.col("_rated").isNotNull())
+    x = p.join(i, ["symbol", "date"], "left").join(ends, "symbol")
     return x.select(*PRICE_COLUMNS, *INDICATOR_COLUMNS, "last_close", "has_rsi")
 
 
