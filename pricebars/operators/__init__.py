@@ -2,7 +2,8 @@
 
 from pyspark import cloudpickle
 
-from pricebars.operators import scans
+from pricebars.operators import correlations, scans
 
-# The scans run in Python workers, which need not have this package installed.
+# These run in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(correlations)
 cloudpickle.register_pickle_by_value(scans)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricebars.functions.numeric import EXACT_DECIMAL, exact, rnd, rnd_decimal
 from pricebars.operators import scans
+from pricebars.operators.correlations import make_block_correlations
 from pricebars.schemas import INDICATOR_COLUMNS
 
 SMA_PERIODS = (20, 50, 200)
@@ -26,6 +27,7 @@ EMA_PERIODS = (12, 26)
 RSI_PERIOD = 14
 BB_PERIOD = 20
 LEAST_MOVE = 1e-9  # returns that differ by less count as equal
+BLOCK = 512  # symbols that are compared with as many others at a time
 BB_WIDTH = 2.0
 
 
@@ -319,16 +321,20 @@ def symbol_correlations(prices: DataFrame) -> DataFrame:
 
     A return belongs to the span from the date before it to its own, and only returns over the same
     span are compared: a stock's from Friday to Monday never meets a coin's from Sunday to Monday.
-    NULL when one of the two had the same return all along. The join is spread over spans, and
-    pairs are summed up before they move.
+    NULL when one of the two had the same return all along. Symbols are dealt into blocks, and each
+    two blocks are compared by one task as matrices: what moves is every series once for each block,
+    not a row for each two returns.
     """
-    closes = daily_close(prices).where("close > 0")
+    closes = daily_close(prices).where("close > 0 and symbol is not null")
     before = {c: F.lag(c).over(_by_symbol()) for c in ("date", "close")}
-    returns = closes.select("symbol", before["date"].alias("from"), F.col("date").alias("to"),
+    returns = closes.select("symbol", F.unix_date("date").alias("to"), F.unix_date(before["date"]).alias("from"),
                             (F.col("close") / before["close"] - 1).alias("r")).where(F.col("from").isNotNull())
-    a, b = (returns.select("from", "to", F.col("symbol").alias(f"symbol_{x}"), F.col("r").alias(f"_{x}")) for x in "ab")
-    pairs = a.join(b, ["from", "to"]).where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("spans"), F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b")).alias("_r"),
-        *[(F.max(c) - F.min(c)).alias(f"{c}_range") for c in ("_a", "_b")])
-    moved = F.least("_a_range", "_b_range") >= LEAST_MOVE
-    return pairs.where("spans > 1").select("symbol_a", "symbol_b", "spans", F.when(moved, F.col("_r")).alias("correlation"))
+    span = F.col("to").cast("long") * 2 ** 32 + F.col("from")
+    series = returns.groupBy("symbol").agg(F.collect_list(F.struct(span.alias("span"), "r")).alias("_s"))
+    blocks = prices.agg(F.greatest(F.ceil(F.count_distinct("symbol") / BLOCK), F.lit(1)).alias("_blocks"))
+    dealt = series.crossJoin(F.broadcast(blocks)).withColumn("block", F.pmod(F.xxhash64("symbol"), "_blocks"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    return (dealt.select(F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"), "block", "symbol",
+                         F.col("_s.span").alias("spans"), F.col("_s.r").alias("returns"))
+            .groupBy("i", "j").applyInArrow(make_block_correlations(LEAST_MOVE),
+                                            "symbol_a string, symbol_b string, spans long, correlation double"))

@@ -8,6 +8,7 @@ import hashlib
 import math
 import os
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -165,6 +166,37 @@ def test_correlations_compare_equal_spans_only(spark):
     assert got == {("A", "B"): (3, pytest.approx(1.0)), ("A", "FLAT"): (3, None), ("B", "FLAT"): (3, None)}
 
 
+def test_correlations_of_many_symbols(spark, monkeypatch):
+    """Series with holes, a steady growth, a missing number and hardly any move, over several blocks;
+    no join makes a row for each two returns."""
+    monkeypatch.setattr(ind, "BLOCK", 7)
+    rng, close = random.Random(5), {}
+    for k in range(30):
+        price = 10.0
+        for d in range(60):
+            price *= {0: 1.01, 1: 1.01 + 1e-6 * (d % 3)}.get(k, rng.uniform(0.9, 1.12))
+            if k < 2 or rng.random() < 0.9:
+                close[f"S{k}", d] = math.nan if (k, d) == (2, 30) else price
+    pairs = ind.symbol_correlations(frame(spark, [bar(s, d, c) for (s, d), c in close.items()]))
+    got = {(r.symbol_a, r.symbol_b): (r.spans, r.correlation) for r in pairs.collect()}
+    returns = {}
+    for s in {s for s, _ in close}:
+        days = sorted(d for t, d in close if t == s)
+        returns[s] = {(a, b): close[s, b] / close[s, a] - 1 for a, b in zip(days, days[1:])}
+    assert len(got) == 30 * 29 // 2
+    for (a, b), (spans, correlation) in got.items():
+        shared = returns[a].keys() & returns[b].keys()
+        assert a < b and spans == len(shared)
+        if "S0" in (a, b):
+            assert correlation is None
+        else:
+            x, y = ([returns[s][k] for k in shared] for s in (a, b))
+            expected = math.nan if any(map(math.isnan, x + y)) else statistics.correlation(x, y)
+            assert correlation == pytest.approx(expected, abs=1e-7, nan_ok=True)
+    joins = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "Join Cross" in joins[0]
+
+
 def test_damage_of_configured_symbols(spark):
     rows = [bar("A", 0, 1.0), bar("A", 1, None), bar("A", 1, None), bar("A", 3, -1.0), bar("A", 4, 1.0), bar("FINE", 0, 1.0), bar("OTHER", 0, None)]
     settings = spark.createDataFrame([(" A", "stock", 1), ("A ", "stock", 2), ("a", "crypto", 1), ("FINE", "stock", 3), ("NEW", "stock", 4)],
