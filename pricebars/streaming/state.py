@@ -9,59 +9,96 @@ from __future__ import annotations
 import heapq
 from collections import deque
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor
 
 
+def decide(frame: pd.DataFrame, limit: int, window_us: int) -> np.ndarray:
+    """Whether each request is admitted, for rows (client_code, ts_us, past) in order.
+
+    ``past`` is True for requests that are known to be admitted and only fill the window. A request
+    with fewer than ``limit`` others in the window before it is admitted whatever was decided on
+    these; only a client's requests from the first other one on are replayed, until a calm one.
+    """
+    client, times, past = (frame[c].to_numpy() for c in ("client_code", "ts_us", "past"))
+    admitted, before = np.ones(len(frame), bool), max(len(frame) - limit, 0)
+    busy = (client[limit:] == client[:before]) & (times[limit:] - times[:before] <= window_us)
+    window, last = deque(), -1
+    for k in (np.flatnonzero(busy) + limit).tolist():
+        t = int(times[k])
+        if k != last + 1:  # the request before is calm, so no more than ``limit`` are in the window
+            window = deque(times[k - limit:k][admitted[k - limit:k]].tolist())
+        while window and window[0] < t - window_us:
+            window.popleft()
+        admitted[k] = past[k] or len(window) < limit
+        if admitted[k]:
+            window.append(t)
+        last = k
+    return admitted
+
+
 class ClientQuota(StatefulProcessor):
-    """Rate-limit decisions of one client.
+    """Rate-limit decisions of a group of clients.
 
-    Requests are kept by window-long slots of time. Decisions in a slot depend on its own requests
-    and on those admitted in the slot before, so a late request is decided in its slot, and the
-    next slots only as far as what they start from has changed.
+    Requests are kept by pages of time. Decisions in a page depend on its own requests and on those
+    admitted in the last window before it, so late requests are decided in their page, and the
+    next pages only as far as what they start from has changed.
     """
 
-    def __init__(self, limit: int, window_us: int):
-        self.limit, self.window_us = limit, window_us
+    def __init__(self, limit: int, window_us: int, page_us: int = 86_400_000_000):
+        self.limit, self.window_us, self.page_us = limit, window_us, max(page_us, window_us)
 
     def init(self, handle) -> None:
-        self.slots = handle.getMapState("slots", "slot long", "ids array<long>, times array<long>, admitted array<boolean>")
+        self.pages = handle.getMapState("pages", "page long", "requests binary")
 
-    def _load(self, slot: int) -> dict[int, tuple[int, bool]]:
-        if not self.slots.containsKey((slot,)):
-            return {}
-        ids, times, admitted = self.slots.getValue((slot,))
-        return dict(zip(ids, zip(times, admitted)))
+    def _load(self, page: int) -> pd.DataFrame:
+        """A page's requests (request_id, client, ts_us, admitted); none if there is no such page."""
+        if not self.pages.containsKey((page,)):
+            return pd.DataFrame({"request_id": np.array([], "int64"), "client": np.array([], object),
+                                 "ts_us": np.array([], "int64"), "admitted": np.array([], bool)})
+        return pa.ipc.open_stream(self.pages.getValue((page,))[0]).read_pandas()
+
+    def _save(self, page: int, requests: pd.DataFrame) -> None:
+        table, sink = pa.Table.from_pandas(requests, preserve_index=False), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+            out.write_table(table)
+        self.pages.updateValue((page,), (sink.getvalue().to_pybytes(),))
 
     def handleInputRows(self, key, rows, timerValues):
-        new: dict[int, dict[int, int]] = {}
-        for row in rows:
-            if row.exempt:
-                yield Row(request_id=row.request_id, client=key[0], admitted=True)
-            else:
-                new.setdefault(row.ts_us // self.window_us, {})[row.request_id] = row.ts_us
-        todo, before = sorted(new), (None, {})
+        came = pd.concat(list(rows), ignore_index=True)
+        exempt = came[came["exempt"]]
+        if len(exempt):
+            yield exempt[["request_id", "client"]].assign(admitted=True)
+        came = came[~came["exempt"]].drop_duplicates("request_id")
+        new = dict(list(came[["request_id", "client", "ts_us"]].groupby(came["ts_us"] // self.page_us)))
+        todo, before = sorted(new), (None, None)
         while todo:
-            slot = heapq.heappop(todo)
-            known = self._load(slot)
-            arrived = {i: t for i, t in new.get(slot, {}).items() if i not in known}
-            earlier = before[1] if before[0] == slot - 1 else self._load(slot - 1)
-            window = deque(sorted(t for t, ok in earlier.values() if ok))
-            decided = {}
-            for t, i in sorted([(t, i) for i, (t, _) in known.items()] + [(t, i) for i, t in arrived.items()]):
-                while window and window[0] < t - self.window_us:
-                    window.popleft()
-                decided[i] = t, len(window) < self.limit
-                if decided[i][1]:
-                    window.append(t)
-            changed = [i for i, d in decided.items() if known.get(i) != d]
-            before = slot, decided
-            for i in changed:
-                yield Row(request_id=i, client=key[0], admitted=decided[i][1])
-            if changed:
-                self.slots.updateValue((slot,), (list(decided), [t for t, _ in decided.values()], [ok for _, ok in decided.values()]))
-                if todo[:1] != [slot + 1] and self.slots.containsKey((slot + 1,)):
-                    heapq.heappush(todo, slot + 1)
+            page = heapq.heappop(todo)
+            known = self._load(page).assign(before=lambda x: x["admitted"].astype("int8"))
+            every = known
+            if page in new:
+                arrived = new[page][~new[page]["request_id"].isin(known["request_id"])]
+                every = pd.concat([known, arrived.assign(admitted=False, before=np.int8(-1))], ignore_index=True)
+            earlier = before[1] if before[0] == page - 1 else self._load(page - 1)
+            start = page * self.page_us - self.window_us
+            earlier = earlier[earlier["admitted"] & (earlier["ts_us"] >= start)]
+            x = pd.concat([earlier.assign(past=True, before=np.int8(1)), every.assign(past=False)], ignore_index=True)
+            x["client_code"] = pd.factorize(x["client"])[0]
+            x = x.sort_values(["client_code", "ts_us", "request_id"], ignore_index=True)
+            x["admitted"] = decide(x, self.limit, self.window_us)
+            x = x[~x["past"]]
+            changed = x[x["admitted"].astype("int8") != x["before"]]
+            x = x[["request_id", "client", "ts_us", "admitted"]]
+            before = page, x
+            if len(changed):
+                yield changed[["request_id", "client", "admitted"]]
+                self._save(page, x)
+                late = changed["ts_us"].max() >= (page + 1) * self.page_us - self.window_us
+                if late and todo[:1] != [page + 1] and self.pages.containsKey((page + 1,)):
+                    heapq.heappush(todo, page + 1)
 
     def close(self) -> None:
         pass
