@@ -12,7 +12,6 @@ from collections import deque
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor
 
 
@@ -102,27 +101,3 @@ class ClientQuota(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class ListedSymbol(StatefulProcessor):
-    """Whether one user lists one symbol, and since which change: the first 'add' after the last
-    'remove'. The adds since then are kept, as a late 'remove' may come between them."""
-
-    def init(self, handle) -> None:
-        self.state = handle.getValueState("changes", "removed long, adds array<long>")
-
-    def handleInputRows(self, key, rows, timerValues):
-        removed, adds = self.state.get() if self.state.exists() else (None, [])
-        before, adds = min(adds, default=None), set(adds)
-        for row in rows:
-            if row.action == "add":
-                adds.add(row.seq)
-            else:
-                removed = row.seq if removed is None else max(removed, row.seq)
-        adds = sorted(a for a in adds if removed is None or a > removed)
-        self.state.update((removed, adds))
-        if before != (adds[0] if adds else None):
-            yield Row(uid=key[0], symbol=key[1], added=adds[0] if adds else None)
-
-    def close(self) -> None:
-        pass
