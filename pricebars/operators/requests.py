@@ -83,19 +83,21 @@ def busy_spells(rows: DataFrame, limit: int, write_limit: int | None) -> DataFra
 
 
 def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
-                 write_limit: int | None = None) -> DataFrame:
+                 write_limit: int | None = None, only: Column | None = None) -> DataFrame:
     """Add ``admitted`` to requests (request_id, client, ts_us, is_write, counted, and any
     others), and ``write_admitted`` (NULL unless an admitted write) with ``write_limit``.
 
     Requests that are not ``counted`` are admitted and use no quota. Copies of a request
     become one. A spell is replayed by one task as a sorted stream, of which only the
-    admitted times of the last window are held in memory, however long it lasts.
+    admitted times of the last window are held in memory, however long it lasts. Requests that
+    don't meet ``only`` use quota, but are not returned; outside spells they needn't move.
     """
+    only = F.lit(True) if only is None else only
     keep = [c for c in rows.columns if c not in ("ts_us", "is_write", "counted")]
     x = rows.withColumn("slot", F.when(F.col("counted"), slot_of(F.col("ts_us"), window_s)))
     x = x.join(busy_spells(x, limit, write_limit), ["client", "slot"], "left")
     busy = unique_requests(x.where(F.col("spell").isNotNull()))
-    free = unique_requests(x.where(F.col("spell").isNull())).withColumn("admitted", F.lit(True))
+    free = unique_requests(x.where(F.col("spell").isNull() & only)).withColumn("admitted", F.lit(True))
     added = ["admitted"]
     if write_limit is not None:
         free = free.withColumn("write_admitted", F.when(F.col("is_write") & F.col("counted"), F.lit(True)))
@@ -106,7 +108,7 @@ def replay_quota(rows: DataFrame, limit: int, window_s: int = WINDOW_SECONDS,
     decided = (busy.select(*keep, "ts_us", "is_write", "spell").repartition("client", "spell")
                .sortWithinPartitions(*order)
                .mapInArrow(scans.make_quota_scan(limit, window_s * 1_000_000, write_limit, tuple(keep)), schema))
-    return free.select(*keep, *added).unionByName(decided)
+    return free.select(*keep, *added).unionByName(decided.where(only))
 
 
 def is_write(method: str = "method", path: str = "path"):
@@ -116,17 +118,18 @@ def is_write(method: str = "method", path: str = "path"):
 
 
 def admit_requests(requests: DataFrame, limit: int = LIMIT, window_s: int = WINDOW_SECONDS,
-                   exempt=EXEMPT_PATHS, write_limit: int | None = None, keep=()) -> DataFrame:
+                   exempt=EXEMPT_PATHS, write_limit: int | None = None, keep=(), only: Column | None = None) -> DataFrame:
     """Label every logged request admitted or rejected by the per-client limit.
 
     Exempt paths are always admitted and never counted. With ``write_limit``, watchlist
     writes with a user that pass the first quota are also held against a second one
     (``write_admitted``, NULL for other requests). Columns in ``keep`` are carried along.
+    ``only`` is a condition on these that tells which requests to return.
     """
     rows = with_client(requests).select(
         "request_id", "client", *keep, F.unix_micros("ts").alias("ts_us"),
         (is_write() & F.col("uid").isNotNull()).alias("is_write"), (~F.col("path").isin(*exempt)).alias("counted"))
-    out = replay_quota(rows, limit, window_s, write_limit)
+    out = replay_quota(rows, limit, window_s, write_limit, only)
     added = ["admitted"] + (["write_admitted"] if write_limit is not None else [])
     return out.select("request_id", "client", *added, *keep)
 
@@ -204,14 +207,15 @@ def quota_pressure_daily(requests: DataFrame) -> DataFrame:
         F.min("ts").alias("first_rejected"), F.max("ts").alias("last_rejected"))
 
 
-def replay_response_status(requests: DataFrame, latest_symbols: DataFrame, keep=()) -> DataFrame:
+def replay_response_status(requests: DataFrame, latest_symbols: DataFrame, keep=(), routes=None) -> DataFrame:
     """The HTTP status each logged request got: 429 over quota, 404 unknown route,
     422/400 bad ``days``, 401 anonymous watchlist call, 429 over the write quota,
     404 no snapshot for 'latest', else 200. CORS preflights are left out. Columns in ``keep`` are
-    carried along."""
+    carried along. ``routes`` names the routes to return, if not all."""
     decided = admit_requests(with_route(requests), write_limit=WATCHLIST_LIMIT,
                              keep=("method", "uid", "route", "symbol", "valid", "_days_not_int",
-                                   *(c for c in keep if c != "uid")))
+                                   *(c for c in keep if c != "uid")),
+                             only=None if routes is None else F.col("route").isin(*routes))
     x = (decided.where(F.col("method") != "OPTIONS")
           .join(latest_symbols.select("symbol", F.lit(True).alias("_has_latest")), "symbol", "left"))
     rt = F.col("route")
@@ -227,6 +231,8 @@ def replay_response_status(requests: DataFrame, latest_symbols: DataFrame, keep=
     return x.select("request_id", "route", status.cast("int").alias("status"), *keep)
 
 
+#: Routes that read or change what the API caches.
+CACHED_ROUTES = ("symbols", *WATCHLIST_ROUTES)
 #: Seconds that an entry of each of the API's caches lives.
 CACHE_SECONDS = {"symbols": 300, "watchlist": 30}
 

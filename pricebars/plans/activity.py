@@ -128,7 +128,7 @@ def cache_replay_daily(spark: SparkSession, root: str) -> DataFrame:
     """How many reads the API's caches would have saved each day."""
     requests = _requests(spark, root)
     none = spark.createDataFrame([], "symbol string")  # snapshots matter to other routes only
-    answered = rq.replay_response_status(requests, none, keep=("ts", "uid")).where("status = 200")
+    answered = rq.replay_response_status(requests, none, keep=("ts", "uid"), routes=rq.CACHED_ROUTES).where("status = 200")
     return rq.cache_replay_daily(answered)
 
 

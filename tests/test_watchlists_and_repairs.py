@@ -15,7 +15,7 @@ from pricebars.operators import quality as q
 from pricebars.operators import requests as rq
 from pricebars.operators import watchlist as wl
 from pricebars.plans import activity, ingest
-from pricebars.schemas import RAW_PRICES, WATCHLIST_CHANGES
+from pricebars.schemas import API_REQUESTS, RAW_PRICES, WATCHLIST_CHANGES
 from pricebars.sources import tables
 
 T0 = dt.datetime(2026, 12, 1)
@@ -185,3 +185,13 @@ def test_cache_replay_equals_a_loop(spark):
 def test_years_to_repair(spark):
     rows = [bar("A", 1, 1.0), bar("A", 400, 1.0), bar("A", 400, 2.0), bar("b", 800, 1.0)]
     assert rows_of(ing.years_to_repair(spark.createDataFrame(rows, RAW_PRICES))) == [(2027,), (2028,)]
+
+
+def test_other_routes_use_quota_without_being_returned(spark):
+    """One client: 300 price requests in a minute leave no quota for its symbol list."""
+    row = lambda i, second, path: (i, T0 + dt.timedelta(seconds=second), "GET", path, None, "c", None, None, "agent")
+    log = spark.createDataFrame([row(i, i / 10, "/api/prices/A") for i in range(300)] + [row(300, 31, "/api/symbols"), row(301, 900, "/api/symbols"),
+                                                                                         row(302, 901, "/api/prices/A")], API_REQUESTS)
+    none = spark.createDataFrame([], "symbol string")
+    got = rq.replay_response_status(log, none, routes=rq.CACHED_ROUTES)
+    assert rows_of(got) == [(300, "symbols", 429), (301, "symbols", 200)]
