@@ -14,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars.functions.ordering import with_position
 from pricebars.functions.text import clean_symbol
+from pricebars.operators.suggestions import make_best_fits
+from pricebars.session import materialize
 
 ACTIONS = ("add", "remove")
 CHART_RANGES = (30, 90, 180, 365)
+BLOCK = 512  # symbols that all lists are compared with at a time
 
 
 def clean_changes(changes: DataFrame) -> DataFrame:
@@ -121,21 +125,24 @@ def recommend_symbols(state: DataFrame, prices: DataFrame, n: int = 5) -> DataFr
     Two symbols are alike by the lists that hold both, over the root of the product of the lists
     that hold each; so symbols that everybody watches don't crowd out the rest. A symbol's score is
     its summed likeness to the symbols on the list. Users with equal lists share one computation.
+
+    Most lists have some likeness to most symbols, so neither likenesses nor scores are rows of their
+    own: each list goes once to every block of symbols, and only its best ones of a block come back.
     """
     listed = state.join(prices.select("symbol").distinct(), "symbol", "left_semi").select("uid", "symbol").distinct()
-    users = listed.groupBy("uid").agg(F.array_sort(F.collect_list("symbol")).alias("symbols"))
-    lists = users.groupBy("symbols").agg(F.count(F.lit(1)).alias("users")).withColumn("list", F.sha2(F.to_json("symbols"), 256))
-    entries = lists.select("list", "users", F.explode("symbols").alias("symbol"))
-    holders = entries.groupBy("symbol").agg(F.sum("users").alias("n"))
-    a, b = (entries.select("list", "users", F.col("symbol").alias(x)) for x in ("s", "t"))
-    both = a.join(b.drop("users"), "list").where("s <> t").groupBy("s", "t").agg(F.sum("users").alias("both"))
-    alike = (both.join(holders.toDF("s", "n_s"), "s").join(holders.toDF("t", "n_t"), "t")
-             .select("s", "t", (F.col("both") / F.sqrt(F.col("n_s") * F.col("n_t"))).alias("likeness")))
-    scores = a.join(alike, "s").groupBy("list", "t").agg(F.sum("likeness").alias("_sum"))
-    # Sums differ in their last digits by order; the first rounding takes these off.
-    scores = scores.withColumn("score", F.round(F.round("_sum", 12), 6)).where("score > 0")
-    scores = scores.join(b.select("list", "t"), ["list", "t"], "left_anti")
-    best = Window.partitionBy("list").orderBy(F.desc("score"), "t")
-    top = scores.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n)
-    return (users.select("uid", F.sha2(F.to_json("symbols"), 256).alias("list")).join(top, "list")
-            .select("uid", "rank", F.col("t").alias("symbol"), "score"))
+    listed = materialize(listed, "listed")
+    codes = with_position(listed.select("symbol").distinct(), [F.col("symbol")], "code")
+    codes = materialize(codes.select("symbol", (F.col("code") - 1).alias("code")), "listed-symbols")
+    users = materialize(listed.join(codes, "symbol").groupBy("uid").agg(F.array_sort(F.collect_list("code")).alias("symbols")), "user-lists")
+    lists = materialize(users.groupBy("symbols").agg(F.count(F.lit(1)).alias("users"))
+                        .withColumn("list", F.monotonically_increasing_id()), "different-lists")
+    symbols = codes.count()
+    blocks = max(1, -(-symbols // BLOCK))
+    dealt = (lists.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "list", "users", "symbols")
+             .select("block", F.explode(F.array(F.lit(False), F.lit(True))).alias("scored"), "list", "users", "symbols")
+             .repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "scored"))
+    fits = dealt.mapInArrow(make_best_fits(symbols, BLOCK, n), "list long, code long, score long")
+    best = Window.partitionBy("list").orderBy(F.desc("score"), "code")
+    top = fits.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n)
+    return (users.join(lists.select("symbols", "list"), "symbols").select("uid", "list").join(top, "list").join(codes, "code")
+            .select("uid", "rank", "symbol", (F.col("score") / 1e6).alias("score")))

@@ -17,6 +17,7 @@ from pricebars.operators import indicators as ind
 from pricebars.operators import ingest as ing
 from pricebars.operators import reads as rd
 from pricebars.operators import requests as rq
+from pricebars.operators import suggestions
 from pricebars.operators import versions as vs
 from pricebars.operators import watchlist as wl
 from pricebars.plans import activity, ingest
@@ -149,6 +150,25 @@ def test_suggestions_equal_a_plain_computation(spark):
         assert [x for _, x in got.get(u, [])] == pytest.approx([x for _, x in best], abs=1e-6)
 
 
+def test_suggestions_over_several_blocks_of_symbols(spark, monkeypatch):
+    """Lists of very different length, whose best symbols lie in several blocks."""
+    for name, most in (("PAIRS", 50), ("LISTS", 7)):
+        monkeypatch.setattr(suggestions, name, most)
+    monkeypatch.setattr(wl, "BLOCK", 7)
+    rng, symbols = random.Random(9), [f"S{k}" for k in range(30)]
+    lists = {f"u{i}": rng.sample(symbols, rng.choice([1, 2, 3, 25])) for i in range(60)} | {"same": ["S1"], "too": ["S1"], "every": symbols}
+    state = spark.createDataFrame([(u, i, s) for u, own in lists.items() for i, s in enumerate(own, 1)], "uid string, position int, symbol string")
+    rows = wl.recommend_symbols(state, frame(spark, [bar(s, 0, 1.0) for s in symbols]), 3)
+    got = {(r.uid, r.rank): (r.symbol, r.score) for r in rows.collect()}
+    held = {s: {u for u, own in lists.items() if s in own} for s in symbols}
+    want = {}
+    for u, own in lists.items():
+        score = {t: round(sum(len(held[s] & held[t]) / math.sqrt(len(held[s]) * len(held[t])) for s in own), 6) for t in symbols if t not in own}
+        best = sorted((-x, t) for t, x in score.items() if x > 0)[:3]
+        want |= {(u, k): (t, -x) for k, (x, t) in enumerate(best, 1)}
+    assert got == want
+
+
 def test_growth_needs_prices_on_both_sides(spark):
     end = DAY + dt.timedelta(days=400)
     prices = frame(spark, [bar("OLD", 0, 2.0), bar("OLD", 100, 4.0), bar("OLD", 390, 8.0), bar("YOUNG", 395, 1.0), bar("YOUNG", 399, 3.0),
