@@ -15,6 +15,13 @@ import pyarrow as pa
 from pyspark.sql.streaming import StatefulProcessor
 
 
+def packed(frame: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(frame, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def decide(frame: pd.DataFrame, limit: int, window_us: int) -> np.ndarray:
     """Whether each request is admitted, for rows (client_code, ts_us, past) in order.
 
@@ -61,10 +68,7 @@ class ClientQuota(StatefulProcessor):
         return pa.ipc.open_stream(self.pages.getValue((page,))[0]).read_pandas()
 
     def _save(self, page: int, requests: pd.DataFrame) -> None:
-        table, sink = pa.Table.from_pandas(requests, preserve_index=False), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
-            out.write_table(table)
-        self.pages.updateValue((page,), (sink.getvalue().to_pybytes(),))
+        self.pages.updateValue((page,), (packed(requests),))
 
     def handleInputRows(self, key, rows, timerValues):
         came = pd.concat(list(rows), ignore_index=True)
@@ -101,3 +105,28 @@ class ClientQuota(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class MinuteCounts(StatefulProcessor):
+    """Requests per client and minute, each request_id once, for a share of a day's minutes.
+
+    The requests of a share are one value, so a batch reads and writes few values, not one for each
+    request and one for each minute.
+    """
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "requests binary")
+
+    def handleInputRows(self, key, rows, timerValues):
+        came = pd.concat(list(rows), ignore_index=True)[["request_id", "client", "minute"]].drop_duplicates("request_id")
+        known = pa.ipc.open_stream(self.seen.get()[0]).read_pandas() if self.seen.exists() else came[:0]
+        came = came[~came["request_id"].isin(known["request_id"])]
+        if len(came):
+            every = pd.concat([known, came], ignore_index=True) if len(known) else came.reset_index(drop=True)
+            self.seen.update((packed(every),))
+            minute = every.groupby(["client", "minute"], dropna=False, sort=False).ngroup().to_numpy()
+            changed, at = np.unique(minute[len(known):], return_index=True)
+            yield every.loc[at + len(known), ["client", "minute"]].assign(requests=np.bincount(minute)[changed])
+
+    def close(self) -> None:
+        pass
