@@ -15,36 +15,110 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import keeps_columns, possibly_in
+from pricebars.llm.tables import keeps_columns, possibly_in, running_total
 from pricebars.llm.words import Words, mix, slices
 from pricebars.session import materialize
 
-#: About how many rows a comparison task gets; a word's rows above that are split in blocks.
+#: A word that more lines are joined on has its lines split in blocks, which are compared two by two.
 TASK_ROWS = 20_000
 #: How many pairs of lines a task looks at together.
-PAIRS = 1 << 20
+PAIRS = 1 << 18
+#: How many lines a worker deals out together.
+TOGETHER = 100_000
+#: Bytes of text that a worker looks at together: few enough for a processor's cache.
+SLICE = 1 << 17
 _SLOT_BITS = 20
-_BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
-_SET = ["n", "mark", *_BITS]  # equal for lines of equal words
+_FLAG_BITS = 24
+_BLOCK = 1 << 12  # entries of a table that are merged together
+_LINE_BITS = 31  # of a code, below the number of the text
+#: Lines and what is joined on move between tasks as packed arrays: one row for many of them.
+_LINE = np.dtype([("code", "i8"), ("mark", "u8"), ("bits_0", "u8"), ("bits_1", "u8"), ("n", "i4")])
+_ENTRY = np.dtype([("word", "u4"), ("code", "i8"), ("bits_0", "u8"), ("bits_1", "u8"), ("n", "i4"), ("at", "i4"), ("open", "?")])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << _SLOT_BITS, np.int64)
-    for batch in batches:
-        for _, _, raw, offsets in slices(batch["text"]):
-            slot = Words(raw, offsets).hashes() >> np.uint64(64 - _SLOT_BITS)
-            total += np.bincount(slot.astype(np.int64), minlength=len(total))
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
+def _pack(rows: np.ndarray) -> bytes:
+    """Column after column, which compresses better."""
+    return b"".join(rows[c].tobytes() for c in rows.dtype.names)
+
+
+def _unpack(pieces: pa.ChunkedArray | pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of all pieces, and how many each piece has."""
+    pieces = pieces.to_pylist()
+    sizes = np.array([len(p) // kind.itemsize for p in pieces], np.int64)
+    rows, first = np.empty(sizes.sum(), kind), 0
+    for piece, n in zip(pieces, sizes.tolist()):
+        at = 0
+        for c in kind.names:
+            rows[c][first:first + n] = np.frombuffer(piece, kind[c], n, at)
+            at += n * kind[c].itemsize
+        first += n
+    return rows, sizes
+
+
+def _unpack_words(pieces: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces.to_pylist()), np.uint64)
+
+
+def _slot(h: np.ndarray, bits: int = _SLOT_BITS) -> np.ndarray:
+    return (h >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _merged(df: DataFrame, fill, size: int, kind: type, merge: np.ufunc) -> np.ndarray:
+    """A table of fixed size that each task fills from its batches, merged over all tasks block by block."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = fill(batches).reshape(-1, _BLOCK)
+        used = np.flatnonzero(blocks.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([blocks[b].tobytes() for b in used], pa.binary())],
+                                         ["block", "part"])
+
+    def merged(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_BLOCK, kind)
+        for batch in batches:
+            for part in batch["part"]:
+                merge(total, np.frombuffer(part.as_buffer(), kind), out=total)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "part"])
+
+    columns = "block int, part binary"
+    found = df.mapInArrow(parts, columns).groupBy("block").applyInArrow(merged, columns).toArrow()
+    table = np.zeros((size // _BLOCK, _BLOCK), kind)
+    for block, part in zip(found["block"].to_pylist(), found["part"].to_pylist()):
+        table[block] = np.frombuffer(part, kind)
+    return table.ravel()
+
+
+def _slot_counts(df: DataFrame, hashes) -> np.ndarray:
+    """How often the values that ``hashes`` yields for a batch occur, in a table of fixed size that
+    hashed values share."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(1 << _SLOT_BITS, np.int64)
+        for batch in batches:
+            for h in hashes(batch):
+                np.add.at(total, _slot(h), 1)
+        return total
+    return _merged(df, count, 1 << _SLOT_BITS, np.int64, np.add)
+
+
+def _flags(df: DataFrame, hashes) -> np.ndarray:
+    """Bits for the values that ``hashes`` yields for a batch. See ``_flagged``."""
+    def flag(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        seen = np.zeros(1 << _FLAG_BITS, bool)
+        for batch in batches:
+            for h in hashes(batch):
+                seen[_slot(h, _FLAG_BITS)] = True
+        return np.packbits(seen, bitorder="little")
+    return _merged(df, flag, 1 << _FLAG_BITS - 3, np.uint8, np.bitwise_or)
+
+
+def _flagged(flags: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """True for all values that have a bit, and for few others."""
+    slot = _slot(h, _FLAG_BITS)
+    return (flags[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
     """How often words occur in all texts, in a table of fixed size that hashed words share.
     Any order of words gives the same result; this one makes the join small."""
-    counts = np.zeros(1 << _SLOT_BITS, np.int64)
-    found = docs.select("text").mapInArrow(_count_words, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    return _slot_counts(docs.select("text"), lambda batch: (Words(raw, offsets).hashes() for _, _, raw, offsets in slices(batch["text"], SLICE)))
 
 
 def _lines(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +127,26 @@ def _lines(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return cuts, np.searchsorted(cuts, offsets)
 
 
+def _rarity_order(line: np.ndarray, n: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """The order of words by line, then by how common they are (to an eighth), then by hash."""
+    common = n.astype(np.float32).view(np.uint32) >> np.uint32(20)
+    if len(line) and line[-1] < 1 << 20:
+        # One number for all three is quicker to sort. It has only a part of the hash, which rarely matters.
+        key = line.astype(np.uint64) << np.uint64(44) | common.astype(np.uint64) << np.uint64(33) | h >> np.uint64(31)
+        order = np.argsort(key)
+        key, ordered = key[order], h[order]
+        if not ((key[1:] == key[:-1]) & (ordered[1:] != ordered[:-1])).any():
+            return order
+    return np.lexsort((h, common, line))
+
+
 def _rare_first(words: Words, counts: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lines of at least ``shortest`` different words, how many each has, and all their
     words, rarest first."""
     h = words.hashes()
-    n = counts[(h >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]
+    n = counts[_slot(h)]
     line = np.repeat(np.arange(len(words.first) - 1), words.counts())
-    order = np.lexsort((h, n, line))
+    order = _rarity_order(line, n, h)
     h, line = h[order], line[order]
     new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))[:len(h)]
     h, line = h[new], line[new]
@@ -68,42 +155,149 @@ def _rare_first(words: Words, counts: np.ndarray, shortest: int) -> tuple[np.nda
     return np.flatnonzero(enough), size[enough], h[enough[line]]
 
 
+def _joined_on(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its rarest words a line of ``n`` is joined on."""
+    return n.astype(np.int64) - (n.astype(np.int64) * percent + 99) // 100 + 1
+
+
 def _describe_lines(counts, percent: int, shortest: int):
-    """Per line: where it is, marks of its set of words, and the words to join on."""
+    """Per text: its lines with marks of their sets of words, and the words to join on."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, raw, offsets in slices(batch["text"]):
+            for first, _, raw, offsets in slices(batch["text"], SLICE):
                 cuts, first_line = _lines(raw, offsets)
                 line, size, h = _rare_first(Words(raw, cuts), counts.value, shortest)
                 if not len(line):
                     continue
                 text = np.searchsorted(first_line, line, side="right") - 1
                 begin = np.cumsum(size) - size
-                prefix = size - (size * percent + 99) // 100 + 1
-                joined_on = h[np.arange(len(h)) - np.repeat(begin, size) < np.repeat(prefix, size)]
-                part, bit = h >> np.uint64(6) & np.uint64(3), np.uint64(1) << (h & np.uint64(63))
-                bits = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), begin) for k in range(len(_BITS))]
-                take = pa.array(text + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(take), batch["hash"].take(take), pa.array((line - first_line[text]).astype(np.int32)),
-                     pa.array(size.astype(np.int32)), pa.array(np.add.reduceat(mix(h), begin).astype(np.int64)),
-                     *[pa.array(b.astype(np.int64)) for b in bits],
-                     pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix)).astype(np.int32), pa.array(joined_on.astype(np.int64)))],
-                    ["id", "hash", "line", *_SET, "prefix"])
+                prefix = _joined_on(size, percent)
+                words = h[np.arange(len(h)) - np.repeat(begin, size) < np.repeat(prefix, size)]
+                rows = np.empty(len(line), _LINE)
+                rows["code"], rows["n"], rows["mark"] = line - first_line[text], size, np.add.reduceat(mix(h), begin)
+                odd, bit = (h >> np.uint64(6) & np.uint64(1)).astype(bool), np.uint64(1) << (h & np.uint64(63))
+                rows["bits_0"] = np.bitwise_xor.reduceat(np.where(odd, np.uint64(0), bit), begin)
+                rows["bits_1"] = np.bitwise_xor.reduceat(np.where(odd, bit, np.uint64(0)), begin)
+                # A row for each text, and several for one of very many lines.
+                cut = np.unique(np.concatenate((np.flatnonzero(np.diff(text)) + 1, np.arange(0, len(line), TOGETHER), [len(line)])))
+                at = np.append(0, np.cumsum(prefix))
+                for k in range(0, len(cut) - 1, 1000):
+                    ends = list(zip(cut[k:k + 1000].tolist(), cut[k + 1:k + 1001].tolist()))
+                    take = pa.array([int(text[a]) + first for a, _ in ends])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["id"].take(take), batch["hash"].take(take), pa.array([b - a for a, b in ends], pa.int64()),
+                         pa.array([_pack(rows[a:b]) for a, b in ends], pa.binary()),
+                         pa.array([words[at[a]:at[b]].tobytes() for a, b in ends], pa.binary())],
+                        ["id", "hash", "n", "lines", "words"])
     return describe
 
 
+def _first_of_each_set(rows: np.ndarray, words: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first line of each set of words, the words to join these on, and the codes of the other lines."""
+    order = np.lexsort((rows["code"], rows["bits_0"], rows["mark"]))
+    mark, bits, code = (rows[c][order] for c in ("mark", "bits_0", "code"))
+    new = np.append(True, (mark[1:] != mark[:-1]) | (bits[1:] != bits[:-1]))[:len(order)]
+    first = np.flatnonzero(new)
+    copies = code[code != code[first][np.cumsum(new) - 1]]
+    return *_take(rows, words, order[first], percent), copies
+
+
+def _take(rows: np.ndarray, words: np.ndarray, take: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    n = _joined_on(rows["n"], percent)
+    begin, some = (np.cumsum(n) - n)[take], n[take]
+    return rows[take], words[np.repeat(begin - np.cumsum(some) + some, some) + np.arange(some.sum())]
+
+
+def _runs(sorted_keys: np.ndarray) -> list[tuple[int, int]]:
+    cut = np.flatnonzero(np.diff(sorted_keys)) + 1
+    return list(zip([0, *cut.tolist()], [*cut.tolist(), len(sorted_keys)])) if len(sorted_keys) else []
+
+
+_SETS = "part long, lines binary, words binary, copies binary"
+
+
+def _set_rows(parts: list, lines: list, words: list, copies: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *[pa.array(x, pa.binary()) for x in (lines, words, copies)]],
+                                      ["part", "lines", "words", "copies"])
+
+
+def _different_lines(described: DataFrame, percent: int) -> DataFrame:
+    """The first line of each set of words, packed, and the codes of all ``copies``. ``described`` has
+    the numbers of the texts as ``doc``."""
+    parts = max(1, (described.agg(F.sum("n")).first()[0] or 0) // TOGETHER * 4)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, sizes = _unpack(batch["lines"], _LINE)
+            rows["code"] += np.repeat(batch["doc"].to_numpy().astype(np.int64) << _LINE_BITS, sizes)
+            rows, words, copies = _first_of_each_set(rows, _unpack_words(batch["words"]), percent)
+            part = (rows["mark"] % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            rows, words = _take(rows, words, order, percent)
+            at, runs = np.append(0, np.cumsum(_joined_on(rows["n"], percent))), _runs(part[order])
+            yield _set_rows([int(part[order[a]]) for a, _ in runs], [_pack(rows[a:b]) for a, b in runs],
+                            [words[at[a]:at[b]].tobytes() for a, b in runs], [b""] * len(runs))
+            if len(copies):
+                yield _set_rows([int(copies[0] % parts)], [b""], [b""], [copies.tobytes()])
+
+    def first(table: pa.Table) -> pa.Table:
+        rows, words, copies = _first_of_each_set(_unpack(table["lines"], _LINE)[0], _unpack_words(table["words"]), percent)
+        known = b"".join(table["copies"].to_pylist())
+        return pa.Table.from_batches([_set_rows([0], [_pack(rows)], [words.tobytes()], [known + copies.tobytes()])])
+
+    return materialize(described.select("doc", "lines", "words").mapInArrow(deal, _SETS).groupBy("part").applyInArrow(first, _SETS), "different-lines")
+
+
+def _codes(df: DataFrame, column: str) -> DataFrame:
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch[column]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed.as_buffer(), np.int64))], ["code"])
+    return df.select(column).mapInArrow(codes, "code long")
+
+
+def _deal_entries(in_blocks, tasks: int, percent: int, is_open=None, open_words=None):
+    """Lines by the words that they are joined on, for the tasks that compare them."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                piece = batch.slice(k, 1)
+                rows, word = _unpack(piece["lines"], _LINE)[0], _unpack_words(piece["words"])
+                n = _joined_on(rows["n"], percent)
+                line, at = np.repeat(np.arange(len(rows)), n), np.arange(len(word)) - np.repeat(np.cumsum(n) - n, n)
+                blocks = in_blocks.value[_slot(word)]
+                if open_words is not None:
+                    some = _flagged(open_words.value, word)
+                    line, at, word, blocks = line[some], at[some], word[some], blocks[some]
+                own = (mix(rows["code"].astype(np.uint64))[line] % blocks.astype(np.uint64)).astype(np.int64)
+                take = np.repeat(np.arange(len(word)), blocks)
+                other = np.arange(len(take)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+                pair = np.minimum(own[take], other) << 32 | np.maximum(own[take], other)
+                key = mix(word[take] + mix(pair.astype(np.uint64)))
+                task = ((key >> np.uint64(32)) % np.uint64(tasks)).astype(np.int64)
+                order = np.argsort(task, kind="stable")
+                take, task = take[order], task[order]
+                found = np.empty(len(take), _ENTRY)
+                found["word"], found["at"] = (key[order] & np.uint64(0xFFFFFFFF)), at[take]
+                for c in ("code", "n", "bits_0", "bits_1"):
+                    found[c] = rows[c][line[take]]
+                found["open"] = True if is_open is None else _flagged(is_open.value, mix(found["code"].astype(np.uint64)))
+                runs = _runs(task)
+                yield pa.RecordBatch.from_arrays([pa.array([int(task[a]) for a, _ in runs], pa.int64()),
+                                                  pa.array([_pack(found[a:b]) for a, b in runs], pa.binary())], ["task", "entries"])
+    return deal
+
+
 def _candidates(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
     """Pairs of lines that share a word and may be similar, by their bounds.
 
     With ``nearest``, only the earlier line with the fewest differences for each line, and
     whether it has ``more``. Otherwise all earlier lines of lines that are still ``open``.
     """
-    word, code, n, at = (table[c].to_numpy().astype(np.int64) for c in ("word", "code", "n", "at"))
-    order = np.lexsort((n, word))
-    word, code, n, at = word[order], code[order], n[order], at[order]
-    bits = np.stack([table[c].to_numpy()[order] for c in _BITS], 1)
-    is_open = table["open"].to_numpy(zero_copy_only=False)[order]
+    rows = _unpack(table["entries"], _ENTRY)[0]
+    rows = rows[np.lexsort((rows["n"], rows["word"]))]
+    word, code, n, at = (rows[c].astype(np.int64) for c in ("word", "code", "n", "at"))
+    bits, is_open = (rows["bits_0"].copy(), rows["bits_1"].copy()), rows["open"].copy()
     group = np.cumsum(np.append(0, word[1:] != word[:-1])) << 32
     pairs = np.searchsorted(group + n, group + 100 * n // percent, side="right") - np.arange(len(n)) - 1
     total = np.append(0, np.cumsum(pairs))
@@ -117,7 +311,7 @@ def _candidates(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
         near = 100 * most >= percent * (n[a] + n[b] - most)
         near &= np.where(code[a] > code[b], is_open[a], is_open[b])
         a, b = a[near], b[near]
-        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+        differ = sum(np.bitwise_count(x[a] ^ x[b]).astype(np.int64) for x in bits)
         most = (n[a] + n[b] - differ) // 2
         near = 100 * most >= percent * (n[a] + n[b] - most)
         a, b, differ = code[a[near]], code[b[near]], differ[near]
@@ -142,34 +336,40 @@ def _best(rows: np.ndarray) -> np.ndarray:
 
 def _similar(percent: int):
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        result = []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
-            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-            result.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
-        return pa.array(result, pa.bool_())
+        sizes = [np.array([len(x) // 8 for x in side.to_pylist()], np.int64) for side in (a, b)]
+        pair = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
+        key = np.concatenate((_unpack_words(a), _unpack_words(b))) + mix(pair.astype(np.uint64))
+        order = np.argsort(key)
+        key = key[order]
+        both = np.bincount(pair[order[1:]][key[1:] == key[:-1]], minlength=len(a))
+        return pa.array(100 * both >= percent * (sizes[0] + sizes[1] - both))
     return F.arrow_udf(similar, "boolean")
 
 
-def _confirmed(texts: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _by_text(codes: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The ``lines`` that ``codes`` (column ``code``) stand for, by the id and hash of their text."""
+    by_text = codes.groupBy(F.shiftright("code", _LINE_BITS).alias("_doc")).agg(F.collect_set("code").alias("lines"))
+    return by_text.join(numbers, F.col("_doc") == F.col("doc")).select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "lines")
+
+
+def _confirmed(texts: DataFrame, numbers: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The later lines of those pairs whose sets of words are similar enough."""
-    codes = pairs.select(F.explode(F.array("later", "earlier")).alias("_code")).distinct()
-    wanted = materialize(lines.select("code", "first").join(codes, F.col("code") == F.col("_code"))
-                         .groupBy(F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"))
-                         .agg(F.collect_list(F.struct("first.line", "code")).alias("lines")), "candidate-lines")
+    codes = pairs.select(F.explode(F.array("later", "earlier")).alias("code"))
+    wanted = materialize(_by_text(codes, numbers), "candidate-lines")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.zeros(1 << _SLOT_BITS, np.int8)
         for batch in batches:
-            for first, _, raw, offsets in slices(batch["text"]):
+            for first, _, raw, offsets in slices(batch["text"], SLICE):
                 cuts, first_line = _lines(raw, offsets)
                 line, size, h = _rare_first(Words(raw, cuts), flat, 1)
                 end = dict(zip(line.tolist(), zip((np.cumsum(size) - size).tolist(), np.cumsum(size).tolist())))
                 code, words = [], []
                 for t in range(len(offsets) - 1):
                     for asked in batch["lines"][first + t].as_py():
-                        a, b = end[int(first_line[t]) + asked["line"]]
-                        code.append(asked["code"])
+                        a, b = end[int(first_line[t]) + (asked & (1 << _LINE_BITS) - 1)]
+                        code.append(asked)
                         words.append(h[a:b].tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(words, pa.binary())], ["code", "words"])
 
@@ -182,43 +382,37 @@ def _confirmed(texts: DataFrame, lines: DataFrame, pairs: DataFrame, percent: in
             .select("later").distinct())
 
 
-def _later_lines(texts: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _later_lines(texts: DataFrame, numbers: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Codes of the lines that resemble a line with a smaller code.
 
     Each line is first compared with its nearest candidates only, which settles the members of
     large groups; lines that this leaves open are compared with all their candidates.
     """
-    entries = lines.select("code", "n", *_BITS, F.posexplode("prefix").alias("at", "word"))
-    shared = materialize(entries.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "words")
-    possible = possibly_in(shared.select("word"), 27)
-    tasks = max(1, (shared.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS)
-    # Written, so that its size is known and a small table doesn't make the join shuffle all rows.
-    often = materialize(shared.where(F.col("rows") > TASK_ROWS)
-                        .select(F.col("word").alias("_often"), F.ceil(F.col("rows") / TASK_ROWS).alias("_blocks")), "frequent-words")
-    blocks = F.coalesce("_blocks", F.lit(1))
-    pair = F.xxhash64("word", F.least("_own", "_other"), F.greatest("_own", "_other"))
-
-    def candidates(rows: DataFrame, nearest: bool) -> DataFrame:
-        dealt = (rows.where(possible(F.col("word"))).join(often, F.col("word") == F.col("_often"), "left")
-                 .withColumn("_own", F.pmod(F.xxhash64("code"), blocks))
-                 .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-                 .select(F.pmod(pair, F.lit(tasks)).alias("task"), pair.alias("word"), "code", "n", "at", "open", *_BITS))
+    send = lines.sparkSession.sparkContext.broadcast
+    counts = _slot_counts(lines.select("words"), lambda batch: [_unpack_words(batch["words"])])
+    in_blocks, tasks = send(-(-counts // TASK_ROWS)), max(1, int(counts.sum()) // (10 * TASK_ROWS))
+
+    def candidates(nearest: bool, *only) -> DataFrame:
+        dealt = lines.select("lines", "words").mapInArrow(_deal_entries(in_blocks, tasks, percent, *only), "task long, entries binary")
         return dealt.groupBy("task").applyInArrow(lambda t: _candidates(t, percent, nearest), "later long, earlier long, more boolean")
 
-    near = materialize(candidates(entries.withColumn("open", F.lit(True)), True).groupBy("later", "earlier")
-                       .agg(F.max("more").alias("more")), "near-lines")
-    later = materialize(_confirmed(texts, lines, near.select("later", "earlier"), percent), "later-lines")
+    near = materialize(candidates(True).groupBy("later", "earlier").agg(F.max("more").alias("more")), "near-lines")
+    later = materialize(_confirmed(texts, numbers, near.select("later", "earlier"), percent), "later-lines")
     several = near.groupBy("later").agg((F.max("more") | (F.count(F.lit(1)) > 1)).alias("more")).where("more").select("later")
     unsettled = materialize(several.join(later, "later", "left_anti"), "open-lines")
     if unsettled.isEmpty():
         return later
-    words = materialize(lines.join(unsettled, F.col("code") == F.col("later")).select(F.explode("prefix").alias("_word"))
-                        .where(possible(F.col("_word"))).distinct(), "open-words")
-    again = (entries.join(words, F.col("word") == F.col("_word"), "left_semi")
-             .join(unsettled.withColumnRenamed("later", "_open"), F.col("code") == F.col("_open"), "left")
-             .withColumn("open", F.col("_open").isNotNull()))
-    rest = candidates(again, False).select("later", "earlier").distinct().join(near, ["later", "earlier"], "left_anti")
-    return later.union(_confirmed(texts, lines, materialize(rest, "other-lines"), percent))
+    is_open = send(_flags(unsettled, lambda batch: [mix(batch["later"].to_numpy().astype(np.uint64))]))
+
+    def words_of_open(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        rows = _unpack(batch["lines"], _LINE)[0]
+        some = _flagged(is_open.value, mix(rows["code"].astype(np.uint64)))
+        yield _take(rows, _unpack_words(batch["words"]), np.flatnonzero(some), percent)[1]
+
+    open_words = send(_flags(lines.select("lines", "words"), words_of_open))
+    rest = (candidates(False, is_open, open_words).select("later", "earlier").distinct()
+            .join(unsettled, "later", "left_semi").join(near, ["later", "earlier"], "left_anti"))
+    return later.union(_confirmed(texts, numbers, materialize(rest, "other-lines"), percent))
 
 
 @keeps_columns("doc_id", "text")
@@ -236,19 +430,16 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 1
     counts = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    kind = f"id long, hash long, line int, n int, mark long, {', '.join(f'{b} long' for b in _BITS)}, prefix array<long>"
-    described = materialize(texts.mapInArrow(_describe_lines(counts, percent, shortest), kind), "lines")
-    place = F.struct("id", "hash", "line")
-    different = described.groupBy(*_SET).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix"))
-    # Codes follow the order of places.
-    lines = materialize(different.repartitionByRange("first").sortWithinPartitions("first")
-                        .withColumn("code", F.monotonically_increasing_id()), "different-lines")
-    later = _later_lines(texts, lines, percent).withColumnRenamed("later", "_later")
-    similar = lines.join(later, F.col("code") == F.col("_later"), "left_semi").select("first.*")
-    copies = (described.drop("prefix").join(lines.where("copies > 1").select("first", *_SET), _SET)
-              .where(~place.eqNullSafe(F.col("first"))).select("id", "hash", "line"))
-    by_text = materialize(similar.union(copies).groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash"))
-                          .agg(F.collect_set(F.col("line").cast("long")).alias("_gone")), "removed-lines")
+    described = materialize(texts.mapInArrow(_describe_lines(counts, percent, shortest),
+                                             "id long, hash long, n long, lines binary, words binary"), "lines")
+    # Codes follow the order of places: the number of the text, then of the line.
+    places = described.select("id", "hash").distinct().withColumn("one", F.lit(1).cast("long"))
+    numbers = materialize(running_total(places, [F.col("id"), F.col("hash")], "one", "doc").select("id", "hash", "doc"), "text-numbers")
+    number = numbers.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "doc")
+    lines = _different_lines(described.join(number, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))), percent)
+    gone = _later_lines(texts, numbers, lines, percent).withColumnRenamed("later", "code").union(_codes(lines, "copies"))
+    in_text = F.transform("lines", lambda code: code.bitwiseAND(F.lit((1 << _LINE_BITS) - 1)))
+    by_text = materialize(_by_text(gone, numbers).select("_id", "_hash", in_text.alias("_gone")), "removed-lines")
     touched = possibly_in(by_text.select("_hash"))
     keyed = docs.withColumn("_key", F.xxhash64(text))
     hit = touched(F.col("_key"))

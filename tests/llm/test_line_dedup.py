@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,28 @@ def test_odd_tables(spark, documents):
 def test_short_lines(spark, documents):
     texts = ["Yes\n\nread more here\none two three four", "yes\n\nmore here read\nread more\none two three four five"]
     assert [r.lines.removed for r in without_repeated_lines(documents(texts)).orderBy("doc_id").collect()] == [[], [0, 2, 4]]
+
+
+def test_lines_move_between_tasks_in_packed_rows():
+    # Made-up lines: 3,000 different ones that all share a word.
+    text = "\n".join(f"shared a{i} b{i} c{i} d{i}" for i in range(3000))
+    batch = pa.RecordBatch.from_pydict({"id": [1], "hash": [2], "text": [text]})
+
+    class Sent:
+        def __init__(self, value):
+            self.value = value
+
+    frequencies, one_block = Sent(np.zeros(1 << 20, np.int64)), Sent(np.ones(1 << 20, np.int64))
+    lines = list(line_dedup._describe_lines(frequencies, 80, 1)([batch]))
+    assert [b.num_rows for b in lines] == [1] and lines[0]["n"].to_pylist() == [3000]
+    dealt = list(line_dedup._deal_entries(one_block, 4, 80)(lines))
+    assert sum(b.num_rows for b in dealt) == 4
+    entries = [line_dedup._unpack(b["entries"], line_dedup._ENTRY)[0] for b in dealt]
+    assert sum(len(e) for e in entries) == 6000  # two of five words each
+
+
+def test_every_line_with_one_other_word_goes(spark, documents):
+    # Made-up lines in pairs, each pair of its own words.
+    pairs = [[f"w{i}n{j}" for j in range(20)] for i in range(300)]
+    text = "\n".join(" ".join(line) for words in pairs for line in (words, [*words[:-1], words[0] + "x"]))
+    assert without_repeated_lines(documents([text])).first().lines.removed == list(range(1, 600, 2))
