@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm.tables import keeps_columns, possibly_in, running_total
-from pricebars.llm.words import Words, mix, slices
+from pricebars.llm.words import mix, slices, spaced_hashes
 from pricebars.session import materialize
 
 #: A word that more lines are joined on has its lines split in blocks, which are compared two by two.
 TASK_ROWS = 20_000
-#: How many pairs of lines a task looks at together.
-PAIRS = 1 << 18
+#: How many pairs of lines a task looks at together: few enough for a processor's cache.
+PAIRS = 1 << 15
 #: How many lines a worker deals out together.
 TOGETHER = 100_000
 #: Bytes of text that a worker looks at together: few enough for a processor's cache.
@@ -116,9 +116,14 @@ def _flagged(flags: np.ndarray, h: np.ndarray) -> np.ndarray:
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """How often words occur in all texts, in a table of fixed size that hashed words share.
-    Any order of words gives the same result; this one makes the join small."""
-    return _slot_counts(docs.select("text"), lambda batch: (Words(raw, offsets).hashes() for _, _, raw, offsets in slices(batch["text"], SLICE)))
+    """How common words are in all texts (see ``_steps``), in a table of fixed size that hashed words
+    share. Any order of words gives the same result; this one makes the join small."""
+    return _steps(_slot_counts(docs.select("text"), lambda batch: (spaced_hashes(raw, offsets)[0] for _, _, raw, offsets in slices(batch["text"], SLICE))))
+
+
+def _steps(counts: np.ndarray) -> np.ndarray:
+    """Counts to an eighth, as small numbers in the same order."""
+    return (counts.astype(np.float32).view(np.uint32) >> np.uint32(20)).astype(np.uint16)
 
 
 def _lines(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,32 +132,29 @@ def _lines(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return cuts, np.searchsorted(cuts, offsets)
 
 
-def _rarity_order(line: np.ndarray, n: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """The order of words by line, then by how common they are (to an eighth), then by hash."""
-    common = n.astype(np.float32).view(np.uint32) >> np.uint32(20)
+def _rarest_first(line: np.ndarray, common: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """The words ``h`` of each line, by how common they are, then by hash."""
     if len(line) and line[-1] < 1 << 20:
         # One number for all three is quicker to sort. It has only a part of the hash, which rarely matters.
         key = line.astype(np.uint64) << np.uint64(44) | common.astype(np.uint64) << np.uint64(33) | h >> np.uint64(31)
         order = np.argsort(key)
         key, ordered = key[order], h[order]
         if not ((key[1:] == key[:-1]) & (ordered[1:] != ordered[:-1])).any():
-            return order
-    return np.lexsort((h, common, line))
+            return ordered
+    return h[np.lexsort((h, common, line))]
 
 
-def _rare_first(words: Words, counts: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rare_first(raw: np.ndarray, cuts: np.ndarray, common: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lines of at least ``shortest`` different words, how many each has, and all their
     words, rarest first."""
-    h = words.hashes()
-    n = counts[_slot(h)]
-    line = np.repeat(np.arange(len(words.first) - 1), words.counts())
-    order = _rarity_order(line, n, h)
-    h, line = h[order], line[order]
+    h, first = spaced_hashes(raw, cuts)
+    line = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    h = _rarest_first(line, common[_slot(h)], h)
     new = np.append(True, (h[1:] != h[:-1]) | (line[1:] != line[:-1]))[:len(h)]
     h, line = h[new], line[new]
-    size = np.bincount(line, minlength=len(words.first) - 1)
+    size = np.bincount(line, minlength=len(first) - 1)
     enough = size >= shortest
-    return np.flatnonzero(enough), size[enough], h[enough[line]]
+    return np.flatnonzero(enough), size[enough], h if shortest <= 1 else h[enough[line]]
 
 
 def _joined_on(n: np.ndarray, percent: int) -> np.ndarray:
@@ -160,27 +162,27 @@ def _joined_on(n: np.ndarray, percent: int) -> np.ndarray:
     return n.astype(np.int64) - (n.astype(np.int64) * percent + 99) // 100 + 1
 
 
-def _describe_lines(counts, percent: int, shortest: int):
+def _describe_lines(common, percent: int, shortest: int):
     """Per text: its lines with marks of their sets of words, and the words to join on."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, raw, offsets in slices(batch["text"], SLICE):
                 cuts, first_line = _lines(raw, offsets)
-                line, size, h = _rare_first(Words(raw, cuts), counts.value, shortest)
+                line, size, h = _rare_first(raw, cuts, common.value, shortest)
                 if not len(line):
                     continue
                 text = np.searchsorted(first_line, line, side="right") - 1
                 begin = np.cumsum(size) - size
                 prefix = _joined_on(size, percent)
-                words = h[np.arange(len(h)) - np.repeat(begin, size) < np.repeat(prefix, size)]
+                at = np.append(0, np.cumsum(prefix))
+                words = h[np.repeat(begin - at[:-1], prefix) + np.arange(at[-1])]
                 rows = np.empty(len(line), _LINE)
                 rows["code"], rows["n"], rows["mark"] = line - first_line[text], size, np.add.reduceat(mix(h), begin)
                 odd, bit = (h >> np.uint64(6) & np.uint64(1)).astype(bool), np.uint64(1) << (h & np.uint64(63))
-                rows["bits_0"] = np.bitwise_xor.reduceat(np.where(odd, np.uint64(0), bit), begin)
-                rows["bits_1"] = np.bitwise_xor.reduceat(np.where(odd, bit, np.uint64(0)), begin)
+                upper = bit * odd
+                rows["bits_0"], rows["bits_1"] = np.bitwise_xor.reduceat(bit ^ upper, begin), np.bitwise_xor.reduceat(upper, begin)
                 # A row for each text, and several for one of very many lines.
                 cut = np.unique(np.concatenate((np.flatnonzero(np.diff(text)) + 1, np.arange(0, len(line), TOGETHER), [len(line)])))
-                at = np.append(0, np.cumsum(prefix))
                 for k in range(0, len(cut) - 1, 1000):
                     ends = list(zip(cut[k:k + 1000].tolist(), cut[k + 1:k + 1001].tolist()))
                     take = pa.array([int(text[a]) + first for a, _ in ends])
@@ -301,19 +303,23 @@ def _candidates(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
     group = np.cumsum(np.append(0, word[1:] != word[:-1])) << 32
     pairs = np.searchsorted(group + n, group + 100 * n // percent, side="right") - np.arange(len(n)) - 1
     total = np.append(0, np.cumsum(pairs))
+    rest, share, all_open = n - at, percent * n, is_open.all()
     found, first = [np.zeros((4, 0), np.int64)], 0
     while first < len(n):
         last = max(first + 1, int(np.searchsorted(total, total[first] + PAIRS, side="right")) - 1)
         a = np.repeat(np.arange(first, last), pairs[first:last])
         b = a + 1 + np.arange(len(a)) - (total[a] - total[first])
         first = last
-        most = np.minimum(n[a] - at[a], n[b] - at[b]) + np.minimum(at[a], at[b])
-        near = 100 * most >= percent * (n[a] + n[b] - most)
-        near &= np.where(code[a] > code[b], is_open[a], is_open[b])
+        # So many words that both have are enough: 100 * most >= percent * (n[a] + n[b] - most).
+        most = np.minimum(rest[a], rest[b]) + np.minimum(at[a], at[b])
+        near = np.flatnonzero((100 + percent) * most >= share[a] + share[b])
         a, b = a[near], b[near]
+        if not all_open:
+            near = np.where(code[a] > code[b], is_open[a], is_open[b])
+            a, b = a[near], b[near]
         differ = sum(np.bitwise_count(x[a] ^ x[b]).astype(np.int64) for x in bits)
         most = (n[a] + n[b] - differ) // 2
-        near = 100 * most >= percent * (n[a] + n[b] - most)
+        near = (100 + percent) * most >= share[a] + share[b]
         a, b, differ = code[a[near]], code[b[near]], differ[near]
         rows = np.stack([np.maximum(a, b), np.minimum(a, b), differ, np.zeros_like(a)])
         found.append(_best(rows) if nearest else rows)
@@ -361,20 +367,21 @@ def _confirmed(texts: DataFrame, numbers: DataFrame, pairs: DataFrame, percent:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.zeros(1 << _SLOT_BITS, np.int8)
         for batch in batches:
-            for first, _, raw, offsets in slices(batch["text"], SLICE):
+            for first, last, raw, offsets in slices(batch["text"], SLICE):
                 cuts, first_line = _lines(raw, offsets)
-                line, size, h = _rare_first(Words(raw, cuts), flat, 1)
-                end = dict(zip(line.tolist(), zip((np.cumsum(size) - size).tolist(), np.cumsum(size).tolist())))
-                code, words = [], []
-                for t in range(len(offsets) - 1):
-                    for asked in batch["lines"][first + t].as_py():
-                        a, b = end[int(first_line[t]) + (asked & (1 << _LINE_BITS) - 1)]
-                        code.append(asked)
-                        words.append(h[a:b].tobytes())
+                lines = batch["lines"].slice(first, last - first)
+                code = lines.flatten().to_numpy()
+                line = np.repeat(first_line[:-1], lines.value_lengths().to_numpy()) + (code & (1 << _LINE_BITS) - 1)
+                ends = np.append(0, np.cumsum(cuts[line + 1] - cuts[line]))
+                some = np.concatenate([raw[a:b] for a, b in zip(cuts[line].tolist(), cuts[line + 1].tolist())])
+                _, size, h = _rare_first(some, ends, flat, 1)  # all of them have words
+                at = np.append(0, np.cumsum(size)).tolist()
+                words = [h[a:b].tobytes() for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(words, pa.binary())], ["code", "words"])
 
     asked = possibly_in(wanted.select("_hash"))
-    sets = materialize(texts.where(asked(F.col("hash"))).join(wanted, same).select("text", "lines")
+    # A hashed join, here and below, as the other one would sort the texts.
+    sets = materialize(texts.where(asked(F.col("hash"))).join(wanted.hint("shuffle_hash"), same).select("text", "lines")
                        .mapInArrow(fetch, "code long, words binary").dropDuplicates(["code"]), "candidate-words")
     later = sets.select(F.col("code").alias("later"), F.col("words").alias("_a"))
     earlier = sets.select(F.col("code").alias("earlier"), F.col("words").alias("_b"))
@@ -410,9 +417,10 @@ def _later_lines(texts: DataFrame, numbers: DataFrame, lines: DataFrame, percent
         yield _take(rows, _unpack_words(batch["words"]), np.flatnonzero(some), percent)[1]
 
     open_words = send(_flags(lines.select("lines", "words"), words_of_open))
-    rest = (candidates(False, is_open, open_words).select("later", "earlier").distinct()
-            .join(unsettled, "later", "left_semi").join(near, ["later", "earlier"], "left_anti"))
-    return later.union(_confirmed(texts, numbers, materialize(rest, "other-lines"), percent))
+    # Written here, as Spark would else join a pair as often as it was found, once for each word that both have.
+    rest = materialize(candidates(False, is_open, open_words).select("later", "earlier").distinct(), "other-lines")
+    rest = rest.join(unsettled, "later", "left_semi").join(near, ["later", "earlier"], "left_anti")
+    return later.union(_confirmed(texts, numbers, rest, percent))
 
 
 @keeps_columns("doc_id", "text")
@@ -427,24 +435,23 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, shortest: int = 1
     stay, as do those of fewer than ``shortest`` different ones. A null text stays null. Other
     columns are kept.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
+    common = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    described = materialize(texts.mapInArrow(_describe_lines(counts, percent, shortest),
+    described = materialize(texts.mapInArrow(_describe_lines(common, percent, shortest),
                                              "id long, hash long, n long, lines binary, words binary"), "lines")
     # Codes follow the order of places: the number of the text, then of the line.
     places = described.select("id", "hash").distinct().withColumn("one", F.lit(1).cast("long"))
     numbers = materialize(running_total(places, [F.col("id"), F.col("hash")], "one", "doc").select("id", "hash", "doc"), "text-numbers")
     number = numbers.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "doc")
-    lines = _different_lines(described.join(number, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))), percent)
+    lines = _different_lines(described.join(number.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))), percent)
     gone = _later_lines(texts, numbers, lines, percent).withColumnRenamed("later", "code").union(_codes(lines, "copies"))
     in_text = F.transform("lines", lambda code: code.bitwiseAND(F.lit((1 << _LINE_BITS) - 1)))
     by_text = materialize(_by_text(gone, numbers).select("_id", "_hash", in_text.alias("_gone")), "removed-lines")
-    touched = possibly_in(by_text.select("_hash"))
     keyed = docs.withColumn("_key", F.xxhash64(text))
-    hit = touched(F.col("_key"))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_hash"))
-    joined = (keyed.where(hit).join(by_text, same, "left").drop("_id", "_hash")
+    hit = possibly_in(by_text.select("_hash"))(F.col("_key"))
+    joined = (keyed.where(hit).join(by_text.hint("shuffle_hash"), same, "left").drop("_id", "_hash")
               .unionByName(keyed.where(~hit).withColumn("_gone", F.lit(None).cast("array<long>"))))
     cut = F.arrow_udf(_cut_lines, "kept string, removed array<long>")
     return joined.withColumn(name, cut(text, F.col("_gone"))).drop("_key", "_gone")

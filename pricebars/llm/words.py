@@ -111,6 +111,53 @@ class Words:
         return Stretches(self.bytes()).hash(self.starts, self.ends)
 
 
+#: By how many bytes of eight count: the mask that leaves these.
+_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+_PLACE, _SIZE = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93))
+
+
+def spaced_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words between white space, A-Z in lower case, and the index of each text's
+    first word (with one more entry for the end). Words are read eight bytes at a time, which is
+    several times quicker than ``Words``, but gives no hashes of other stretches."""
+    if not len(raw):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    space = (raw == 32) | (raw - np.uint8(9) < 5)
+    edge = np.concatenate((~space[:1], space[1:] != space[:-1], ~space[-1:]))
+    inner = offsets[(offsets > 0) & (offsets < len(raw))]
+    meet = np.unique(inner[~(space[inner - 1] | space[inner])])  # a word ends and another begins
+    edge = np.flatnonzero(edge)
+    if len(meet):
+        edge = np.insert(edge, np.repeat(np.searchsorted(edge, meet), 2), np.repeat(meet, 2))
+    starts, sizes = edge[::2], edge[1::2] - edge[::2]
+    eights = np.zeros(len(raw) // 8 + 2, np.uint64)
+    eights.view(np.uint8)[:len(raw)] = raw
+    _lower_eights(eights)
+
+    def read(at: np.ndarray, size: np.ndarray) -> np.ndarray:
+        k, shift = at >> 3, (at & 7).astype(np.uint64) << np.uint64(3)
+        both = eights[k] >> shift | eights[k + 1] << np.uint64(1) << (np.uint64(63) - shift)
+        return both & _BYTES[np.minimum(size, 8)]
+
+    h = read(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        parts = sizes[long] + 7 >> 3
+        begin = np.cumsum(parts) - parts
+        place = np.arange(parts.sum()) - np.repeat(begin, parts)
+        word = np.repeat(long, parts)
+        h[long] = np.add.reduceat(mix(read(starts[word] + 8 * place, sizes[word] - 8 * place) + place.astype(np.uint64) * _PLACE), begin)
+    return mix(h + sizes.astype(np.uint64) * _SIZE), np.searchsorted(starts, offsets)
+
+
+def _lower_eights(eights: np.ndarray) -> None:
+    """Put A-Z in lower case in each of the eight bytes of all numbers."""
+    low = eights & np.uint64(0x7F7F7F7F7F7F7F7F)
+    # The top bit of a byte's sum tells whether it is at least "A", and whether it is past "Z".
+    upper = (low + np.uint64(0x3F3F3F3F3F3F3F3F) ^ low + np.uint64(0x2525252525252525)) & ~eights & np.uint64(0x8080808080808080)
+    eights |= upper >> np.uint64(2)
+
+
 def byte_stretches(raw: np.ndarray) -> Stretches:
     """Hashes of stretches of raw bytes, case kept."""
     return Stretches(_BYTE[raw])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricebars.llm import line_dedup
 from pricebars.llm.line_dedup import without_repeated_lines
+from pricebars.llm.words import spaced_hashes
 
 
 def plain_dedup(texts):
@@ -83,3 +85,17 @@ def test_every_line_with_one_other_word_goes(spark, documents):
     pairs = [[f"w{i}n{j}" for j in range(20)] for i in range(300)]
     text = "\n".join(" ".join(line) for words in pairs for line in (words, [*words[:-1], words[0] + "x"]))
     assert without_repeated_lines(documents([text])).first().lines.removed == list(range(1, 600, 2))
+
+
+def test_words_are_hashed_eight_bytes_at_a_time():
+    # Made-up bytes: many short words, some long ones, and texts that meet inside a word.
+    rng = random.Random(5)
+    for _ in range(300):
+        texts = [bytes(rng.choices(b"aAzZ@[`{\x00\x08\x0e\x1f\x20\t\n\r\xc3\xa9", [rng.choice((1, 9))] * 10 + [1] * 8, k=rng.randint(0, 60)))
+                 for _ in range(rng.randint(1, 5))]
+        offsets = np.cumsum([0, *map(len, texts)])
+        h, first = spaced_hashes(np.frombuffer(b"".join(texts), np.uint8), offsets)
+        words = [re.findall(rb"[^\x20\x09-\x0D]+", t.lower()) for t in texts]
+        assert first.tolist() == np.cumsum([0, *map(len, words)]).tolist()
+        every = [w for t in words for w in t]
+        assert len(set(zip(every, h.tolist()))) == len(set(every)) == len(set(h.tolist()))
